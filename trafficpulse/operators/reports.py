@@ -46,9 +46,12 @@ def _slot_period(slots: DataFrame) -> DataFrame:
         {
             "day_type": F.when(F.col("dayofweek").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday")),
             "time_window": F.when(hour.isNull(), F.lit("21:00 - 23:59")).otherwise(band),
-            "day_name": F.element_at(
-                F.array(*[F.lit(d) for d in ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")]),
-                F.col("dayofweek"),
+            "day_name": F.when(
+                F.col("dayofweek").isNotNull(),
+                F.element_at(
+                    F.array(*[F.lit(d) for d in ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")]),
+                    F.col("dayofweek"),
+                ),
             ),
         }
     )

@@ -21,6 +21,7 @@ from trafficpulse.operators.reports import (
 )
 from trafficpulse.schema import RAW_SCHEMA
 from trafficpulse.session import checkpoint_root, use_utc
+from trafficpulse.sources.csv import read_feed_csv
 from trafficpulse.sources.parquet import report_path, write_parquet, write_reports
 
 
@@ -109,3 +110,11 @@ def clean_partitioned_by_date_job(spark: SparkSession, raw_path: str, out_path:
     clean = clean_violations(read_raw(spark, raw_path)).withColumn("event_date", F.to_date("Timestamp"))
     write_parquet(clean, out_path, partition_by=["event_date"])
     return out_path
+
+
+def clean_csv_feed_job(spark: SparkSession, csv_dir: str, clean_path: str) -> str:
+    """Read delivered CSV files (header, declared schema, no inference pass),
+    clean them as the landed feed is cleaned and store the six clean columns."""
+    use_utc(spark)
+    write_parquet(clean_violations(read_feed_csv(spark, csv_dir)), clean_path)
+    return clean_path

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,13 +18,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Reliable checkpoints, stream checkpoints and scratch tables all live under
-    it, so lost executors never lose state. The setting is read, never chosen
-    here; it must be set when the session is built."""
+    it, so lost executors never lose state. The setting is read from the
+    session. Only a local-mode session without one (a laptop or a test) gets a
+    fresh temporary folder; on a cluster the setting is required."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="trafficpulse-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -21,7 +21,9 @@ _READ_OPTIONS = {
     "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    # An unquoted empty field reads as this marker and then as NULL; a quoted
+    # empty field reads as the empty string. NUL never occurs in feed text.
+    "nullValue": "\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
 }

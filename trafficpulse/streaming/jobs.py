@@ -56,11 +56,11 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
 
 
 def clean_append(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Clean landed records and append them to a Parquet table (exactly once:
     the file sink commits each batch in its own log)."""
     use_utc(spark)
-    clean = clean_violations(read_landing_parquet(spark, landing_dir))
+    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
     writer = clean.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
@@ -68,11 +68,11 @@ def clean_append(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
 
 
 def csv_ingest(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint_dir: str,
-               available_now: bool = True) -> StreamingQuery:
+               available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Pick up CSV files as they land, clean them and append the clean rows.
     Files already read are recorded in the checkpoint and never read again."""
     use_utc(spark)
-    clean = clean_violations(read_landing_csv(spark, landing_glob))
+    clean = clean_violations(read_landing_csv(spark, landing_glob, max_files_per_trigger))
     writer = clean.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
@@ -89,10 +89,10 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
 
 
 def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = True) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Pass only the first arrival of each Violation_ID; every id seen is kept in
     checkpointed state, so a re-delivery is dropped however late it comes."""
-    stream = read_landing_parquet(spark, landing_dir)
+    stream = read_landing_parquet(spark, landing_dir, max_files_per_trigger)
     firsts = stream.groupBy("Violation_ID").applyInPandasWithState(
         _first_arrival, RAW_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
     )
@@ -107,31 +107,34 @@ def _to_memory(df: DataFrame, name: str, checkpoint_dir: str, mode: str = "compl
 
 
 def hourly_counts(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Running clean offences per hour of day (untimed rows in the NULL hour)."""
     use_utc(spark)
-    clean = clean_violations(read_landing_parquet(spark, landing_dir))
+    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
     counts = clean.groupBy(hour_of_day("Timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("count"))
     return _run(_to_memory(counts, name, checkpoint_dir), available_now)
 
 
 def event_hour_windows(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Running clean offences per one-hour event-time window; windows never close."""
     use_utc(spark)
-    clean = clean_violations(read_landing_parquet(spark, landing_dir)).where(F.col("Timestamp").isNotNull())
+    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
+    clean = clean.where(F.col("Timestamp").isNotNull())
     counts = clean.groupBy(F.window("Timestamp", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("count"))
     out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     return _run(_to_memory(out, name, checkpoint_dir), available_now)
 
 
 def watermark_window_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                            lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
+                            lateness: str = "1 hour", available_now: bool = True,
+                            max_files_per_trigger: int = 8) -> StreamingQuery:
     """Clean offences per one-hour event-time window, each window written once the
     watermark (latest event time minus ``lateness``) passes its end; rows later
     than that are dropped."""
     use_utc(spark)
-    clean = clean_violations(read_landing_parquet(spark, landing_dir)).where(F.col("Timestamp").isNotNull())
+    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
+    clean = clean.where(F.col("Timestamp").isNotNull())
     counts = (
         clean.withWatermark("Timestamp", lateness)
         .groupBy(F.window("Timestamp", "1 hour").alias("w"))
@@ -145,20 +148,20 @@ def watermark_window_counts(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def top_locations(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str, k: int = 3,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Running top ``k`` locations by clean offences, ties by name; only the k rows
     leave the query after each batch."""
     use_utc(spark)
-    clean = clean_violations(read_landing_parquet(spark, landing_dir))
+    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
     counts = clean.groupBy("Location").agg(F.count(F.lit(1)).alias("count"))
     top = counts.orderBy(F.desc("count"), F.asc("Location")).limit(k)
     return _run(_to_memory(top, name, checkpoint_dir), available_now)
 
 
 def cleaning_audit(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Running totals of the nine cleaning-audit measures (one row, a column each)."""
     use_utc(spark)
-    flags = audit_flags(read_landing_parquet(spark, landing_dir))
+    flags = audit_flags(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
     totals = flags.agg(*[F.count_if(F.col(m)).alias(m) for m in AUDIT_MEASURES])
     return _run(_to_memory(totals, name, checkpoint_dir), available_now)
