@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.calendar import day_type, event_date, hour_of_day, time_window
-from trafficpulse.operators.counts import best_per_group, count_by, crosstab, top_k, top_k_per_group
+from trafficpulse.operators.counts import count_by, crosstab, top_k, top_k_per_group
 from trafficpulse.operators.features import with_calendar_features, with_period_features
 
 HOURS_WITH_NULL = list(range(24)) + [None]
@@ -251,11 +251,21 @@ def top_locations_per_type(clean: DataFrame, k: int = 3) -> DataFrame:
 
 
 def top_types_per_location(clean: DataFrame) -> DataFrame:
+    """Most frequent offence per location (ties to the smaller name) and its share.
+
+    One aggregate over (Location, offence) counts finds both the winner and the
+    location total, so the clean rows are scanned once and nothing is joined."""
     pairs = count_by(clean, ["Location", "Violation_Type"])
-    totals = count_by(clean, ["Location"]).withColumnRenamed("count", "total")
-    best = best_per_group(pairs, ["Location"], "count", "Violation_Type")
-    return best.join(totals, "Location").select(
-        "Location", "Violation_Type", "count", (F.col("count") / F.col("total")).alias("share")
+    best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("Violation_Type").alias("t")))
+    return (
+        pairs.groupBy("Location")
+        .agg(best.alias("_b"), F.sum("count").alias("_total"))
+        .select(
+            "Location",
+            F.col("_b.t").alias("Violation_Type"),
+            (-F.col("_b.neg")).alias("count"),
+            ((-F.col("_b.neg")) / F.col("_total")).alias("share"),
+        )
     )
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,10 @@ from trafficpulse.functions.draws import uniform_draw
 from trafficpulse.operators.counts import count_by
 from trafficpulse.operators.quality import arrival_delay_seconds
 
+# Functions here run in Python workers; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_locations_per_type(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct locations per offence (sketches merge

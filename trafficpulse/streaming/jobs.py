@@ -14,9 +14,11 @@ three, nine measures).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,10 @@ from trafficpulse.schema import FEED_SCHEMA, RAW_SCHEMA
 from trafficpulse.session import use_utc
 from trafficpulse.sources.csv import _READ_OPTIONS
 
+# Functions here run in Python workers; ship them by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def read_landing_parquet(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
     """Stream of landed raw records (Parquet files) in landing order."""
@@ -81,11 +87,17 @@ def csv_ingest(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint_
 
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pass the earliest-arriving row of an id the first time the id is seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
     if state.exists:
+        for _ in batches:
+            pass
         return
+    best = None
+    for pdf in batches:
+        candidate = pdf.loc[[pdf["Received_At"].idxmin()]]
+        if best is None or candidate["Received_At"].iloc[0] < best["Received_At"].iloc[0]:
+            best = candidate
     state.update((True,))
-    yield rows.loc[[rows["Received_At"].idxmin()]]
+    yield best
 
 
 def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
