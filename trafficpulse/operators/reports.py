@@ -130,6 +130,16 @@ PERIOD_REPORTS = {
     "type_by_day_type": type_by_day_type,
 }
 
+def pattern_reports(clean: DataFrame) -> dict[str, DataFrame]:
+    """The six pattern reports of a clean table, by folder name (lazy, uncached)."""
+    return {name: report(clean) for name, report in PATTERN_REPORTS.items()}
+
+
+def period_reports(clean: DataFrame) -> dict[str, DataFrame]:
+    """The three period reports of a clean table, by folder name (lazy, uncached)."""
+    return {name: report(clean) for name, report in PERIOD_REPORTS.items()}
+
+
 # Report keys, in report order, as restated in the long form.
 REPORT_KEYS = {
     "violations_per_hour": ["hour"],
