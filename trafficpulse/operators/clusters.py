@@ -1,9 +1,10 @@
 """Group busy locations by the shape of their hour-of-day profile (k-means).
 
-The profile table (one row per busy location, 24 shares) is built by one
-aggregate and cut from its lineage with a reliable checkpoint. Each k-means
-round is one aggregate over it: distances to the k current centers are plain
-column arithmetic against literal centers (k x 24 numbers), and the new
+The profile table (one row per busy location, an array of 24 shares) is built
+by one aggregate and cut from its lineage with a reliable checkpoint. Each
+k-means round is one aggregate over it: distances to the k current centers
+(k x 24 numbers) are array functions, which keep the center values out of the
+generated code so every round reuses the same compiled plan, and the new
 centers are k averaged rows. Nothing but the centers reaches the driver.
 """
 
@@ -29,8 +30,11 @@ def hour_profiles(clean: DataFrame, min_rows: int = 100) -> DataFrame:
     )
 
 
-def _sq_distance(center: list[float]) -> Column:
-    return sum(((F.col(p) - F.lit(c)) ** 2 for p, c in zip(SHARES, center)), F.lit(0.0))
+def _sq_distance(center: list[float] | Column) -> Column:
+    """Squared Euclidean distance between the profile and one center."""
+    c = center if isinstance(center, Column) else F.array(*[F.lit(float(x)) for x in center])
+    diffs = F.zip_with(F.col("_p"), c, lambda a, b: (a - b) * (a - b))
+    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
 
 
 def _nearest(centers: list[list[float]]) -> Column:
@@ -46,7 +50,8 @@ def location_profile_clusters(clean: DataFrame, k: int = 4, min_rows: int = 100,
     Returns Location, rows, cluster and the Euclidean distance to the
     cluster's center after the last round."""
     checkpoint_root(clean.sparkSession)
-    profiles = hour_profiles(clean, min_rows).checkpoint(eager=True)
+    profiles = hour_profiles(clean, min_rows)
+    profiles = profiles.withColumn("_p", F.array(*SHARES)).checkpoint(eager=True)
     seeds = profiles.orderBy(F.desc("rows"), F.asc("Location")).limit(k).collect()
     if not seeds:
         return profiles.select("Location", "rows", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
@@ -69,8 +74,5 @@ def location_profile_clusters(clean: DataFrame, k: int = 4, min_rows: int = 100,
             break
     cluster = _nearest(assigned_by)
     final = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])
-    center_of = F.element_at(final, cluster + 1)
-    distance = F.sqrt(
-        sum(((F.col(p) - F.element_at(center_of, h + 1)) ** 2 for h, p in enumerate(SHARES)), F.lit(0.0))
-    )
+    distance = F.sqrt(_sq_distance(F.element_at(final, cluster + 1)))
     return profiles.select("Location", "rows", cluster.alias("cluster"), distance.alias("distance"))
