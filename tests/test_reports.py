@@ -163,6 +163,6 @@ def test_hour_report_reads_only_needed_columns(spark, tiny):
     assert "partial_count" in plan
 
 
-def test_top3_is_bounded_top_k(spark, tiny):
+def test_busiest_three_is_bounded_top_k(spark, tiny):
     plan = _plan(R.top_3_locations(clean_violations(read_raw(spark, table_path(tiny, "violation_records")))))
     assert "TakeOrderedAndProject" in plan
