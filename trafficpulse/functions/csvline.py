@@ -35,7 +35,7 @@ def field_count(text: Column) -> Column:
 def first_field_value(text: Column) -> Column:
     """The first field's value, with surrounding quotes removed and doubled quotes undone."""
     raw = F.regexp_extract(text, rf"\A({_QUOTED}|[^,]*)", 1)
-    inner = F.regexp_replace(F.regexp_extract(raw, r'\A"(.*)"\z', 1), '""', '"')
+    inner = F.regexp_replace(F.regexp_extract(raw, r'(?s)\A"(.*)"\z', 1), '""', '"')
     return F.when(raw.startswith('"'), inner).otherwise(raw)
 
 
@@ -54,3 +54,4 @@ def line_problem(line: Column, fields: int = 6, header: str = CSV_HEADER) -> Col
         .when(n > fields, F.lit("too_many_fields"))
         .when(~id_ok, F.lit("bad_id"))
     )
+
