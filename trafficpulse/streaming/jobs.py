@@ -100,10 +100,28 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     yield best
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _disk_backed_state(spark: SparkSession) -> None:
+    """State that grows with every id ever seen belongs on disk: switch the
+    default in-memory provider to RocksDB (a restart keeps the provider its
+    checkpoint was started with)."""
+    current = spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER)
+    if current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+
+
 def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
     """Pass only the first arrival of each Violation_ID; every id seen is kept in
-    checkpointed state, so a re-delivery is dropped however late it comes."""
+    checkpointed state (RocksDB), so a re-delivery is dropped however late it
+    comes. The rows of one id in a micro-batch reach the state function in
+    chunks and only the earliest is kept, so a hot id needs no more memory
+    than a chunk."""
+    _disk_backed_state(spark)
     stream = read_landing_parquet(spark, landing_dir, max_files_per_trigger)
     firsts = stream.groupBy("Violation_ID").applyInPandasWithState(
         _first_arrival, RAW_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
