@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.cleaning import is_valid_offence, normalize_text, parse_event_time, time_format_of
@@ -38,7 +38,7 @@ def offence_spelling_map(raw: DataFrame) -> DataFrame:
 def timestamp_format_shares(raw: DataFrame) -> DataFrame:
     """Rows and share of each time-text layout: iso, day_first, unparsed, missing."""
     per_format = count_by(raw.select(time_format_of("Timestamp").alias("format")), ["format"])
-    total = F.sum("count").over(Window.partitionBy())
+    total = per_format.agg(F.sum("count")).scalar()
     return per_format.select("format", F.col("count").alias("rows"), (F.col("count") / total).alias("share"))
 
 
