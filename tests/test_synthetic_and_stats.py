@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -148,3 +149,14 @@ def test_kmeans_matches_plain_lloyd(spark, small):
     for i, name in enumerate(names):
         assert got[name][0] == labels[i]
         assert abs(got[name][1] - np.sqrt(((x[i] - centers[labels[i]]) ** 2).sum())) < 1e-9
+
+
+def test_generated_times_wrap_within_span(spark, tiny):
+    pools = read_value_pools(spark, tiny)
+    gen = generate_records(spark, pools, 1000, seed=2, span_minutes=60 * 24 * 92)
+    base = generate_records(spark, pools, 1000, seed=2)
+    parsed = gen.select(parse_event_time("Timestamp").alias("t"))
+    bounds = parsed.agg(F.min("t"), F.max("t")).first()
+    assert bounds[0] >= dt.datetime(2025, 10, 27, 8, 0)
+    assert bounds[1] < dt.datetime(2026, 1, 27, 8, 0)
+    assert gen.count() == base.count() == 1000

@@ -29,20 +29,24 @@ def render_time(ts: Column, fmt: Column, formats: list[str]) -> Column:
 
 
 def generate_records(spark: SparkSession, pools: DataFrame, rows: int, seed: int, start: str = DEFAULT_START,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, span_minutes: int | None = None) -> DataFrame:
     """``rows`` dirty records with ids 1..rows drawn from weighted value pools.
 
     ``pools`` holds (pool, value, weight); it is a fixed handful of values, so
     it is read once into CASE expressions. Event time is ``start`` plus
     id x k minutes with k uniform in 1..5, written with a layout drawn from the
-    Timestamp_Format pool."""
+    Timestamp_Format pool. The offset grows past year 9999 beyond roughly
+    800 million rows; ``span_minutes`` wraps it to stay within that span."""
     entries: dict[str, list[tuple[str | None, int]]] = {}
     for r in pools.select("pool", "value", "weight").orderBy("pool", "value").collect():
         entries.setdefault(r["pool"], []).append((r["value"], int(r["weight"])))
     ids = spark.range(1, rows + 1, numPartitions=partitions) if partitions else spark.range(1, rows + 1)
     vid = F.col("id")
     k = bucket_draw(seed, "minutes", 5, vid) + 1
-    event = F.timestamp_seconds(F.unix_seconds(F.to_timestamp(F.lit(start))) + vid * k * 60)
+    offset = vid * k
+    if span_minutes:
+        offset = F.pmod(offset, F.lit(int(span_minutes)))
+    event = F.timestamp_seconds(F.unix_seconds(F.to_timestamp(F.lit(start))) + offset * 60)
     formats = entries.get("Timestamp_Format", [(ISO_FORMAT, 9), (DAY_FIRST_FORMAT, 1)])
     fmt = weighted_pick([v for v, _ in formats], [w for _, w in formats], seed, "Timestamp_Format", vid)
     cols = [vid.alias("Violation_ID"), render_time(event, fmt, [v for v, _ in formats]).alias("Timestamp")]
