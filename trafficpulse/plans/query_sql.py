@@ -295,3 +295,46 @@ EVENT_HOUR_WINDOWS_SQL = "WITH " + CLEAN_CTE + """
 SELECT date_trunc('hour', Timestamp) AS window_start, date_trunc('hour', Timestamp) + INTERVAL 1 HOUR AS window_end,
        count(*) AS count
 FROM clean WHERE Timestamp IS NOT NULL GROUP BY 1, 2"""
+
+LATEST_RECORD_PER_ID_SQL = "WITH " + CLEAN_CTE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID ORDER BY Received_At DESC) AS r FROM clean)
+SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File
+FROM ranked WHERE r = 1"""
+
+FIRST_ARRIVAL_PER_ID_SQL = """
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID ORDER BY Received_At) AS r
+                FROM violation_records)
+SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File
+FROM ranked WHERE r = 1"""
+
+# Malformed delivered lines. An unquoted field is empty or starts with
+# anything but a quote; a quoted field runs to its closing quote.
+CSV_MALFORMED_LINES_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') AS t
+  FROM violation_csv_lines
+),
+c AS (
+  SELECT *,
+    regexp_full_match(t, '(?:"(?:[^"]|"")*"|[^,"][^,]*|)(?:,(?:"(?:[^"]|"")*"|[^,"][^,]*|))*') AS well,
+    regexp_replace(t, '(^|,)"(?:[^"]|"")*"', '\\1', 'g') AS bare,
+    regexp_extract(t, '^("(?:[^"]|"")*"|[^,]*)', 1) AS f0
+  FROM l
+),
+d AS (
+  SELECT *,
+    length(bare) - length(replace(bare, ',', '')) + 1 AS n,
+    CASE WHEN starts_with(f0, '"') THEN replace(f0[2:-2], '""', '"') ELSE f0 END AS id_text
+  FROM c
+)
+SELECT file_name, line_no, line,
+  CASE WHEN t = 'Violation_ID,Timestamp,Location,Violation_Type,Vehicle_Type,Severity' THEN NULL
+       WHEN t = '' THEN 'blank'
+       WHEN NOT well THEN 'bad_quote'
+       WHEN n < 6 THEN 'too_few_fields'
+       WHEN n > 6 THEN 'too_many_fields'
+       WHEN NOT (regexp_full_match(id_text, '[+-]?[0-9]+') AND TRY_CAST(id_text AS BIGINT) IS NOT NULL) THEN 'bad_id'
+  END AS problem
+FROM d
+WHERE problem IS NOT NULL"""
