@@ -93,15 +93,3 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[Colu
     final = Window.partitionBy(*group).orderBy(*order_by)
     return df.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)
 
-
-def best_per_group(df: DataFrame, group: Sequence[str], score: str, item: str) -> DataFrame:
-    """For each group, the item with the largest ``score``, ties to the smaller item.
-
-    A plain aggregate (minimum of (-score, item)), so it combines partially and
-    never gathers a group in one place."""
-    best = F.min(F.struct((-F.col(score)).alias("neg"), F.col(item).alias("item")))
-    return (
-        df.groupBy(*group)
-        .agg(best.alias("_best"))
-        .select(*group, F.col("_best.item").alias(item), (-F.col("_best.neg")).alias(score))
-    )

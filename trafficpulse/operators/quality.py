@@ -109,7 +109,7 @@ def late_arrival_profile(clean: DataFrame) -> DataFrame:
     """Rows and the greatest delay in each arrival-delay band."""
     delay = arrival_delay_micros()
     band = F.when(delay < 0, F.lit("negative"))
-    for (name, lower), (_, upper) in zip(DELAY_BANDS[1:], DELAY_BANDS[2:]):
+    for (name, _), (_, upper) in zip(DELAY_BANDS[1:], DELAY_BANDS[2:]):
         band = band.when(delay < F.lit(upper * 1_000_000), F.lit(name))
     band = band.otherwise(F.lit("7d+"))
     timed = clean.where(F.col("Timestamp").isNotNull()).select(band.alias("delay_band"), delay.alias("d"))

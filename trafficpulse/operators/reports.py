@@ -15,8 +15,6 @@ from trafficpulse.functions.calendar import day_type, event_date, hour_of_day, t
 from trafficpulse.operators.counts import count_by, crosstab, top_k, top_k_per_group
 from trafficpulse.operators.features import with_calendar_features, with_period_features
 
-HOURS_WITH_NULL = list(range(24)) + [None]
-
 SLOT_KEYS = ["Violation_Type", "Location", "dayofweek", "hour"]
 
 
