@@ -1,9 +1,17 @@
-"""Predict an offence's severity label from offence, vehicle, place and time.
+"""Predict an offence's severity label from offence, vehicle and time.
 
 Categorical inputs, and the offence x hour and offence x vehicle crossings, are
 hashed into a fixed-width sparse vector (no driver-side dictionary, so the
-feature width does not grow with the number of locations), and a multinomial
-logistic regression is trained with Spark ML.
+feature width is fixed), and a multinomial logistic regression is trained
+with Spark ML. Location is left out: on held-out rows it lowered accuracy
+(it fits noise), and without it the inputs have a small fixed number of
+combinations.
+
+Every input is categorical, so training rows that share all inputs and the
+label are collapsed into one weighted row first. The weighted likelihood is
+the row-level likelihood, so the model is the same, but the optimizer's many
+passes run over at most one row per distinct combination instead of over
+every record.
 """
 
 from __future__ import annotations
@@ -16,10 +24,11 @@ from pyspark.sql import functions as F
 
 from trafficpulse.functions.calendar import day_type, hour_of_day
 from trafficpulse.functions.cleaning import normalize_text
+from trafficpulse.session import checkpoint_root
 
 LABELS = ("LOW", "MEDIUM", "HIGH")
 
-FEATURE_COLUMNS = ["offence", "vehicle", "place", "hour_s", "dow_s", "day_type_s", "offence_hour", "offence_vehicle",
+FEATURE_COLUMNS = ["offence", "vehicle", "hour_s", "dow_s", "day_type_s", "offence_hour", "offence_vehicle",
                    "vehicle_hour"]
 
 
@@ -32,7 +41,6 @@ def labeled_rows(clean: DataFrame) -> DataFrame:
         label.alias("label"),
         F.col("Violation_Type").alias("offence"),
         F.col("Vehicle_Type").alias("vehicle"),
-        F.col("Location").alias("place"),
         hour.alias("hour_s"),
         F.coalesce(F.dayofweek("Timestamp").cast("string"), F.lit("none")).alias("dow_s"),
         F.coalesce(day_type("Timestamp"), F.lit("none")).alias("day_type_s"),
@@ -42,13 +50,22 @@ def labeled_rows(clean: DataFrame) -> DataFrame:
     )
 
 
+def collapse_rows(rows: DataFrame) -> DataFrame:
+    """One row per distinct (inputs, label) with its row count as ``weight``."""
+    return rows.groupBy(*FEATURE_COLUMNS, "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
 def fit_severity_model(train: DataFrame, num_features: int = 1 << 14, max_iter: int = 60,
                        reg: float = 1e-4) -> PipelineModel:
+    """Fit on labeled rows; they are collapsed to weighted distinct rows, which
+    are checkpointed so the label indexer and the optimizer reuse one scan."""
+    checkpoint_root(train.sparkSession)
+    collapsed = collapse_rows(train).checkpoint(eager=True)
     indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
     hasher = FeatureHasher(inputCols=FEATURE_COLUMNS, outputCol="features", numFeatures=num_features)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", maxIter=max_iter,
-                            regParam=reg, elasticNetParam=0.0)
-    return Pipeline(stages=[indexer, hasher, lr]).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="weight", family="multinomial",
+                            maxIter=max_iter, regParam=reg, elasticNetParam=0.0)
+    return Pipeline(stages=[indexer, hasher, lr]).fit(collapsed)
 
 
 def predict_severity(model: PipelineModel, rows: DataFrame) -> DataFrame:
