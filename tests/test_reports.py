@@ -62,7 +62,7 @@ STATED = {
     "clean_partitioned_by_date": S.CLEAN_PARTITIONED_BY_DATE_SQL,
     "incremental_clean_by_file": S.CLEAN_VIOLATION_RECORDS_SQL,
     "latest_record_per_id": S.LATEST_RECORD_PER_ID_SQL,
-    "upsert_clean_by_id": S.LATEST_RECORD_PER_ID_SQL,
+    "upsert_clean_by_id": S.UPSERT_CLEAN_BY_ID_SQL,
     "csv_malformed_lines": S.CSV_MALFORMED_LINES_SQL,
 }
 

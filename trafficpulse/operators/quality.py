@@ -120,18 +120,21 @@ def late_arrival_profile(clean: DataFrame) -> DataFrame:
 
 
 def latest_record_per_id(clean: DataFrame) -> DataFrame:
-    """For each id, its clean row with the greatest Received_At.
+    """For each id, its clean row with the greatest Received_At; rows sharing
+    that arrival time are told apart by their content, so reruns agree.
 
     An aggregate (max_by) rather than a ranking window, so a hot id is reduced
     on the map side instead of being sorted in one task."""
-    latest = F.max_by(F.struct(*CLEAN_COLUMNS), F.col("Received_At"))
+    order = F.struct("Received_At", *CONTENT_COLUMNS, "Source_File")
+    latest = F.max_by(F.struct(*CLEAN_COLUMNS), order)
     return clean.groupBy("Violation_ID").agg(latest.alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS]
     )
 
 
 def first_record_per_id(raw: DataFrame) -> DataFrame:
-    """For each id, its row with the least Received_At (raw columns unchanged)."""
+    """For each id, its row with the least Received_At (raw columns unchanged);
+    rows sharing that arrival time are told apart by their content."""
     cols = raw.columns
-    first = F.min_by(F.struct(*cols), F.col("Received_At"))
+    first = F.min_by(F.struct(*cols), F.struct("Received_At", *CONTENT_COLUMNS, "Source_File"))
     return raw.groupBy("Violation_ID").agg(first.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])

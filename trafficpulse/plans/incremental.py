@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficpulse.operators.clean import clean_violations
+from trafficpulse.operators.quality import CONTENT_COLUMNS
 from trafficpulse.schema import CLEAN_COLUMNS
 from trafficpulse.session import checkpoint_root, use_utc
 
@@ -81,7 +82,8 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
     a file the row with the greatest Received_At stands for its id; a merged row
     replaces the stored row of its id when its Received_At is greater or equal.
     Applying several files at once gives the same table as applying them one by
-    one: per id, the row with the greatest (Received_At, application order).
+    one: per id, the row with the greatest (Received_At, application order);
+    rows of one file sharing an arrival time are told apart by content.
     That is one aggregate (max_by) over the stored table and the new rows.
 
     Returns the committed version, or None when nothing was left to merge."""
@@ -104,7 +106,7 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
             *CLEAN_COLUMNS, F.lit(0).alias("_applied"), F.col("Received_At").alias("_batch_start")
         )
         rows = stored.unionByName(rows)
-    order = F.struct("Received_At", "_applied", "_batch_start", "Source_File")
+    order = F.struct("Received_At", "_applied", "_batch_start", "Source_File", *CONTENT_COLUMNS)
     winner = F.max_by(F.struct(*CLEAN_COLUMNS), order)
     merged = rows.groupBy("Violation_ID").agg(winner.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS])
     version = 1 if current is None else current + 1

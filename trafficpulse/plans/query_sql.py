@@ -296,13 +296,30 @@ SELECT date_trunc('hour', Timestamp) AS window_start, date_trunc('hour', Timesta
        count(*) AS count
 FROM clean WHERE Timestamp IS NOT NULL GROUP BY 1, 2"""
 
-LATEST_RECORD_PER_ID_SQL = "WITH " + CLEAN_CTE + """,
-ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID ORDER BY Received_At DESC) AS r FROM clean)
+_CONTENT_DESC = ("Timestamp DESC NULLS LAST, Location DESC NULLS LAST, Violation_Type DESC NULLS LAST, "
+                 "Vehicle_Type DESC NULLS LAST, Severity DESC NULLS LAST")
+
+LATEST_RECORD_PER_ID_SQL = "WITH " + CLEAN_CTE + f""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID
+                                        ORDER BY Received_At DESC, {_CONTENT_DESC}, Source_File DESC) AS r
+           FROM clean)
+SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File
+FROM ranked WHERE r = 1"""
+
+UPSERT_CLEAN_BY_ID_SQL = "WITH " + CLEAN_CTE + f""",
+batches AS (SELECT Source_File, min(Received_At) AS batch_start FROM violation_records GROUP BY Source_File),
+ranked AS (SELECT c.*, row_number() OVER (PARTITION BY Violation_ID
+                                          ORDER BY Received_At DESC, b.batch_start DESC, c.Source_File DESC,
+                                                   {_CONTENT_DESC}) AS r
+           FROM clean c JOIN batches b ON b.Source_File = c.Source_File)
 SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File
 FROM ranked WHERE r = 1"""
 
 FIRST_ARRIVAL_PER_ID_SQL = """
-WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID ORDER BY Received_At) AS r
+WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID
+                                             ORDER BY Received_At, Timestamp NULLS FIRST, Location NULLS FIRST,
+                                                      Violation_Type NULLS FIRST, Vehicle_Type NULLS FIRST,
+                                                      Severity NULLS FIRST, Source_File) AS r
                 FROM violation_records)
 SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File
 FROM ranked WHERE r = 1"""

@@ -85,6 +85,16 @@ def csv_ingest(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint_
     return _run(writer, available_now)
 
 
+# Order that picks a first arrival: arrival time, then content for ties.
+FIRST_ARRIVAL_ORDER = ["Received_At", "Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity",
+                       "Source_File"]
+
+
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    ordered = rows.sort_values(FIRST_ARRIVAL_ORDER, na_position="first", kind="mergesort")
+    return ordered.iloc[:1]
+
+
 def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Pass the earliest-arriving row of an id the first time the id is seen."""
     if state.exists:
@@ -93,9 +103,8 @@ def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         return
     best = None
     for pdf in batches:
-        candidate = pdf.loc[[pdf["Received_At"].idxmin()]]
-        if best is None or candidate["Received_At"].iloc[0] < best["Received_At"].iloc[0]:
-            best = candidate
+        candidate = _earliest(pdf)
+        best = candidate if best is None else _earliest(pd.concat([best, candidate], ignore_index=True))
     state.update((True,))
     yield best
 
