@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tests.conftest import as_multiset
 from trafficpulse.functions.csvline import line_problem
 from trafficpulse.schema import CSV_HEADER, FEED_SCHEMA
 from trafficpulse.sources.csv import read_feed_csv, scan_csv, write_csv
+from trafficpulse.sources.parquet import write_reports
 from trafficpulse.sources.tables import read_csv_lines
 
 # Made-up records with the awkward values a feed carries.
@@ -38,8 +41,6 @@ def test_write_replaces_earlier_contents(spark, scratch):
 
 def test_feed_reader_conventions(spark, scratch):
     path = f"{scratch}/in/a.csv"
-    import os
-
     os.makedirs(os.path.dirname(path))
     # Made-up delivered file: byte-order mark, CR line ends, a quoted empty
     # field, a short line, a long line, a blank line, a bad id.
@@ -63,8 +64,6 @@ def test_feed_reader_conventions(spark, scratch):
 
 
 def test_header_only_file_and_missing_path(spark, scratch):
-    import os
-
     os.makedirs(f"{scratch}/h")
     with open(f"{scratch}/h/a.csv", "w") as fh:
         fh.write(CSV_HEADER + "\n")
@@ -132,3 +131,12 @@ def test_line_checks_match_plain_reading(spark, tiny):
     rows = crafted.unionByName(stored).select("line", line_problem(F.col("line")).alias("p")).collect()
     mismatches = [(r.line, r.p, _python_problem(r.line)) for r in rows if r.p != _python_problem(r.line)]
     assert mismatches == []
+
+
+def test_report_rewrite_keeps_sibling_folders(spark, scratch):
+    a = spark.createDataFrame([(1, 2)], "k int, count long")
+    b = spark.createDataFrame([(3, 4)], "k int, count long")
+    write_reports({"first": a, "second": a}, scratch)
+    write_reports({"first": b}, scratch)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/first").collect()] == [(3, 4)]
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch}/second").collect()] == [(1, 2)]

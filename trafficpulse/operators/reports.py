@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from trafficpulse.functions.calendar import day_type, event_date, hour_of_day, time_window
 from trafficpulse.operators.counts import count_by, crosstab, top_k, top_k_per_group
 from trafficpulse.operators.features import with_calendar_features, with_period_features
+from trafficpulse.session import checkpoint_root
 
 SLOT_KEYS = ["Violation_Type", "Location", "dayofweek", "hour"]
 
@@ -80,9 +81,16 @@ def violations_by_type(df: DataFrame, weight: str | None = None) -> DataFrame:
 
 
 def violations_crosstab(df: DataFrame, weight: str | None = None, hours=None) -> DataFrame:
-    """Offence x hour of day, zero-filled, one column per observed hour and 'null'."""
-    feats = df if weight else df.withColumn("hour", hour_of_day("Timestamp"))
-    return crosstab(feats, "Violation_Type", "hour", values=hours, weight=weight)
+    """Offence x hour of day, zero-filled, one column per observed hour and 'null'.
+
+    Clean rows are first reduced to (offence, hour) counts, at most 4 x 25 rows,
+    which are checkpointed; discovering the hours and filling the cells then
+    read that small table, so the clean rows are scanned once."""
+    if not weight:
+        pairs = count_by(df.withColumn("hour", hour_of_day("Timestamp")), ["Violation_Type", "hour"])
+        checkpoint_root(df.sparkSession)
+        df, weight = pairs.checkpoint(eager=True), "count"
+    return crosstab(df, "Violation_Type", "hour", values=hours, weight=weight)
 
 
 def violations_per_location(df: DataFrame, weight: str | None = None) -> DataFrame:
