@@ -67,7 +67,7 @@ def test_clean_keeps_columns_and_order(edge):
 @pytest.mark.parametrize(
     "text",
     [
-        "9/3/2024 7:05", "09/03/24 07:05", "03/25/2024 10:00", "09/03/2024 24:00", "09/03/2024 07:05:30",
+        "9/3/2024 7:05", "09/03/24 07:05", "0000-01-01T00:00:00", "01/01/0000 00:00", "03/25/2024 10:00", "09/03/2024 24:00", "09/03/2024 07:05:30",
         "2024-03-09 07:05:00", "2024-03-09T07:05", "2024-03-09T07:05:00.123", "2024-03-09T07:05:00Z",
         " 2024-03-09T07:05:00", "", "31/11/2025 10:00", "20240-03-09T07:05:00", "not recorded",
     ],

@@ -17,8 +17,10 @@ clean AS (
     Violation_ID,
     CAST(COALESCE(
       CASE WHEN regexp_full_match(Timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                AND Timestamp[1:4] <> '0000'
            THEN try_strptime(Timestamp, '%Y-%m-%dT%H:%M:%S') END,
       CASE WHEN regexp_full_match(Timestamp, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+                AND Timestamp[7:10] <> '0000'
            THEN try_strptime(Timestamp, '%d/%m/%Y %H:%M') END
     ) AS TIMESTAMP) AS Timestamp,
     CASE WHEN Location IS NULL OR Location IN ('NULL', 'N/A') THEN 'Unknown' ELSE Location END AS Location,
@@ -208,9 +210,9 @@ flags AS (
   SELECT *,
     upper(trim(Violation_Type, ' ')) IN ('SPEEDING', 'RED LIGHT', 'ILLEGAL U-TURN', 'NO HELMET') AS kept0,
     regexp_full_match(Timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
-      AND try_strptime(Timestamp, '%Y-%m-%dT%H:%M:%S') IS NOT NULL AS iso0,
+      AND Timestamp[1:4] <> '0000' AND try_strptime(Timestamp, '%Y-%m-%dT%H:%M:%S') IS NOT NULL AS iso0,
     regexp_full_match(Timestamp, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
-      AND try_strptime(Timestamp, '%d/%m/%Y %H:%M') IS NOT NULL AS day_first0
+      AND Timestamp[7:10] <> '0000' AND try_strptime(Timestamp, '%d/%m/%Y %H:%M') IS NOT NULL AS day_first0
   FROM violation_records
 ),
 f AS (SELECT *, coalesce(kept0, false) AS kept, coalesce(iso0, false) AS iso,
