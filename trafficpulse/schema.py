@@ -39,8 +39,8 @@ TIME_FORMATS = (ISO_FORMAT, DAY_FIRST_FORMAT)
 
 # Whole-text shapes of the two layouts: two-digit fields and a four-digit year
 # from 0001 (the calendar has no year zero).
-ISO_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\\z"
-DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\\z"
+ISO_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
 # Day-of-week numbers (1 = Sunday ... 7 = Saturday) that make a weekend.
 WEEKEND_DAYS = (1, 7)
