@@ -90,11 +90,10 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
     use_utc(spark)
     manifest = _read_or_empty(spark, f"{table_dir}/_merged", MERGE_MANIFEST)
     current = manifest.agg(F.max("version")).first()[0]
-    chosen = _next_batches(raw, manifest, max_batches)
+    checkpoint_root(spark)
+    chosen = _next_batches(raw, manifest, max_batches).checkpoint(eager=True)
     if chosen.isEmpty():
         return current
-    checkpoint_root(spark)
-    chosen = chosen.checkpoint(eager=True)
     new_rows = (
         clean_violations(raw.join(chosen, "Source_File"))
         .withColumnRenamed("batch_start", "_batch_start")
@@ -142,11 +141,10 @@ def incremental_clean_by_file(spark: SparkSession, raw: DataFrame, table_dir: st
     stops before the manifest, as a run killed at that point would.
     Returns the run id, or None when every file was already loaded."""
     use_utc(spark)
-    chosen = _next_batches(raw, loaded_runs(spark, table_dir), max_files)
+    checkpoint_root(spark)
+    chosen = _next_batches(raw, loaded_runs(spark, table_dir), max_files).checkpoint(eager=True)
     if chosen.isEmpty():
         return None
-    checkpoint_root(spark)
-    chosen = chosen.checkpoint(eager=True)
     run = "r" + uuid.uuid4().hex
     clean = clean_violations(raw.join(chosen.select("Source_File"), "Source_File", "left_semi"))
     clean.write.mode("overwrite").parquet(f"{table_dir}/data/run={run}")
