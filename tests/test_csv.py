@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -140,3 +142,12 @@ def test_report_rewrite_keeps_sibling_folders(spark, scratch):
     write_reports({"first": b}, scratch)
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/first").collect()] == [(3, 4)]
     assert [tuple(r) for r in spark.read.parquet(f"{scratch}/second").collect()] == [(1, 2)]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.text(alphabet=[",", '"', "a", "1", "-", " ", "\r", "﻿"], max_size=24), min_size=1,
+                max_size=300))
+def test_line_checks_on_generated_lines(spark, lines):
+    df = spark.createDataFrame([(s,) for s in lines], "line string")
+    got = [r[0] for r in df.select(line_problem(F.col("line"))).collect()]
+    assert got == [_python_problem(s) for s in lines]
