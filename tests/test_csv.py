@@ -151,3 +151,12 @@ def test_line_checks_on_generated_lines(spark, lines):
     df = spark.createDataFrame([(s,) for s in lines], "line string")
     got = [r[0] for r in df.select(line_problem(F.col("line"))).collect()]
     assert got == [_python_problem(s) for s in lines]
+
+
+def test_values_with_line_breaks_round_trip(spark, scratch):
+    # Made-up values with embedded line breaks and quotes.
+    rows = [(1, "a\nb", 'x "y"\r\nz', None, "", " s ")]
+    df = spark.createDataFrame(rows, FEED_SCHEMA)
+    write_csv(df, f"{scratch}/out")
+    back = scan_csv(spark, f"{scratch}/out", schema=FEED_SCHEMA, multi_line=True)
+    assert [tuple(r) for r in back.collect()] == rows

@@ -40,12 +40,17 @@ _WRITE_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = False) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = False,
+             multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header line.
 
     With ``schema`` the reader makes one pass and never guesses types; without
-    it the reader infers column types, which costs an extra full pass."""
+    it the reader infers column types, which costs an extra full pass.
+    ``multi_line`` lets quoted values span line breaks; each file is then read
+    by one task, so keep it for folders of many files."""
     reader = spark.read.options(**_READ_OPTIONS)
+    if multi_line:
+        reader = reader.option("multiLine", "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     if schema is None:
@@ -65,5 +70,8 @@ def read_feed_csv(spark: SparkSession, path: str, recursive: bool = True) -> Dat
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a header and the rows with values unchanged, replacing earlier contents."""
+    """Write a header and the rows with values unchanged, replacing earlier contents.
+
+    A value holding a line break is quoted; read such folders back with
+    ``scan_csv(..., multi_line=True)``."""
     df.write.options(**_WRITE_OPTIONS).mode(mode).csv(path)
