@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from trafficpulse.operators.stats import sample_rows
-from trafficpulse.operators.trends import hourly_count_forecast, location_hour_anomalies
+from trafficpulse.operators.trends import forecast_backtest, hourly_count_forecast, location_hour_anomalies
 from trafficpulse.operators.clean import clean_violations
 from trafficpulse.plans.jobs import read_raw
 from trafficpulse.sources.tables import table_path
@@ -59,3 +59,10 @@ def test_sample_bound_per_offence(spark, data_root):
     kept = {r[0]: r[1] for r in sample.groupBy("Violation_Type").count().collect()}
     for offence, n in totals.items():
         assert abs(kept.get(offence, 0) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99), offence
+
+
+def test_forecast_beats_flat_baseline_on_held_out_week(spark, data_root):
+    clean = clean_violations(read_raw(spark, table_path(f"{data_root}/sf0.1", "violation_records")))
+    score = forecast_backtest(clean, dt.date(2025, 12, 24)).first()
+    assert score.cells > 0
+    assert score.seasonal_mae < score.flat_mae

@@ -54,15 +54,16 @@ def location_hour_anomalies(clean: DataFrame, start: dt.date, end: dt.date, z: f
     )
 
 
-def hourly_count_forecast(clean: DataFrame, weeks: int = 4) -> DataFrame:
-    """Expected offences per location and hour for each day of the week after the
-    last event date: the mean count of that weekly slot over the last ``weeks``
-    full weeks (seasonal mean; slots never seen forecast zero and are omitted)."""
+def hourly_count_forecast(clean: DataFrame, weeks: int = 4, as_of: dt.date | None = None) -> DataFrame:
+    """Expected offences per location and hour for each day of the week after
+    ``as_of`` (default: the last event date): the mean count of that weekly
+    slot over the ``weeks`` weeks up to ``as_of`` (seasonal mean; slots never
+    seen forecast zero and are omitted)."""
     timed = clean.where(F.col("Timestamp").isNotNull()).select(
         "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour")
     )
-    last = timed.agg(F.max("d")).scalar()
-    history = timed.where(F.col("d") > F.date_sub(last, 7 * weeks))
+    last = timed.agg(F.max("d")).scalar() if as_of is None else F.lit(as_of)
+    history = timed.where((F.col("d") > F.date_sub(last, 7 * weeks)) & (F.col("d") <= last))
     slots = history.groupBy("Location", F.dayofweek("d").alias("dow"), "hour").agg(F.count(F.lit(1)).alias("n"))
     offset = F.pmod(F.col("dow") - F.dayofweek(last) - 1, F.lit(7)) + 1
     return slots.select(
@@ -72,3 +73,43 @@ def hourly_count_forecast(clean: DataFrame, weeks: int = 4) -> DataFrame:
         (F.col("n") / F.lit(float(weeks))).alias("expected_count"),
         F.lit(weeks).alias("history_weeks"),
     )
+
+
+def forecast_backtest(clean: DataFrame, as_of: dt.date, weeks: int = 4) -> DataFrame:
+    """Score the forecast made as of ``as_of`` on the following seven days.
+
+    Cells are (Location, date, hour) for locations seen in the history, every
+    hour of the seven days, absent rows counting zero. Returns one row with the
+    mean absolute error of the seasonal forecast and of a flat baseline (each
+    location's mean hourly count over the same history)."""
+    forecast = hourly_count_forecast(clean, weeks, as_of)
+    timed = clean.where(F.col("Timestamp").isNotNull()).select(
+        "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour")
+    )
+    start, end = as_of + dt.timedelta(days=1), as_of + dt.timedelta(days=7)
+    actual = (
+        timed.where(F.col("d").between(F.lit(start), F.lit(end)))
+        .groupBy("Location", F.col("d").alias("forecast_date"), "hour")
+        .agg(F.count(F.lit(1)).alias("actual"))
+    )
+    history = timed.where((F.col("d") > F.lit(as_of - dt.timedelta(weeks=weeks))) & (F.col("d") <= F.lit(as_of)))
+    flat = history.groupBy("Location").agg((F.count(F.lit(1)) / F.lit(float(weeks * 7 * 24))).alias("flat"))
+    cells = flat.select(
+        "Location", "flat",
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("forecast_date"),
+    ).withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    scored = (
+        cells.join(forecast.select("Location", "forecast_date", "hour", "expected_count"),
+                   ["Location", "forecast_date", "hour"], "left")
+        .join(actual, ["Location", "forecast_date", "hour"], "left")
+        .select(
+            F.coalesce("expected_count", F.lit(0.0)).alias("f"),
+            F.col("flat"),
+            F.coalesce("actual", F.lit(0)).alias("a"),
+        )
+    )
+    return scored.agg(
+        F.avg(F.abs(F.col("f") - F.col("a"))).alias("seasonal_mae"),
+        F.avg(F.abs(F.col("flat") - F.col("a"))).alias("flat_mae"),
+        F.count(F.lit(1)).alias("cells"),
+    )
