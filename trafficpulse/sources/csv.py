@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from trafficpulse.schema import FEED_SCHEMA
 
-_READ_OPTIONS = {
+CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -28,7 +28,7 @@ _READ_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
@@ -48,7 +48,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     it the reader infers column types, which costs an extra full pass.
     ``multi_line`` lets quoted values span line breaks; each file is then read
     by one task, so keep it for folders of many files."""
-    reader = spark.read.options(**_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS)
     if multi_line:
         reader = reader.option("multiLine", "true")
     if recursive:
@@ -74,4 +74,4 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
     A value holding a line break is quoted; read such folders back with
     ``scan_csv(..., multi_line=True)``."""
-    df.write.options(**_WRITE_OPTIONS).mode(mode).csv(path)
+    df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)

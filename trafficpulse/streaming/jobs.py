@@ -28,7 +28,7 @@ from trafficpulse.functions.calendar import hour_of_day
 from trafficpulse.operators.clean import AUDIT_MEASURES, audit_flags, clean_violations
 from trafficpulse.schema import FEED_SCHEMA, RAW_SCHEMA
 from trafficpulse.session import use_utc
-from trafficpulse.sources.csv import _READ_OPTIONS
+from trafficpulse.sources.csv import CSV_READ_OPTIONS
 
 # Functions here run in Python workers; ship them by value so executors need
 # no installed copy of this package.
@@ -48,7 +48,7 @@ def read_landing_csv(spark: SparkSession, landing_glob: str, max_files_per_trigg
     """Stream of delivered CSV files with a header and the declared feed schema."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .options(**_READ_OPTIONS)
+        .options(**CSV_READ_OPTIONS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(landing_glob)
     )
