@@ -91,6 +91,8 @@ FIRST_ARRIVAL_ORDER = ["Received_At", "Timestamp", "Location", "Violation_Type",
 
 
 def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    if len(rows) == 1:
+        return rows
     ordered = rows.sort_values(FIRST_ARRIVAL_ORDER, na_position="first", kind="mergesort")
     return ordered.iloc[:1]
 
