@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 from trafficpulse.functions.calendar import day_type, event_date, hour_of_day, time_window
 from trafficpulse.operators.counts import count_by, crosstab, top_k, top_k_per_group
 from trafficpulse.operators.features import with_calendar_features, with_period_features
+from trafficpulse.schema import (
+    DAY_NAMES,
+    NULL_TIME_DAY_TYPE,
+    NULL_TIME_WINDOW,
+    WEEKDAY_LABEL,
+    WEEKEND_DAYS,
+    WEEKEND_LABEL,
+)
 from trafficpulse.session import checkpoint_root
 
 SLOT_KEYS = ["Violation_Type", "Location", "dayofweek", "hour"]
@@ -43,12 +51,14 @@ def _slot_period(slots: DataFrame) -> DataFrame:
     band = F.format_string("%02d:00 - %02d:59", band_start, band_start + 2)
     return slots.withColumns(
         {
-            "day_type": F.when(F.col("dayofweek").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday")),
-            "time_window": F.when(hour.isNull(), F.lit("21:00 - 23:59")).otherwise(band),
+            "day_type": F.when(F.col("dayofweek").isNull(), F.lit(NULL_TIME_DAY_TYPE))
+            .when(F.col("dayofweek").isin(*WEEKEND_DAYS), F.lit(WEEKEND_LABEL))
+            .otherwise(F.lit(WEEKDAY_LABEL)),
+            "time_window": F.when(hour.isNull(), F.lit(NULL_TIME_WINDOW)).otherwise(band),
             "day_name": F.when(
                 F.col("dayofweek").isNotNull(),
                 F.element_at(
-                    F.array(*[F.lit(d) for d in ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")]),
+                    F.array(*[F.lit(d) for d in DAY_NAMES]),
                     F.col("dayofweek"),
                 ),
             ),
@@ -219,10 +229,10 @@ def daily_violation_counts(clean: DataFrame) -> DataFrame:
     """Rows per event date with the date's day type; untimed rows left out."""
     timed = clean.where(F.col("Timestamp").isNotNull()).select(event_date("Timestamp").alias("event_date"))
     daily = count_by(timed, ["event_date"])
-    weekend = F.dayofweek("event_date").isin(1, 7)
+    weekend = F.dayofweek("event_date").isin(*WEEKEND_DAYS)
     return daily.select(
         "event_date",
-        F.when(weekend, F.lit("Weekend")).otherwise(F.lit("Weekday")).alias("day_type"),
+        F.when(weekend, F.lit(WEEKEND_LABEL)).otherwise(F.lit(WEEKDAY_LABEL)).alias("day_type"),
         "count",
     ).orderBy("event_date")
 
@@ -286,7 +296,7 @@ def top_types_per_location(clean: DataFrame) -> DataFrame:
 
 
 def top_locations_per_window(clean: DataFrame, k: int = 3) -> DataFrame:
-    banded = clean.withColumn("time_window", time_window("Timestamp", 3, null_label="21:00 - 23:59"))
+    banded = clean.withColumn("time_window", time_window("Timestamp", 3, null_label=NULL_TIME_WINDOW))
     pairs = count_by(banded, ["time_window", "Location"])
     ranked = top_k_per_group(pairs, ["time_window"], [F.desc("count"), F.asc("Location")], k, salt_key="Location")
     return ranked.select("time_window", "rank", "Location", "count")

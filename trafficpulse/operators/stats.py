@@ -15,6 +15,7 @@ from trafficpulse.functions.calendar import day_type
 from trafficpulse.functions.draws import uniform_draw
 from trafficpulse.operators.counts import count_by
 from trafficpulse.operators.quality import arrival_delay_seconds
+from trafficpulse.schema import WEEKDAY_LABEL, WEEKEND_LABEL
 
 # Functions here run in Python workers; ship them by value so executors need
 # no installed copy of this package.
@@ -120,8 +121,8 @@ def type_day_type_chi_square(clean: DataFrame) -> DataFrame:
         "Violation_Type", day_type("Timestamp").alias("day_type")
     )
     per_type = timed.groupBy("Violation_Type").agg(
-        F.count_if(F.col("day_type") == "Weekday").alias("n_wd"),
-        F.count_if(F.col("day_type") == "Weekend").alias("n_we"),
+        F.count_if(F.col("day_type") == WEEKDAY_LABEL).alias("n_wd"),
+        F.count_if(F.col("day_type") == WEEKEND_LABEL).alias("n_we"),
     )
     with_totals = per_type.select(
         "n_wd", "n_we",
