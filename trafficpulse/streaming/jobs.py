@@ -22,7 +22,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trafficpulse.functions.calendar import hour_of_day
 from trafficpulse.operators.clean import AUDIT_MEASURES, audit_flags, clean_violations
@@ -90,25 +89,18 @@ FIRST_ARRIVAL_ORDER = ["Received_At", "Timestamp", "Location", "Violation_Type",
                        "Source_File"]
 
 
-def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
-    if len(rows) == 1:
-        return rows
-    ordered = rows.sort_values(FIRST_ARRIVAL_ORDER, na_position="first", kind="mergesort")
-    return ordered.iloc[:1]
+def _earliest_per_id(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one partition of a micro-batch, keep each id's earliest row.
 
-
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass the earliest-arriving row of an id the first time the id is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
+    Chunks are folded into a running table of one row per id, so memory is
+    bounded by the partition's distinct ids, not its rows."""
     best = None
-    for pdf in batches:
-        candidate = _earliest(pdf)
-        best = candidate if best is None else _earliest(pd.concat([best, candidate], ignore_index=True))
-    state.update((True,))
-    yield best
+    for chunk in chunks:
+        rows = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+        rows = rows.sort_values(FIRST_ARRIVAL_ORDER, na_position="first", kind="mergesort")
+        best = rows.drop_duplicates("Violation_ID", keep="first")
+    if best is not None and len(best):
+        yield best
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -127,16 +119,18 @@ def _disk_backed_state(spark: SparkSession) -> None:
 
 def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                  available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
-    """Pass only the first arrival of each Violation_ID; every id seen is kept in
-    checkpointed state (RocksDB), so a re-delivery is dropped however late it
-    comes. The rows of one id in a micro-batch reach the state function in
-    chunks and only the earliest is kept, so a hot id needs no more memory
-    than a chunk."""
+    """Pass only the first arrival of each Violation_ID.
+
+    Each micro-batch is shuffled by id and reduced to one earliest row per id
+    (one vectorized pandas pass per partition); Spark's streaming
+    de-duplication then remembers every id seen in checkpointed state
+    (RocksDB), so a re-delivery in a later batch is dropped however late it
+    comes. Within a batch each id has a single row, so the state keeps exactly
+    the earliest arrival."""
     _disk_backed_state(spark)
     stream = read_landing_parquet(spark, landing_dir, max_files_per_trigger)
-    firsts = stream.groupBy("Violation_ID").applyInPandasWithState(
-        _first_arrival, RAW_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
+    earliest = stream.repartition("Violation_ID").mapInPandas(_earliest_per_id, RAW_SCHEMA)
+    firsts = earliest.dropDuplicates(["Violation_ID"])
     writer = firsts.writeStream.format("parquet").option("path", out_dir).option(
         "checkpointLocation", checkpoint_dir
     ).outputMode("append")
