@@ -3,8 +3,9 @@
 Each job reads files as they land, cleans every row when it is read (the same
 column expressions as the batch job) and keeps its progress and state in a
 checkpoint folder, so a stopped query restarted on the same checkpoint neither
-loses nor repeats a row. Jobs run until the landing folder is drained
-(``availableNow``); a long-running deployment passes its own trigger.
+loses nor repeats a row. By default a job runs until the landing folder is
+drained (``availableNow``) and returns; with ``available_now=False`` it
+returns the running query, which picks up new files until ``stop()``.
 
 Running aggregates use complete output mode into an in-memory table named by
 the caller: their state lives in the checkpoint and a restarted query rebuilds
