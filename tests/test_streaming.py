@@ -100,3 +100,18 @@ def test_severity_classifier_beats_majority(spark, data_root):
     accuracy = scored.where(F.col("label") == F.col("prediction")).count() / n
     majority = scored.groupBy("label").count().agg(F.max("count")).first()[0] / n
     assert accuracy >= majority + 0.03
+
+
+def test_running_query_picks_up_new_files(spark, raw, scratch):
+    landing = f"{scratch}/landing"
+    _land(raw, landing, range(0, 1))
+    query = S.clean_append(spark, landing, f"{scratch}/out", f"{scratch}/ck", available_now=False,
+                           max_files_per_trigger=2)
+    try:
+        query.processAllAvailable()
+        _land(raw, landing, range(1, WAVES))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert as_multiset(got.collect()) == as_multiset(clean_violations(raw).collect())
