@@ -64,6 +64,7 @@ STATED = {
     "latest_record_per_id": S.LATEST_RECORD_PER_ID_SQL,
     "upsert_clean_by_id": S.UPSERT_CLEAN_BY_ID_SQL,
     "csv_malformed_lines": S.CSV_MALFORMED_LINES_SQL,
+    "weekly_offence_trend": S.WEEKLY_OFFENCE_TREND_SQL,
 }
 
 

@@ -7,6 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from trafficpulse.operators.reports import weekly_offence_trend
 from trafficpulse.operators.stats import sample_rows
 from trafficpulse.operators.trends import forecast_backtest, hourly_count_forecast, location_hour_anomalies
 from trafficpulse.operators.clean import clean_violations
@@ -66,3 +67,12 @@ def test_forecast_beats_flat_baseline_on_held_out_week(spark, data_root):
     score = forecast_backtest(clean, dt.date(2025, 12, 24)).first()
     assert score.cells > 0
     assert score.seasonal_mae < score.flat_mae
+
+
+def test_weekly_trend_counts_an_empty_week_as_zero(spark):
+    # Made-up rows: two in the week of Mon 6 Oct, none the next week, one the week after.
+    events = [(dt.datetime(2025, 10, 6, 9), "A"), (dt.datetime(2025, 10, 12, 23), "A"),
+              (dt.datetime(2025, 10, 20, 1), "A")]
+    got = {(r.week_start, r["count"], r.previous_count, r.change)
+           for r in weekly_offence_trend(_clean_rows(spark, events)).collect()}
+    assert got == {(dt.date(2025, 10, 6), 2, 0, 2), (dt.date(2025, 10, 20), 1, 0, 1)}

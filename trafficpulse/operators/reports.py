@@ -331,3 +331,22 @@ def rolling_7day_location_counts(clean: DataFrame) -> DataFrame:
         Window.partitionBy("Location").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
     )
     return daily.withColumn("rolling_7day", F.sum("day_count").over(trailing).cast("long"))
+
+
+def weekly_offence_trend(clean: DataFrame) -> DataFrame:
+    """Timed clean rows per offence and calendar week (weeks start on Monday),
+    with the previous week's count (0 when it had none) and the change.
+
+    The window runs over (offence, week) aggregates, one row per week, and
+    reaches exactly seven days back, so a week without rows is not skipped."""
+    timed = clean.where(F.col("Timestamp").isNotNull()).select(
+        "Violation_Type", F.to_date(F.date_trunc("week", "Timestamp")).alias("week_start")
+    )
+    weekly = count_by(timed, ["Violation_Type", "week_start"])
+    week_before = (
+        Window.partitionBy("Violation_Type").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    )
+    previous = F.coalesce(F.sum("count").over(week_before), F.lit(0)).cast("long")
+    return weekly.withColumn("previous_count", previous).withColumn(
+        "change", F.col("count") - F.col("previous_count")
+    )

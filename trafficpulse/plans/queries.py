@@ -226,6 +226,11 @@ def hourly_share_by_day_type(spark, tables_dir):
     return R.hourly_share_by_day_type(_clean(spark, tables_dir))
 
 
+def weekly_offence_trend(spark, tables_dir):
+    """Timed clean rows per offence and Monday-start week, with last week's count and the change."""
+    return R.weekly_offence_trend(_clean(spark, tables_dir))
+
+
 def location_first_last_seen(spark, tables_dir):
     """First and last event time of each location and its number of active dates."""
     return R.location_first_last_seen(_clean(spark, tables_dir))

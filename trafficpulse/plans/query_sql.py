@@ -357,3 +357,13 @@ SELECT file_name, line_no, line,
   END AS problem
 FROM d
 WHERE problem IS NOT NULL"""
+
+WEEKLY_OFFENCE_TREND_SQL = "WITH " + CLEAN_CTE + """,
+weekly AS (SELECT Violation_Type, CAST(date_trunc('week', Timestamp) AS DATE) AS week_start, count(*) AS count
+           FROM clean WHERE Timestamp IS NOT NULL GROUP BY ALL)
+SELECT Violation_Type, week_start, count,
+       CAST(coalesce(sum(count) OVER (PARTITION BY Violation_Type ORDER BY week_start
+            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING), 0) AS BIGINT) AS previous_count,
+       count - CAST(coalesce(sum(count) OVER (PARTITION BY Violation_Type ORDER BY week_start
+            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING), 0) AS BIGINT) AS change
+FROM weekly"""
