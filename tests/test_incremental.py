@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -16,19 +17,26 @@ def _raw(spark, tables):
     return read_raw(spark, table_path(tables, "violation_records"))
 
 
-def test_upsert_in_several_runs_equals_latest_per_id(spark, tiny, scratch):
+@pytest.mark.parametrize("bucket_ids", [1 << 20, 500])
+def test_upsert_in_several_runs_equals_latest_per_id(spark, tiny, scratch, bucket_ids):
     raw = _raw(spark, tiny)
     files = raw.select("Source_File").distinct().count()
-    assert I.upsert_clean_by_id(spark, raw, scratch, max_batches=1) == 1
-    assert I.upsert_clean_by_id(spark, raw, scratch, max_batches=2) == 2
-    last = I.upsert_clean_by_id(spark, raw, scratch)
-    assert I.upsert_clean_by_id(spark, raw, scratch) == last
+    assert I.upsert_clean_by_id(spark, raw, scratch, max_batches=1, bucket_ids=bucket_ids) == 1
+    assert I.upsert_clean_by_id(spark, raw, scratch, max_batches=2, bucket_ids=bucket_ids) == 2
+    last = I.upsert_clean_by_id(spark, raw, scratch, bucket_ids=bucket_ids)
+    assert I.upsert_clean_by_id(spark, raw, scratch, bucket_ids=bucket_ids) == last
     merged = I.read_upserted(spark, scratch)
     expected = latest_record_per_id(clean_violations(raw))
     assert merged.count() == merged.select("Violation_ID").distinct().count()
     key = ["Violation_ID", "Received_At"]
     assert as_multiset(merged.select(*key).collect()) == as_multiset(expected.select(*key).collect())
-    assert spark.read.parquet(f"{scratch}/_merged").count() == files
+    manifest = spark.read.parquet(f"{scratch}/_merged")
+    assert manifest.where(F.col("Source_File").isNotNull()).count() == files
+    if bucket_ids == 500:
+        buckets = manifest.where(F.col("bucket").isNotNull())
+        assert buckets.select("bucket").distinct().count() > 1
+        per_run = buckets.groupBy("version").count().collect()
+        assert min(r["count"] for r in per_run) < buckets.select("bucket").distinct().count()
 
 
 def test_upsert_replaces_on_equal_or_later_arrival(spark, scratch):

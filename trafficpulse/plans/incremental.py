@@ -20,11 +20,15 @@ from trafficpulse.operators.quality import CONTENT_COLUMNS
 from trafficpulse.schema import CLEAN_COLUMNS
 from trafficpulse.session import checkpoint_root, use_utc
 
+# One row per merged landing file (bucket NULL) and per rewritten bucket
+# (Source_File NULL), all rows of a run appended in one commit.
 MERGE_MANIFEST = T.StructType(
     [
         T.StructField("Source_File", T.StringType()),
         T.StructField("batch_start", T.TimestampNTZType()),
         T.StructField("version", T.LongType()),
+        T.StructField("bucket", T.LongType()),
+        T.StructField("run", T.StringType()),
     ]
 )
 
@@ -53,7 +57,8 @@ def _batches(raw: DataFrame) -> DataFrame:
 
 def _next_batches(raw: DataFrame, done: DataFrame, limit: int | None) -> DataFrame:
     """Landing files not yet done, earliest first, at most ``limit`` of them."""
-    pending = _batches(raw).join(done.select("Source_File"), "Source_File", "left_anti")
+    finished = done.select("Source_File").where(F.col("Source_File").isNotNull())
+    pending = _batches(raw).join(finished, "Source_File", "left_anti")
     if limit is not None:
         pending = pending.orderBy("batch_start", "Source_File").limit(limit)
     return pending
@@ -61,21 +66,48 @@ def _next_batches(raw: DataFrame, done: DataFrame, limit: int | None) -> DataFra
 
 # --- upsert by record id ------------------------------------------------------
 
+# Ids per stored bucket. Ids rise with event time, so a run's new rows fall in
+# the few most recent buckets (plus the buckets of corrected older ids), and
+# only those buckets are rewritten.
+BUCKET_IDS = 1 << 20
+
+
+def _bucket_of(ids: int) -> F.Column:
+    return F.floor(F.col("Violation_ID") / F.lit(ids)).cast("long")
+
+
 def merged_version(spark: SparkSession, table_dir: str) -> int | None:
     """Latest committed version of an upserted table, None before the first merge."""
     manifest = _read_or_empty(spark, f"{table_dir}/_merged", MERGE_MANIFEST)
     return manifest.agg(F.max("version")).first()[0]
 
 
+def _bucket_paths(spark: SparkSession, table_dir: str, manifest: DataFrame, buckets: DataFrame | None = None) -> list[str]:
+    """Folder holding each bucket's rows as of its latest committed run
+    (one path per bucket, restricted to ``buckets`` when given)."""
+    latest = manifest.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(
+        F.max_by("run", "version").alias("run")
+    )
+    if buckets is not None:
+        latest = latest.join(buckets, "bucket", "left_semi")
+    return [f"{table_dir}/data/bucket={r['bucket']}/run={r['run']}" for r in latest.collect()]
+
+
+def _read_buckets(spark: SparkSession, table_dir: str, paths: list[str]) -> DataFrame:
+    return spark.read.option("basePath", f"{table_dir}/data").parquet(*paths).select(*CLEAN_COLUMNS)
+
+
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted clean table as of its latest committed merge."""
-    version = merged_version(spark, table_dir)
-    if version is None:
+    manifest = _read_or_empty(spark, f"{table_dir}/_merged", MERGE_MANIFEST)
+    paths = _bucket_paths(spark, table_dir, manifest)
+    if not paths:
         raise ValueError(f"{table_dir} holds no committed merge")
-    return spark.read.parquet(f"{table_dir}/v={version}").select(*CLEAN_COLUMNS)
+    return _read_buckets(spark, table_dir, paths)
 
 
-def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_batches: int | None = None) -> int | None:
+def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_batches: int | None = None,
+                       bucket_ids: int = BUCKET_IDS) -> int | None:
     """Merge the next unmerged landing files into a clean table keyed by Violation_ID.
 
     Files are applied in order of their least Received_At (ties by name). Within
@@ -84,7 +116,14 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
     Applying several files at once gives the same table as applying them one by
     one: per id, the row with the greatest (Received_At, application order);
     rows of one file sharing an arrival time are told apart by content.
-    That is one aggregate (max_by) over the stored table and the new rows.
+    That is one aggregate (max_by) over the touched buckets and the new rows.
+
+    The table is stored in id-range buckets (``bucket_ids`` ids each). A run
+    writes new folders only for the buckets its rows fall in, then appends one
+    manifest row per merged file and per rewritten bucket in a single commit;
+    readers follow each bucket's latest committed folder, so a stopped run
+    leaves nothing visible and is simply redone. ``bucket_ids`` must stay the
+    same for the life of a table.
 
     Returns the committed version, or None when nothing was left to merge."""
     use_utc(spark)
@@ -98,21 +137,33 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
         clean_violations(raw.join(chosen, "Source_File"))
         .withColumnRenamed("batch_start", "_batch_start")
         .withColumn("_applied", F.lit(1))
+        .withColumn("bucket", _bucket_of(bucket_ids))
     )
+    touched = new_rows.select("bucket").distinct()
     rows = new_rows.select(*CLEAN_COLUMNS, "_applied", "_batch_start")
-    if current is not None:
-        stored = spark.read.parquet(f"{table_dir}/v={current}").select(
+    paths = _bucket_paths(spark, table_dir, manifest, touched)
+    if paths:
+        stored = _read_buckets(spark, table_dir, paths).select(
             *CLEAN_COLUMNS, F.lit(0).alias("_applied"), F.col("Received_At").alias("_batch_start")
         )
         rows = stored.unionByName(rows)
     order = F.struct("Received_At", "_applied", "_batch_start", "Source_File", *CONTENT_COLUMNS)
     winner = F.max_by(F.struct(*CLEAN_COLUMNS), order)
     merged = rows.groupBy("Violation_ID").agg(winner.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS])
+    run = "r" + uuid.uuid4().hex
+    merged.withColumns({"bucket": _bucket_of(bucket_ids), "run": F.lit(run)}).write.mode("append").partitionBy(
+        "bucket", "run"
+    ).parquet(f"{table_dir}/data")
     version = 1 if current is None else current + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version}")
-    chosen.select("Source_File", "batch_start", F.lit(version).cast("long").alias("version")).write.mode(
-        "append"
-    ).parquet(f"{table_dir}/_merged")
+    files = chosen.select(
+        "Source_File", "batch_start", F.lit(version).cast("long").alias("version"),
+        F.lit(None).cast("long").alias("bucket"), F.lit(None).cast("string").alias("run"),
+    )
+    buckets = touched.select(
+        F.lit(None).cast("string").alias("Source_File"), F.lit(None).cast("timestamp_ntz").alias("batch_start"),
+        F.lit(version).cast("long").alias("version"), "bucket", F.lit(run).alias("run"),
+    )
+    files.unionByName(buckets).write.mode("append").parquet(f"{table_dir}/_merged")
     return version
 
 
