@@ -124,176 +124,176 @@ def generate_dirty_csv(spark: SparkSession, tables_dir: str, seed: int = 42) ->
 
 # --- features and the nine reports ----------------------------------------------------
 
-def calendar_features(spark, tables_dir):
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean row's id and time with hour, day of week (1 = Sunday), day name, month and year."""
     return _calendar(_clean(spark, tables_dir))
 
 
-def period_features(spark, tables_dir):
+def period_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each clean row's id with day of week, weekday/weekend, hour and three-hour band."""
     return _period(_clean(spark, tables_dir))
 
 
-def slot_counts(spark, tables_dir):
+def slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per (offence, location, day of week, hour): the base every original report sums."""
     return R.slot_counts(_clean(spark, tables_dir))
 
 
-def violations_per_hour(spark, tables_dir):
+def violations_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per hour of day, the untimed rows as the NULL hour first."""
     return R.violations_per_hour(_clean(spark, tables_dir))
 
 
-def violations_per_day(spark, tables_dir):
+def violations_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per day of week (not per date)."""
     return R.violations_per_day(_clean(spark, tables_dir))
 
 
-def violations_by_type(spark, tables_dir):
+def violations_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offences ranked by clean rows."""
     return R.violations_by_type(_clean(spark, tables_dir))
 
 
-def violations_crosstab(spark, tables_dir):
+def violations_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offence x hour of day, zero-filled, one column per observed hour and 'null'."""
     return R.violations_crosstab(_clean(spark, tables_dir))
 
 
-def violations_per_location(spark, tables_dir):
+def violations_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations, 'Unknown' included, ranked by clean rows."""
     return R.violations_per_location(_clean(spark, tables_dir))
 
 
-def top_3_locations(spark, tables_dir):
+def top_3_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three locations with the most clean rows, ties by name."""
     return R.top_3_locations(_clean(spark, tables_dir))
 
 
-def violations_by_day_type(spark, tables_dir):
+def violations_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekday and weekend totals; untimed rows count as weekday."""
     return R.violations_by_day_type(_clean(spark, tables_dir))
 
 
-def violations_by_window(spark, tables_dir):
+def violations_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per three-hour band; untimed rows fall in the last band."""
     return R.violations_by_window(_clean(spark, tables_dir))
 
 
-def type_by_day_type(spark, tables_dir):
+def type_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per offence and day type."""
     return R.type_by_day_type(_clean(spark, tables_dir))
 
 
 # --- further reports -------------------------------------------------------------------
 
-def violations_by_vehicle(spark, tables_dir):
+def violations_by_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per cleaned vehicle type."""
     return R.violations_by_vehicle(_clean(spark, tables_dir))
 
 
-def severity_by_type(spark, tables_dir):
+def severity_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity as stored against offence, with each pair's share of its offence."""
     return R.severity_by_type(_clean(spark, tables_dir))
 
 
-def location_hour_grid(spark, tables_dir):
+def location_hour_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per location and hour of day."""
     return R.location_hour_grid(_clean(spark, tables_dir))
 
 
-def week_hour_grid(spark, tables_dir):
+def week_hour_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed clean rows in each of the 168 hours of the week."""
     return R.week_hour_grid(_clean(spark, tables_dir))
 
 
-def month_year_counts(spark, tables_dir):
+def month_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per year and month of the event."""
     return R.month_year_counts(_clean(spark, tables_dir))
 
 
-def daily_violation_counts(spark, tables_dir):
+def daily_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed clean rows per event date, marked weekday or weekend."""
     return R.daily_violation_counts(_clean(spark, tables_dir))
 
 
-def average_per_day_type(spark, tables_dir):
+def average_per_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average clean rows per active weekday date and per active weekend date."""
     return R.average_per_day_type(R.daily_violation_counts(_clean(spark, tables_dir)))
 
 
-def hourly_share_by_day_type(spark, tables_dir):
+def hourly_share_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hour-of-day profile of weekdays and of weekends as shares."""
     return R.hourly_share_by_day_type(_clean(spark, tables_dir))
 
 
-def weekly_offence_trend(spark, tables_dir):
+def weekly_offence_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timed clean rows per offence and Monday-start week, with last week's count and the change."""
     return R.weekly_offence_trend(_clean(spark, tables_dir))
 
 
-def location_first_last_seen(spark, tables_dir):
+def location_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last event time of each location and its number of active dates."""
     return R.location_first_last_seen(_clean(spark, tables_dir))
 
 
-def top_locations_per_type(spark, tables_dir):
+def top_locations_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three hotspot locations of each offence."""
     return R.top_locations_per_type(_clean(spark, tables_dir))
 
 
-def top_types_per_location(spark, tables_dir):
+def top_types_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent offence of each location and its share there."""
     return R.top_types_per_location(_clean(spark, tables_dir))
 
 
-def top_locations_per_window(spark, tables_dir):
+def top_locations_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three hotspot locations of each three-hour band."""
     return R.top_locations_per_window(_clean(spark, tables_dir))
 
 
-def peak_hour_per_location(spark, tables_dir):
+def peak_hour_per_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest hour of each location and how concentrated its offences are in it."""
     return R.peak_hour_per_location(_clean(spark, tables_dir))
 
 
-def rolling_7day_location_counts(spark, tables_dir):
+def rolling_7day_location_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per location and active date, the day's rows and the trailing seven-day sum."""
     return R.rolling_7day_location_counts(_clean(spark, tables_dir))
 
 
-def location_hour_anomalies(spark, tables_dir):
+def location_hour_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location-hours far above the usual count for that location and hour of the week."""
     return _anomalies(_clean(spark, tables_dir), *FEED_SPAN)
 
 
-def type_day_type_chi_square(spark, tables_dir):
+def type_day_type_chi_square(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chi-square test of offence mix against weekday/weekend, with p-value and Cramer's V."""
     return S.type_day_type_chi_square(_clean(spark, tables_dir))
 
 
-def location_profile_clusters(spark, tables_dir):
+def location_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busy locations grouped by the shape of their hour-of-day profile (k-means, k = 4)."""
     return _clusters(_clean(spark, tables_dir))
 
 
-def severity_classifier(spark, tables_dir):
+def severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Severity predicted for held-out rows (id mod 5 = 0) by a model trained on the rest."""
     return severity_holdout(_clean(spark, tables_dir))
 
 
-def hourly_count_forecast(spark, tables_dir):
+def hourly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected offences per location and hour for each day of the week after the data ends."""
     return _forecast(_clean(spark, tables_dir))
 
 
 # --- feed quality ------------------------------------------------------------------------
 
-def cleaning_audit(spark, tables_dir):
+def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What cleaning changed: rows in, kept and dropped, values filled or reshaped, time layouts."""
     return C.audit_measures(_raw(spark, tables_dir))
 
 
-def csv_malformed_lines(spark, tables_dir):
+def csv_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed delivered lines, stored as a quarantine table and read back."""
     lines = read_csv_lines(spark, tables_dir)
     bad = lines.withColumn("problem", line_problem(F.col("line"))).where(F.col("problem").isNotNull())
@@ -302,64 +302,64 @@ def csv_malformed_lines(spark, tables_dir):
     return spark.read.parquet(out)
 
 
-def source_file_summary(spark, tables_dir):
+def source_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file: rows, clean rows, dropped, untimed, distinct ids, arrival span."""
     return Q.source_file_summary(_raw(spark, tables_dir))
 
 
-def timestamp_format_shares(spark, tables_dir):
+def timestamp_format_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and share of each time-text layout: iso, day_first, unparsed, missing."""
     return Q.timestamp_format_shares(_raw(spark, tables_dir))
 
 
-def distinct_values_profile(spark, tables_dir):
+def distinct_values_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw value of the category columns with its row count."""
     return Q.distinct_values_profile(_raw(spark, tables_dir))
 
 
-def offence_spelling_map(spark, tables_dir):
+def offence_spelling_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw offence spelling, its normalized form and whether it is kept."""
     return Q.offence_spelling_map(_raw(spark, tables_dir))
 
 
-def dedupe_exact_rows(spark, tables_dir):
+def dedupe_exact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each landed row, all columns compared."""
     return Q.dedupe_exact_rows(_raw(spark, tables_dir))
 
 
-def duplicate_violation_ids(spark, tables_dir):
+def duplicate_violation_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids delivered more than once, telling resends from corrections."""
     return Q.duplicate_violation_ids(_raw(spark, tables_dir))
 
 
-def late_arrival_profile(spark, tables_dir):
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and greatest delay in each arrival-delay band."""
     return Q.late_arrival_profile(_clean(spark, tables_dir))
 
 
-def latest_record_per_id(spark, tables_dir):
+def latest_record_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-arriving clean row of each id."""
     return Q.latest_record_per_id(_clean(spark, tables_dir))
 
 
 # --- estimates and samples --------------------------------------------------------------
 
-def approx_distinct_locations_per_type(spark, tables_dir):
+def approx_distinct_locations_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of distinct locations per offence (HyperLogLog++)."""
     return S.approx_distinct_locations_per_type(_clean(spark, tables_dir))
 
 
-def heavy_hitter_locations(spark, tables_dir):
+def heavy_hitter_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations holding at least one percent of clean rows, with their counts."""
     return S.heavy_hitter_locations(_clean(spark, tables_dir))
 
 
-def approx_lateness_quantiles(spark, tables_dir):
+def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated 50th, 90th and 99th percentile arrival delay per offence, in seconds."""
     return S.approx_lateness_quantiles(_clean(spark, tables_dir))
 
 
-def sample_clean_rows(spark, tables_dir, fraction: float = 0.01, seed: int = 7):
+def sample_clean_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Row identity is the stored file name and the row's position in it."""
     raw = _raw(spark, tables_dir).withColumns(
         {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
@@ -368,12 +368,12 @@ def sample_clean_rows(spark, tables_dir, fraction: float = 0.01, seed: int = 7):
     return sampled.drop("_file", "_row")
 
 
-def preview_rows(spark, tables_dir, n: int = 10):
+def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ten clean rows with the smallest ids, in id order."""
     return preview(_clean(spark, tables_dir), n, ["Violation_ID"])
 
 
-def mix_timestamp_formats(spark, tables_dir, rate: float = 0.1, seed: int = 3):
+def mix_timestamp_formats(spark: SparkSession, tables_dir: str, rate: float = 0.1, seed: int = 3) -> DataFrame:
     """Timed clean rows with their time rendered as text, day-first for about a tenth of ids."""
     timed = _clean(spark, tables_dir).where(F.col("Timestamp").isNotNull()).select("Violation_ID", "Timestamp")
     return _mix(timed, rate=rate, seed=seed)
