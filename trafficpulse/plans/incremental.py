@@ -107,7 +107,7 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_batches: int | None = None,
-                       bucket_ids: int = BUCKET_IDS) -> int | None:
+                       bucket_ids: int = BUCKET_IDS, files_per_bucket: int = 8) -> int | None:
     """Merge the next unmerged landing files into a clean table keyed by Violation_ID.
 
     Files are applied in order of their least Received_At (ties by name). Within
@@ -123,7 +123,8 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
     manifest row per merged file and per rewritten bucket in a single commit;
     readers follow each bucket's latest committed folder, so a stopped run
     leaves nothing visible and is simply redone. ``bucket_ids`` must stay the
-    same for the life of a table.
+    same for the life of a table. Each bucket is merged by ``files_per_bucket``
+    tasks (hash slices of the id) and written as that many files.
 
     Returns the committed version, or None when nothing was left to merge."""
     use_utc(spark)
@@ -139,21 +140,32 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
         .withColumn("_applied", F.lit(1))
         .withColumn("bucket", _bucket_of(bucket_ids))
     )
-    touched = new_rows.select("bucket").distinct()
-    rows = new_rows.select(*CLEAN_COLUMNS, "_applied", "_batch_start")
+    touched = new_rows.select("bucket").distinct().checkpoint(eager=True)
+    rows = new_rows.select(*CLEAN_COLUMNS, "bucket", "_applied", "_batch_start")
     paths = _bucket_paths(spark, table_dir, manifest, touched)
     if paths:
         stored = _read_buckets(spark, table_dir, paths).select(
-            *CLEAN_COLUMNS, F.lit(0).alias("_applied"), F.col("Received_At").alias("_batch_start")
+            *CLEAN_COLUMNS, _bucket_of(bucket_ids).alias("bucket"), F.lit(0).alias("_applied"),
+            F.col("Received_At").alias("_batch_start"),
         )
         rows = stored.unionByName(rows)
     order = F.struct("Received_At", "_applied", "_batch_start", "Source_File", *CONTENT_COLUMNS)
     winner = F.max_by(F.struct(*CLEAN_COLUMNS), order)
-    merged = rows.groupBy("Violation_ID").agg(winner.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS])
+    # Clustering by (bucket, id slice) before merging keeps each slice in one
+    # task: the merge needs no second shuffle and each bucket is written as at
+    # most files_per_bucket files. The slice is a function of the id, so
+    # grouping by it changes nothing.
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64("Violation_ID"), F.lit(files_per_bucket)))
+    merged = (
+        sliced.repartition("bucket", "_slice")
+        .groupBy("bucket", "_slice", "Violation_ID")
+        .agg(winner.alias("r"))
+        .select("bucket", *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS])
+    )
     run = "r" + uuid.uuid4().hex
-    merged.withColumns({"bucket": _bucket_of(bucket_ids), "run": F.lit(run)}).write.mode("append").partitionBy(
-        "bucket", "run"
-    ).parquet(f"{table_dir}/data")
+    merged.withColumn("run", F.lit(run)).write.mode("append").partitionBy("bucket", "run").parquet(
+        f"{table_dir}/data"
+    )
     version = 1 if current is None else current + 1
     files = chosen.select(
         "Source_File", "batch_start", F.lit(version).cast("long").alias("version"),
