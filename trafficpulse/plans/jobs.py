@@ -102,12 +102,20 @@ def nine_reports_job(spark: SparkSession, raw_path: str, clean_path: str, base_d
     return read_long_form(spark, base_dir, names)
 
 
-def clean_partitioned_by_date_job(spark: SparkSession, raw_path: str, out_path: str) -> str:
+def clean_partitioned_by_date_job(spark: SparkSession, raw_path: str, out_path: str,
+                                  cluster_by_date: bool = True) -> str:
     """Store the clean table partitioned by UTC event date; untimed rows go to the
-    NULL-date partition. Each task writes only the dates it holds; input in
-    arrival order keeps that to a few files per task."""
+    NULL-date partition.
+
+    With ``cluster_by_date`` the rows are range-partitioned by (event_date,
+    Violation_ID) first, so each task writes a contiguous slice of dates and a
+    busy date is split across tasks by id: a few files per date whatever the
+    input order, at the price of one shuffle. Without it each task writes
+    every date it happens to hold."""
     use_utc(spark)
     clean = clean_violations(read_raw(spark, raw_path)).withColumn("event_date", F.to_date("Timestamp"))
+    if cluster_by_date:
+        clean = clean.repartitionByRange("event_date", "Violation_ID")
     write_parquet(clean, out_path, partition_by=["event_date"])
     return out_path
 
