@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -160,3 +161,17 @@ def test_values_with_line_breaks_round_trip(spark, scratch):
     write_csv(df, f"{scratch}/out")
     back = scan_csv(spark, f"{scratch}/out", schema=FEED_SCHEMA, multi_line=True)
     assert [tuple(r) for r in back.collect()] == rows
+
+
+_value = st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00\n\r"),
+                                     max_size=12))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)), _value, _value, _value, _value,
+                          _value), min_size=1, max_size=40))
+def test_generated_rows_round_trip(spark, rows):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_csv(spark.createDataFrame(rows, FEED_SCHEMA), f"{out}/csv")
+    back = scan_csv(spark, f"{out}/csv", schema=FEED_SCHEMA)
+    assert as_multiset(back.collect()) == as_multiset(rows)
