@@ -36,7 +36,7 @@ def with_period_features(clean: DataFrame, ts: str = "Timestamp", day_type_for_n
     """Add dayofweek, day_type, hour and the three-hour time_window.
 
     By default a missing time counts as a weekday in the last band, which is
-    how the original period reports count it; pass None to keep it NULL."""
+    how the period reports count it; pass None to keep it NULL."""
     t = F.col(ts)
     return clean.withColumns(
         {

@@ -32,7 +32,7 @@ SLOT_KEYS = ["Violation_Type", "Location", "dayofweek", "hour"]
 def slot_counts(clean: DataFrame) -> DataFrame:
     """Clean rows per (Violation_Type, Location, dayofweek, hour).
 
-    Every one of the nine original reports is a sum over these keys, so a job
+    Every one of the nine core reports is a sum over these keys, so a job
     that needs several reports scans the clean table once into this aggregate
     (at most 4 x locations x 169 rows) and rolls the reports up from it."""
     feats = clean.select(
@@ -45,7 +45,7 @@ def slot_counts(clean: DataFrame) -> DataFrame:
 
 
 def _slot_period(slots: DataFrame) -> DataFrame:
-    """Day type and band derived from slot keys, with the original NULL-time labels."""
+    """Day type and band derived from slot keys, with the period reports' labels for a missing time."""
     hour = F.col("hour")
     band_start = hour - F.pmod(hour, F.lit(3))
     band = F.format_string("%02d:00 - %02d:59", band_start, band_start + 2)
@@ -66,7 +66,7 @@ def _slot_period(slots: DataFrame) -> DataFrame:
     )
 
 
-# --- the nine original reports ---------------------------------------------
+# --- the nine core reports -------------------------------------------------
 # Each accepts clean rows, or the slot aggregate with weight="count".
 
 def _features(df: DataFrame, weight: str | None) -> DataFrame:

@@ -135,7 +135,7 @@ def period_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows per (offence, location, day of week, hour): the base every original report sums."""
+    """Clean rows per (offence, location, day of week, hour): the base every core report sums."""
     return R.slot_counts(_clean(spark, tables_dir))
 
 

@@ -50,7 +50,7 @@ WEEKEND_LABEL = "Weekend"
 # Short day names by day-of-week number, Sunday first (Spark's pattern "E").
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
-# Labels the original reports give rows without a parsed time: such rows
+# Labels the period reports give rows without a parsed time: such rows
 # count as weekday rows in the last band of the day.
 NULL_TIME_DAY_TYPE = WEEKDAY_LABEL
 NULL_TIME_WINDOW = "21:00 - 23:59"
