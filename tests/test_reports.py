@@ -65,6 +65,7 @@ STATED = {
     "upsert_clean_by_id": S.UPSERT_CLEAN_BY_ID_SQL,
     "csv_malformed_lines": S.CSV_MALFORMED_LINES_SQL,
     "weekly_offence_trend": S.WEEKLY_OFFENCE_TREND_SQL,
+    "preview_rows": S.PREVIEW_ROWS_SQL,
 }
 
 

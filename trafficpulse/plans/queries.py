@@ -369,8 +369,11 @@ def sample_clean_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The ten clean rows with the smallest ids, in id order."""
-    return preview(_clean(spark, tables_dir), n, ["Violation_ID"])
+    """The ten clean rows with the smallest ids, in id order; rows sharing an id
+    are ordered by arrival time, then content, so the cut is reproducible."""
+    order = ["Violation_ID", "Received_At", "Timestamp", "Location", "Violation_Type", "Vehicle_Type", "Severity",
+             "Source_File"]
+    return preview(_clean(spark, tables_dir), n, order)
 
 
 def mix_timestamp_formats(spark: SparkSession, tables_dir: str, rate: float = 0.1, seed: int = 3) -> DataFrame:

@@ -367,3 +367,9 @@ SELECT Violation_Type, week_start, count,
        count - CAST(coalesce(sum(count) OVER (PARTITION BY Violation_Type ORDER BY week_start
             RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING), 0) AS BIGINT) AS change
 FROM weekly"""
+
+PREVIEW_ROWS_SQL = "WITH " + CLEAN_CTE + """
+SELECT * FROM clean
+ORDER BY Violation_ID, Received_At, Timestamp NULLS FIRST, Location NULLS FIRST, Violation_Type NULLS FIRST,
+         Vehicle_Type NULLS FIRST, Severity NULLS FIRST, Source_File
+LIMIT 10"""
