@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import duckdb
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -171,3 +173,22 @@ def test_hour_report_reads_only_needed_columns(spark, tiny):
 def test_busiest_three_is_bounded_top_k(spark, tiny):
     plan = _plan(R.top_3_locations(clean_violations(read_raw(spark, table_path(tiny, "violation_records")))))
     assert "TakeOrderedAndProject" in plan
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.sampled_from(["g1", "g1", "g1", "g2", "g3"]), st.text(alphabet="abcXYZé ", max_size=4),
+                       st.integers(0, 5)), min_size=1, max_size=300),
+    st.integers(1, 4),
+    st.integers(1, 8),
+)
+def test_salted_top_k_matches_plain_ranking(spark, rows, k, buckets):
+    # Made-up (group, item, count) rows; one group holds most items and counts tie often.
+    unique = {(g, item): c for g, item, c in rows}
+    df = spark.createDataFrame([(g, i, c) for (g, i), c in unique.items()], "g string, item string, count long")
+    got = top_k_per_group(df, ["g"], [F.desc("count"), F.asc("item")], k, salt_key="item", salt_buckets=buckets)
+    expected = []
+    for g in sorted({g for g, _ in unique}):
+        items = sorted(((-c, i) for (gg, i), c in unique.items() if gg == g))
+        expected += [(g, i, -neg, r + 1) for r, (neg, i) in enumerate(items[:k])]
+    assert as_multiset(got.select("g", "item", "count", "rank").collect()) == as_multiset(expected)
