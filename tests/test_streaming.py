@@ -3,6 +3,7 @@ the batch results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -115,3 +116,31 @@ def test_running_query_picks_up_new_files(spark, raw, scratch):
         query.stop()
     got = spark.read.parquet(f"{scratch}/out")
     assert as_multiset(got.collect()) == as_multiset(clean_violations(raw).collect())
+
+
+def test_watermark_drops_records_later_than_the_limit(spark, scratch):
+    schema = "Violation_ID bigint, Timestamp string, Location string, Violation_Type string, Vehicle_Type string, " \
+             "Severity string, Received_At string, Source_File string"
+
+    def land(rows):
+        df = spark.createDataFrame(rows, schema).withColumn("Received_At", F.col("Received_At").cast("timestamp_ntz"))
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+
+    def run():
+        S.watermark_window_counts(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck",
+                                  max_files_per_trigger=1)
+
+    # Made-up records: two in the 10:00 window, then one at 13:30 moves the
+    # watermark to 12:30, then a 10:15 record arrives after its window closed.
+    land([(1, "2025-10-01T10:05:00", "A", "Speeding", "Car", "Low", "2025-10-01 10:06:00", "f1"),
+          (2, "2025-10-01T10:40:00", "A", "Speeding", "Car", "Low", "2025-10-01 10:41:00", "f1")])
+    run()
+    land([(3, "2025-10-01T13:30:00", "A", "Speeding", "Car", "Low", "2025-10-01 13:31:00", "f2")])
+    run()
+    land([(4, "2025-10-01T10:15:00", "A", "Speeding", "Car", "Low", "2025-10-01 13:40:00", "f3"),
+          (5, "2025-10-01T15:10:00", "A", "Speeding", "Car", "Low", "2025-10-01 15:11:00", "f3")])
+    run()
+    run()
+    got = {(r.window_start, r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    assert (dt.datetime(2025, 10, 1, 10, 0), 2) in got
+    assert all(start != dt.datetime(2025, 10, 1, 10, 0) or count == 2 for start, count in got)
