@@ -7,7 +7,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,11 +124,14 @@ def type_day_type_chi_square(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("day_type") == WEEKDAY_LABEL).alias("n_wd"),
         F.count_if(F.col("day_type") == WEEKEND_LABEL).alias("n_we"),
     )
+    # per_type has one row per valid offence (four at most), so column totals
+    # come from a window over those rows rather than a second scan.
+    everything = Window.partitionBy()
     with_totals = per_type.select(
         "n_wd", "n_we",
         (F.col("n_wd") + F.col("n_we")).alias("r"),
-        per_type.agg(F.sum("n_wd")).scalar().alias("c_wd"),
-        per_type.agg(F.sum("n_we")).scalar().alias("c_we"),
+        F.sum("n_wd").over(everything).alias("c_wd"),
+        F.sum("n_we").over(everything).alias("c_we"),
     ).withColumn("n", F.col("c_wd") + F.col("c_we"))
 
     def cell(observed: str, col_total: str) -> Column:
