@@ -20,3 +20,11 @@ def test_clean_then_reports(spark, tiny, scratch):
     per_hour = spark.read.parquet(f"{scratch}/reports/violations_per_hour")
     assert by_window.groupBy().sum("count").first()[0] == stored.count()
     assert per_hour.groupBy().sum("count").first()[0] == stored.count()
+
+
+def test_stream_until_drained(spark, tiny, scratch):
+    raw = spark.read.parquet(table_path(tiny, "violation_records"))
+    raw.repartition(3).write.parquet(f"{scratch}/landing")
+    assert main(["stream-clean", f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", "--until-drained"]) == 0
+    stored = spark.read.parquet(f"{scratch}/out")
+    assert as_multiset(stored.collect()) == as_multiset(clean_violations(raw).collect())

@@ -12,6 +12,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from trafficpulse.plans import incremental, jobs
+from trafficpulse.streaming import jobs as streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -38,6 +39,18 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("raw")
     load.add_argument("table")
     load.add_argument("--max-files", type=int, default=None)
+    for name, help_text in (
+        ("stream-clean", "clean landed Parquet records as they arrive and append them"),
+        ("stream-csv", "clean delivered CSV files as they land and append them"),
+        ("stream-first-arrival", "pass only the first arrival of each record id"),
+    ):
+        p = sub.add_parser(name, help=help_text)
+        p.add_argument("landing")
+        p.add_argument("out")
+        p.add_argument("checkpoint")
+        p.add_argument("--until-drained", action="store_true",
+                       help="process what has landed and stop, instead of running until stopped")
+        p.add_argument("--files-per-batch", type=int, default=8)
     return parser
 
 
@@ -62,6 +75,13 @@ def main(argv: list[str] | None = None) -> int:
         incremental.upsert_clean_by_id(spark, jobs.read_raw(spark, args.raw), args.table, args.max_files)
     elif args.command == "load-new-files":
         incremental.incremental_clean_by_file(spark, jobs.read_raw(spark, args.raw), args.table, args.max_files)
+    elif args.command.startswith("stream-"):
+        job = {"stream-clean": streams.clean_append, "stream-csv": streams.csv_ingest,
+               "stream-first-arrival": streams.dedupe_by_id}[args.command]
+        query = job(spark, args.landing, args.out, args.checkpoint, available_now=args.until_drained,
+                    max_files_per_trigger=args.files_per_batch)
+        if not args.until_drained:
+            query.awaitTermination()
     return 0
 
 
