@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from tests.conftest import as_multiset
 from trafficpulse.__main__ import main
 from trafficpulse.operators.clean import clean_violations
+from trafficpulse.operators.reports import PATTERN_REPORTS, PERIOD_REPORTS
 from trafficpulse.plans.jobs import read_raw
 from trafficpulse.sources.tables import table_path
 
@@ -28,3 +31,12 @@ def test_stream_until_drained(spark, tiny, scratch):
     assert main(["stream-clean", f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", "--until-drained"]) == 0
     stored = spark.read.parquet(f"{scratch}/out")
     assert as_multiset(stored.collect()) == as_multiset(clean_violations(raw).collect())
+
+
+def test_nine_reports_job_writes_clean_table_and_nine_folders(spark, tiny, scratch):
+    assert main(["nine-reports", table_path(tiny, "violation_records"), f"{scratch}/clean", f"{scratch}/reports"]) == 0
+    folders = {name for name in os.listdir(f"{scratch}/reports") if not name.startswith(("_", "."))}
+    assert folders == set(PATTERN_REPORTS) | set(PERIOD_REPORTS)
+    clean_rows = spark.read.parquet(f"{scratch}/clean").count()
+    for name in folders - {"violations_crosstab", "top_3_locations"}:
+        assert spark.read.parquet(f"{scratch}/reports/{name}").groupBy().sum("count").first()[0] == clean_rows
