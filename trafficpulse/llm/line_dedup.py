@@ -65,9 +65,11 @@ def _lines(docs: DataFrame, run_words: int) -> DataFrame:
 
 
 def _ranked(pairs: DataFrame, *key: str) -> DataFrame:
-    """The pairs that occur more than once, with a rank in order of ``key``."""
+    """The pairs that occur more than once, with a rank in order of ``key``.
+
+    Stored, so that a join with it can split a pair that very many rows share."""
     repeated = pairs.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1")
-    return repeated.orderBy(*key).select(*key, F.monotonically_increasing_id().alias("rank"))
+    return stored(repeated.orderBy(*key).select(*key, F.monotonically_increasing_id().alias("rank")), "line-ranks")
 
 
 def later_copies(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
@@ -75,7 +77,7 @@ def later_copies(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     of the run, from 0) and n (lines). ``doc`` is a key of doc_id and text, so
     rows that repeat both are one document."""
     lines = stored(_lines(docs, run_words), "lines").dropDuplicates(["doc", "line"])
-    letters = stored(_ranked(lines, "hash", "hash2"), "line-ranks")
+    letters = _ranked(lines, "hash", "hash2")
     placed = (
         lines.join(letters, ["hash", "hash2"])
         .select("doc_id", "doc", "line", "rank", "ahead", "back")
@@ -101,16 +103,14 @@ def later_copies(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
             .withColumn("tail", F.col("line") + F.col("n") - size)
             .join(tails, ["doc", "tail"])
         )
-        first = named.groupBy("n", "rank", "tail_rank").agg(F.min("at").alias("first"), F.count("*").alias("members")).where("members > 1")
+        intervals = named.groupBy("n", "rank", "tail_rank").agg(F.min("at").alias("first"), F.count("*").alias("members"))
+        first = stored(intervals.where("members > 1"), "line-intervals")
         copies.append(stored(named.join(first, ["n", "rank", "tail_rank"]).where("at > first").select("doc", "line", "n"), "line-copies"))
         if 2 * size > longest:
             break
         following = ranks.select("doc", (F.col("line") - size).alias("line"), F.col("rank").alias("next"))
-        pairs = stored(ranks.join(following, ["doc", "line"]), "rank-pairs")
-        ranks = stored(
-            pairs.withColumnRenamed("rank", "own").join(_ranked(pairs.withColumnRenamed("rank", "own"), "own", "next"), ["own", "next"]).select("doc", "line", "rank", "at"),
-            "run-ranks",
-        )
+        pairs = stored(ranks.withColumnRenamed("rank", "own").join(following, ["doc", "line"]), "rank-pairs")
+        ranks = stored(pairs.join(_ranked(pairs, "own", "next"), ["own", "next"]).select("doc", "line", "rank", "at"), "run-ranks")
         size *= 2
         if ranks.isEmpty():
             break

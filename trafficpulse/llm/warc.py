@@ -23,6 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficpulse.llm.common import stored
+
 ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 #: Payloads from this size on are stored once.
 LEAST_REVISIT = 1000
@@ -115,7 +117,8 @@ def describe_pages(pages: DataFrame) -> DataFrame:
     described = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("payload_digest"))
     large = described.where(F.col("payload_bytes") >= LEAST_REVISIT)
     # Only payloads that occur twice or more have an entry; digests are narrow.
-    latest = large.groupBy("payload_digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1 and latest is not null").drop("n")
+    repeated = large.groupBy("payload_digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1 and latest is not null")
+    latest = stored(repeated.drop("n"), "repeated-payloads")
     revisit = F.col("latest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("latest"))
     return described.join(latest, "payload_digest", "left").select(
         "page_id", "url", "payload_bytes", "payload_digest",
