@@ -80,3 +80,10 @@ def test_partitioned_by_date_round_trip(spark, tiny, scratch):
     assert nulls.count() == clean.where(F.col("Timestamp").isNull()).count()
     one_day = back.where(F.col("event_date") == F.lit("2025-10-02").cast("date"))
     assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_merge_of_only_rejected_rows_reads_as_an_empty_table(spark, tiny, scratch):
+    raw = _raw(spark, tiny).where("Violation_Type is null")
+    I.upsert_clean_by_id(spark, raw, scratch)
+    stored = I.read_upserted(spark, scratch)
+    assert stored.schema == clean_violations(raw).schema and stored.count() == 0

@@ -140,16 +140,14 @@ def test_crosstab_zero_fill_and_null_column(spark):
     assert as_multiset(tab.collect()) == as_multiset([("a", 2, 1, 0), ("b", 0, 0, 1), ("null", 1, 0, 0)])
 
 
-def test_salted_top_k_equals_plain_ranking(spark):
+def test_top_k_per_group_with_ties(spark):
     # Made-up groups where one group holds most items and ties are common.
     rows = [("g1", f"item{i:04d}", i % 7) for i in range(2000)] + [("g2", f"x{i}", 5) for i in range(10)]
     df = spark.createDataFrame(rows, "g string, item string, count long")
     order = [F.desc("count"), F.asc("item")]
-    salted = top_k_per_group(df, ["g"], order, 3, salt_key="item", salt_buckets=16)
-    plain = top_k_per_group(df, ["g"], order, 3)
-    assert as_multiset(salted.collect()) == as_multiset(plain.collect())
+    top = top_k_per_group(df, ["g"], order, 3)
     expected = [("g1", f"item{i:04d}", 6) for i in (6, 13, 20)] + [("g2", f"x{i}", 5) for i in (0, 1, 2)]
-    assert as_multiset(salted.select("g", "item", "count").collect()) == as_multiset(expected)
+    assert as_multiset(top.select("g", "item", "count").collect()) == as_multiset(expected)
 
 
 def _plan(df) -> str:
@@ -180,13 +178,12 @@ def test_busiest_three_is_bounded_top_k(spark, tiny):
     st.lists(st.tuples(st.sampled_from(["g1", "g1", "g1", "g2", "g3"]), st.text(alphabet="abcXYZé ", max_size=4),
                        st.integers(0, 5)), min_size=1, max_size=300),
     st.integers(1, 4),
-    st.integers(1, 8),
 )
-def test_salted_top_k_matches_plain_ranking(spark, rows, k, buckets):
+def test_top_k_per_group_matches_sorting(spark, rows, k):
     # Made-up (group, item, count) rows; one group holds most items and counts tie often.
     unique = {(g, item): c for g, item, c in rows}
     df = spark.createDataFrame([(g, i, c) for (g, i), c in unique.items()], "g string, item string, count long")
-    got = top_k_per_group(df, ["g"], [F.desc("count"), F.asc("item")], k, salt_key="item", salt_buckets=buckets)
+    got = top_k_per_group(df, ["g"], [F.desc("count"), F.asc("item")], k)
     expected = []
     for g in sorted({g for g, _ in unique}):
         items = sorted(((-c, i) for (gg, i), c in unique.items() if gg == g))

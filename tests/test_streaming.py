@@ -135,6 +135,11 @@ def test_watermark_drops_records_later_than_the_limit(spark, scratch):
     land([(1, "2025-10-01T10:05:00", "A", "Speeding", "Car", "Low", "2025-10-01 10:06:00", "f1"),
           (2, "2025-10-01T10:40:00", "A", "Speeding", "Car", "Low", "2025-10-01 10:41:00", "f1")])
     run()
+    # A record dated months ahead doesn't move it, and is set aside.
+    land([(9, "2026-03-01T00:00:00", "A", "Speeding", "Car", "Low", "2025-10-01 10:42:00", "f0")])
+    run()
+    land([(8, "2025-10-01T10:50:00", "A", "Speeding", "Car", "Low", "2025-10-01 10:51:00", "f0")])
+    run()
     land([(3, "2025-10-01T13:30:00", "A", "Speeding", "Car", "Low", "2025-10-01 13:31:00", "f2")])
     run()
     land([(4, "2025-10-01T10:15:00", "A", "Speeding", "Car", "Low", "2025-10-01 13:40:00", "f3"),
@@ -142,5 +147,6 @@ def test_watermark_drops_records_later_than_the_limit(spark, scratch):
     run()
     run()
     got = {(r.window_start, r["count"]) for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert (dt.datetime(2025, 10, 1, 10, 0), 2) in got
-    assert all(start != dt.datetime(2025, 10, 1, 10, 0) or count == 2 for start, count in got)
+    assert (dt.datetime(2025, 10, 1, 10, 0), 3) in got
+    assert all(start != dt.datetime(2025, 10, 1, 10, 0) or count == 3 for start, count in got)
+    assert [r.Violation_ID for r in spark.read.parquet(f"{scratch}/out-ahead").collect()] == [9]

@@ -88,23 +88,24 @@ def test_estimates_within_bounds(spark, small):
         values = sorted(by_type[r.Violation_Type])
         m = len(values)
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            target = math.ceil(q * m)
-            allowed = {values[i - 1] for i in range(max(1, target - int(0.001 * m) - 1),
-                                                     min(m, target + int(0.001 * m) + 1) + 1)}
-            assert est in allowed
+            assert est == values[-(-round(100 * q) * m // 100) - 1]
 
 
-def test_sample_is_reproducible_and_sized(spark, small):
-    raw = read_raw(spark, table_path(small, "violation_records")).withColumns(
-        {"_f": F.col("_metadata.file_name"), "_r": F.col("_metadata.row_index")}
-    )
-    clean = clean_violations(raw)
-    keys = [F.col("_f"), F.col("_r")]
-    s1 = sample_rows(clean, 0.01, 9, keys)
-    s2 = sample_rows(clean.repartition(5), 0.01, 9, keys)
-    assert as_multiset(s1.collect()) == as_multiset(s2.collect())
+def test_sample_is_reproducible_and_sized(spark, small, scratch):
+    clean = clean_violations(read_raw(spark, table_path(small, "violation_records")))
+    sample = as_multiset(sample_rows(clean, 0.01, 9).collect())
+    clean.repartition(4).write.parquet(f"{scratch}/four-files")
+    assert sample == as_multiset(sample_rows(spark.read.parquet(f"{scratch}/four-files"), 0.01, 9).collect())
     n = clean.count()
-    assert abs(s1.count() - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    assert abs(len(sample) - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    copies = sample_rows(spark.range(2000).selectExpr("1 as same"), 0.5, 9).count()
+    assert abs(copies - 1000) <= 4 * math.sqrt(500)
+
+
+def test_chi_square_without_timed_rows(spark, small):
+    clean = clean_violations(read_raw(spark, table_path(small, "violation_records")))
+    untimed = type_day_type_chi_square(clean.where("Timestamp is null")).collect()
+    assert [tuple(r) for r in untimed] == [(None, None, None, None)]
 
 
 def test_chi_square_against_direct_arithmetic(spark, small):

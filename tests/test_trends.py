@@ -17,7 +17,8 @@ from trafficpulse.sources.tables import table_path
 
 def _clean_rows(spark, events):
     rows = [(i, ts, loc, "SPEEDING") for i, (ts, loc) in enumerate(events)]
-    return spark.createDataFrame(rows, "Violation_ID long, Timestamp timestamp, Location string, Violation_Type string")
+    rows = spark.createDataFrame(rows, "Violation_ID long, Timestamp timestamp, Location string, Violation_Type string")
+    return rows.withColumn("Received_At", F.col("Timestamp").cast("timestamp_ntz"))
 
 
 def test_forecast_is_mean_of_last_four_weeks(spark):
@@ -51,11 +52,8 @@ def test_anomaly_flags_one_spike(spark):
 
 
 def test_sample_bound_per_offence(spark, data_root):
-    raw = read_raw(spark, table_path(f"{data_root}/sf0.1", "violation_records")).withColumns(
-        {"_f": F.col("_metadata.file_name"), "_r": F.col("_metadata.row_index")}
-    )
-    clean = clean_violations(raw)
-    sample = sample_rows(clean, 0.01, 3, [F.col("_f"), F.col("_r")])
+    clean = clean_violations(read_raw(spark, table_path(f"{data_root}/sf0.1", "violation_records")))
+    sample = sample_rows(clean, 0.01, 3)
     totals = {r[0]: r[1] for r in clean.groupBy("Violation_Type").count().collect()}
     kept = {r[0]: r[1] for r in sample.groupBy("Violation_Type").count().collect()}
     for offence, n in totals.items():
@@ -76,3 +74,11 @@ def test_weekly_trend_counts_an_empty_week_as_zero(spark):
     got = {(r.week_start, r["count"], r.previous_count, r.change)
            for r in weekly_offence_trend(_clean_rows(spark, events)).collect()}
     assert got == {(dt.date(2025, 10, 6), 2, 0, 2), (dt.date(2025, 10, 20), 1, 0, 1)}
+
+
+def test_forecast_from_part_of_the_feed(spark, data_root):
+    clean = clean_violations(read_raw(spark, table_path(f"{data_root}/sf0.01", "violation_records")))
+    early = clean.where("Received_At < '2025-10-15' and (Timestamp >= '2025-10-01' or Timestamp is null)")
+    rows = hourly_count_forecast(early).collect()
+    assert {r.forecast_date for r in rows} == {dt.date(2025, 10, 15) + dt.timedelta(days=i) for i in range(7)}
+    assert {r.history_weeks for r in rows} == {2}

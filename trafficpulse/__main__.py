@@ -50,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         p.add_argument("checkpoint")
         p.add_argument("--until-drained", action="store_true",
                        help="process what has landed and stop, instead of running until stopped")
-        p.add_argument("--files-per-batch", type=int, default=8)
+        p.add_argument("--files-per-batch", type=int, default=None)
     return parser
 
 

@@ -18,6 +18,8 @@ _UNQUOTED = r'(?!")[^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED})"
 WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
+# A whole record with an id that surely fits 64 bits; other lines are diagnosed.
+WELL_FORMED = rf"\A\ufeff?[+-]?[0-9]{{1,18}}(?:,{_FIELD}){{FIELDS}}\r?\z"
 
 
 def judged_text(line: Column) -> Column:
@@ -47,7 +49,8 @@ def line_problem(line: Column, fields: int = 6, header: str = CSV_HEADER) -> Col
     first = first_field_value(text)
     id_ok = first.rlike(INTEGER) & first.try_cast("bigint").isNotNull()
     return (
-        F.when(text == F.lit(header), F.lit(None).cast("string"))
+        F.when(line.rlike(WELL_FORMED.replace("FIELDS", str(fields - 1))), F.lit(None).cast("string"))
+        .when(text == F.lit(header), F.lit(None).cast("string"))
         .when(text == F.lit(""), F.lit("blank"))
         .when(~text.rlike(WELL_QUOTED), F.lit("bad_quote"))
         .when(n < fields, F.lit("too_few_fields"))

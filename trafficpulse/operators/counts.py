@@ -13,13 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficpulse.functions.draws import bucket_draw
-
 OrderSpec = Sequence[Column | str]
 
-# Most columns a discovered contingency table may have (Spark's pivot limit).
-MAX_CROSSTAB_COLUMNS = 10_000
-
 
 def _ordering(order_by: OrderSpec | None) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in (order_by or [])]
@@ -50,14 +45,13 @@ def crosstab(df: DataFrame, row: str, column: str, values: Sequence[object] | No
     per ``column`` value named by its text, 'null' for NULL.
 
     The first column is named ``<row>_<column>`` and holds the row value as
-    text. Without ``values`` one small job discovers the distinct column values
+    text. Without ``values`` one aggregated row tells which column values occur
     (the result's schema depends on them); the counts are then a single
-    aggregate with one conditional sum per column."""
+    aggregate with one conditional sum per column. Meant for columns with few
+    values, such as hours."""
     if values is None:
-        distinct = df.select(F.col(column).alias("v")).distinct().limit(MAX_CROSSTAB_COLUMNS + 1).collect()
-        if len(distinct) > MAX_CROSSTAB_COLUMNS:
-            raise ValueError(f"{column} has more than {MAX_CROSSTAB_COLUMNS} distinct values; pass values=")
-        values = sorted((r["v"] for r in distinct), key=lambda v: (v is None, v))
+        seen = df.agg(F.sort_array(F.collect_set(column)).alias("values"), F.count_if(F.col(column).isNull()).alias("missing")).first()
+        values = [*seen["values"], *([None] if seen["missing"] else [])]
     amount = F.col(weight) if weight else F.lit(1)
     cells = []
     for v in values:
@@ -72,24 +66,12 @@ def crosstab(df: DataFrame, row: str, column: str, values: Sequence[object] | No
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order_by: Sequence[Column], k: int,
-                    rank_name: str = "rank", salt_key: str | None = None, salt_buckets: int = 64) -> DataFrame:
+                    rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group under a total order, numbered 1..k.
 
-    ``df`` is already aggregated (one row per group and item). When a few
-    groups hold most items, ranking inside each group would put a whole group
-    in one task. With ``salt_key`` the ranking runs in two rounds: first within
-    (group, hash bucket of salt_key), keeping k per bucket, then within the
-    group over at most k x buckets survivors. The order must be total (end it
-    with the item key) for the result to be exact."""
-    if salt_key is not None:
-        bucket = bucket_draw(0, "top_k", salt_buckets, F.col(salt_key))
-        first = Window.partitionBy(*group, "_bucket").orderBy(*order_by)
-        df = (
-            df.withColumn("_bucket", bucket)
-            .withColumn("_r", F.row_number().over(first))
-            .where(F.col("_r") <= k)
-            .drop("_bucket", "_r")
-        )
-    final = Window.partitionBy(*group).orderBy(*order_by)
-    return df.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)
-
+    ``df`` is already aggregated (one row per group and item). Spark applies
+    the limit in every task before the shuffle, so even a group that holds most
+    items sends k rows per task at most. The order must be total (end it with
+    the item key) for the result to be exact."""
+    ranking = Window.partitionBy(*group).orderBy(*order_by)
+    return df.withColumn(rank_name, F.row_number().over(ranking)).where(F.col(rank_name) <= k)

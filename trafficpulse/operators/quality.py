@@ -75,8 +75,11 @@ def dedupe_exact_rows(raw: DataFrame) -> DataFrame:
 
 def duplicate_violation_ids(raw: DataFrame) -> DataFrame:
     """Ids delivered more than once: total and distinct rows, whether the content
-    differs (a correction) and the last arrival."""
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    differs (a correction) and the last arrival.
+
+    Ids hardly repeat, so counting before the shuffle saves nothing; one
+    shuffle by id serves both groupings."""
+    per_row = raw.repartition("Violation_ID").groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
     content = F.struct(*CONTENT_COLUMNS)
     per_id = per_row.groupBy("Violation_ID").agg(
         F.sum("n").cast("long").alias("rows"),
@@ -101,6 +104,12 @@ def arrival_delay_seconds(ts: str = "Timestamp", received: str = "Received_At")
     return F.floor(arrival_delay_micros(ts, received) / F.lit(1_000_000)).cast("long")
 
 
+def timed_after_arrival(tolerance_seconds: int = 300) -> Column:
+    """Whether a row's event time lies after its arrival, which only a misread
+    date or a wrong clock can cause; clocks may differ by the tolerance."""
+    return F.coalesce(arrival_delay_micros() < F.lit(-tolerance_seconds * 1_000_000), F.lit(False))
+
+
 # Delay bands, lower bound inclusive, in seconds.
 DELAY_BANDS = (("negative", None), ("0-5m", 0), ("5m-1h", 300), ("1h-1d", 3600), ("1d-7d", 86400), ("7d+", 604800))
 
@@ -123,11 +132,11 @@ def latest_record_per_id(clean: DataFrame) -> DataFrame:
     """For each id, its clean row with the greatest Received_At; rows sharing
     that arrival time are told apart by their content, so reruns agree.
 
-    An aggregate (max_by) rather than a ranking window, so a hot id is reduced
-    on the map side instead of being sorted in one task."""
+    Ids hardly repeat, so reducing them before the shuffle saves nothing; the
+    rows are clustered by id once and each id's latest is taken there."""
     order = F.struct("Received_At", *CONTENT_COLUMNS, "Source_File")
     latest = F.max_by(F.struct(*CLEAN_COLUMNS), order)
-    return clean.groupBy("Violation_ID").agg(latest.alias("r")).select(
+    return clean.repartition("Violation_ID").groupBy("Violation_ID").agg(latest.alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS]
     )
 

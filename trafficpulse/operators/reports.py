@@ -272,7 +272,7 @@ def location_first_last_seen(clean: DataFrame) -> DataFrame:
 
 def top_locations_per_type(clean: DataFrame, k: int = 3) -> DataFrame:
     pairs = count_by(clean, ["Violation_Type", "Location"])
-    ranked = top_k_per_group(pairs, ["Violation_Type"], [F.desc("count"), F.asc("Location")], k, salt_key="Location")
+    ranked = top_k_per_group(pairs, ["Violation_Type"], [F.desc("count"), F.asc("Location")], k)
     return ranked.select("Violation_Type", "rank", "Location", "count")
 
 
@@ -298,7 +298,7 @@ def top_types_per_location(clean: DataFrame) -> DataFrame:
 def top_locations_per_window(clean: DataFrame, k: int = 3) -> DataFrame:
     banded = clean.withColumn("time_window", time_window("Timestamp", 3, null_label=NULL_TIME_WINDOW))
     pairs = count_by(banded, ["time_window", "Location"])
-    ranked = top_k_per_group(pairs, ["time_window"], [F.desc("count"), F.asc("Location")], k, salt_key="Location")
+    ranked = top_k_per_group(pairs, ["time_window"], [F.desc("count"), F.asc("Location")], k)
     return ranked.select("time_window", "rank", "Location", "count")
 
 

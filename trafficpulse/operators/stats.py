@@ -41,26 +41,50 @@ def heavy_hitter_locations(clean: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-def approx_lateness_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate 50th, 90th and 99th percentile arrival delay (seconds) per
-    offence; rank error at most n / accuracy."""
+def approx_lateness_quantiles(clean: DataFrame, band_seconds: int = 3600) -> DataFrame:
+    """50th, 90th and 99th percentile arrival delay (seconds) per offence: the
+    delays at positions ceil(q x n), exactly.
+
+    Rows are counted per offence and second of delay first. Running totals over
+    bands of delays then tell which band holds each position, and only that
+    band's seconds are ranked, so no task sorts an offence's rows."""
     timed = clean.where(F.col("Timestamp").isNotNull()).select("Violation_Type", arrival_delay_seconds().alias("delay"))
-    q = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
-    return timed.groupBy("Violation_Type").agg(q.alias("q")).select(
-        "Violation_Type",
-        F.col("q")[0].cast("long").alias("p50"),
-        F.col("q")[1].cast("long").alias("p90"),
-        F.col("q")[2].cast("long").alias("p99"),
+    counts = timed.groupBy("Violation_Type", "delay").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("band", F.floor(F.col("delay") / band_seconds))
+    upwards = Window.partitionBy("Violation_Type").orderBy("band")
+    bands = (
+        counts.groupBy("Violation_Type", "band").agg(F.sum("n").alias("in_band"))
+        .withColumn("upto", F.sum("in_band").over(upwards))
+        .withColumn("all", F.sum("in_band").over(Window.partitionBy("Violation_Type")))
+        .withColumn("q", F.explode(F.array(*[F.lit(p) for p in (50, 90, 99)])))
+        .withColumn("target", F.ceil(F.col("q") * F.col("all") / 100))
+        .withColumn("below", F.col("upto") - F.col("in_band"))
+        .where((F.col("below") < F.col("target")) & (F.col("target") <= F.col("upto")))
+        .select("Violation_Type", "band", "q", "target", "below")
+    )
+    inside = Window.partitionBy("Violation_Type", "q").orderBy("delay")
+    found = (
+        counts.join(bands, ["Violation_Type", "band"])
+        .withColumn("upto", F.col("below") + F.sum("n").over(inside))
+        .where(F.col("upto") >= F.col("target"))
+    )
+    return found.groupBy("Violation_Type").agg(
+        *[F.min(F.when(F.col("q") == p, F.col("delay"))).alias(f"p{p}") for p in (50, 90, 99)]
     )
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int, keys: list[Column]) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with chance ``fraction``.
 
-    The draw hashes the seed with the row's identity ``keys`` (for a stored
-    table: file name and row position), so repeated rows are separate draws
-    and the sample does not depend on partitioning."""
-    return df.where(uniform_draw(seed, "sample", *keys) < F.lit(fraction))
+    The draw hashes the seed with the row's content and its number among rows
+    of the same content, so repeated rows are separate draws and neither files
+    nor partitions change the sample."""
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    drawn = F.filter(
+        F.sequence(F.lit(1).cast("long"), F.col("_copies")),
+        lambda copy: uniform_draw(seed, "sample", copy, *[F.col(c) for c in df.columns]) < F.lit(fraction),
+    )
+    return copies.select(*df.columns, F.explode(drawn).alias("_copy")).drop("_copy")
 
 
 # --- chi-square test of offence mix against day type -------------------------
@@ -109,14 +133,16 @@ def chi2_survival(statistic: float, dof: int) -> float:
 
 @F.pandas_udf(T.DoubleType())
 def chi2_p_value(statistic: pd.Series, dof: pd.Series) -> pd.Series:
-    return pd.Series([chi2_survival(float(s), int(d)) for s, d in zip(statistic, dof)])
+    known = statistic.notna() & dof.notna()
+    return pd.Series([chi2_survival(float(s), int(d)) if k else None for s, d, k in zip(statistic, dof, known)], dtype="float64")
 
 
 def type_day_type_chi_square(clean: DataFrame) -> DataFrame:
     """Chi-square test of independence between offence and day type.
 
     The clean rows are reduced to one row per offence with its weekday and
-    weekend counts; the test is arithmetic over those few rows."""
+    weekend counts; the test is arithmetic over those few rows. Without timed
+    rows all four values are NULL."""
     timed = clean.where(F.col("Timestamp").isNotNull()).select(
         "Violation_Type", day_type("Timestamp").alias("day_type")
     )

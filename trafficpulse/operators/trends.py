@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.calendar import event_date, hour_of_day
+from trafficpulse.operators.quality import timed_after_arrival
 
 
 def _dates_per_weekday(start: dt.date, end: dt.date) -> dict[int, int]:
@@ -57,12 +58,15 @@ def location_hour_anomalies(clean: DataFrame, start: dt.date, end: dt.date, z: f
 def hourly_count_forecast(clean: DataFrame, weeks: int = 4, as_of: dt.date | None = None) -> DataFrame:
     """Expected offences per location and hour for each day of the week after
     ``as_of`` (default: the last event date): the mean count of that weekly
-    slot over the ``weeks`` weeks up to ``as_of`` (seasonal mean; slots never
-    seen forecast zero and are omitted)."""
-    timed = clean.where(F.col("Timestamp").isNotNull()).select(
+    slot over the ``weeks`` weeks up to ``as_of``, or over those that the feed
+    covers if it is younger (seasonal mean; slots never seen forecast zero and
+    are omitted). Rows timed after their arrival are misread and don't count."""
+    timed = clean.where(F.col("Timestamp").isNotNull() & ~timed_after_arrival()).select(
         "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour")
     )
     last = timed.agg(F.max("d")).scalar() if as_of is None else F.lit(as_of)
+    days = F.datediff(last, timed.agg(F.min("d")).scalar()) + 1
+    covered = F.greatest(F.lit(1), F.least(F.lit(weeks), F.ceil(days / 7))).cast("int")
     history = timed.where((F.col("d") > F.date_sub(last, 7 * weeks)) & (F.col("d") <= last))
     slots = history.groupBy("Location", F.dayofweek("d").alias("dow"), "hour").agg(F.count(F.lit(1)).alias("n"))
     offset = F.pmod(F.col("dow") - F.dayofweek(last) - 1, F.lit(7)) + 1
@@ -70,8 +74,8 @@ def hourly_count_forecast(clean: DataFrame, weeks: int = 4, as_of: dt.date | Non
         "Location",
         F.date_add(last, offset.cast("int")).alias("forecast_date"),
         "hour",
-        (F.col("n") / F.lit(float(weeks))).alias("expected_count"),
-        F.lit(weeks).alias("history_weeks"),
+        (F.col("n") / covered).alias("expected_count"),
+        covered.alias("history_weeks"),
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from trafficpulse.operators.clean import clean_violations
 from trafficpulse.operators.quality import CONTENT_COLUMNS
-from trafficpulse.schema import CLEAN_COLUMNS
+from trafficpulse.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from trafficpulse.session import checkpoint_root, use_utc
 
 # One row per merged landing file (bucket NULL) and per rewritten bucket
@@ -101,6 +101,8 @@ def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted clean table as of its latest committed merge."""
     manifest = _read_or_empty(spark, f"{table_dir}/_merged", MERGE_MANIFEST)
     paths = _bucket_paths(spark, table_dir, manifest)
+    if not paths and not manifest.isEmpty():  # every merged row was rejected
+        return clean_violations(spark.createDataFrame([], RAW_SCHEMA)).select(*CLEAN_COLUMNS)
     if not paths:
         raise ValueError(f"{table_dir} holds no committed merge")
     return _read_buckets(spark, table_dir, paths)

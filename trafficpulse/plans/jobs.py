@@ -107,15 +107,14 @@ def clean_partitioned_by_date_job(spark: SparkSession, raw_path: str, out_path:
     """Store the clean table partitioned by UTC event date; untimed rows go to the
     NULL-date partition.
 
-    With ``cluster_by_date`` the rows are range-partitioned by (event_date,
-    Violation_ID) first, so each task writes a contiguous slice of dates and a
-    busy date is split across tasks by id: a few files per date whatever the
-    input order, at the price of one shuffle. Without it each task writes
-    every date it happens to hold."""
+    With ``cluster_by_date`` the rows of a date are brought together first, and
+    busy dates are split again: a few files per date whatever the input order,
+    at the price of one shuffle. The feed is read once. Without it each task
+    writes every date it happens to hold."""
     use_utc(spark)
     clean = clean_violations(read_raw(spark, raw_path)).withColumn("event_date", F.to_date("Timestamp"))
     if cluster_by_date:
-        clean = clean.repartitionByRange("event_date", "Violation_ID")
+        clean = clean.hint("rebalance", "event_date")
     write_parquet(clean, out_path, partition_by=["event_date"])
     return out_path
 

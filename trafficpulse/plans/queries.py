@@ -90,7 +90,8 @@ def clean_partitioned_by_date(spark: SparkSession, tables_dir: str) -> DataFrame
     """Store the clean table partitioned by event date; returns it read back."""
     out = scratch_folder(spark, "clean_partitioned_by_date")
     J.clean_partitioned_by_date_job(spark, table_path(tables_dir, "violation_records"), out)
-    return spark.read.parquet(out)
+    schema = _clean(spark, tables_dir).schema.add("event_date", "date")
+    return spark.read.schema(schema).parquet(out)
 
 
 def upsert_clean_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,12 +112,13 @@ def write_violation_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the feed columns as CSV and read them back with the declared schema."""
     out = scratch_folder(spark, "write_violation_csv")
     write_csv(_raw(spark, tables_dir).select(*FEED_COLUMNS), out)
-    return scan_csv(spark, out, schema=FEED_SCHEMA)
+    return scan_csv(spark, out, schema=FEED_SCHEMA, multi_line=True)
 
 
-def generate_dirty_csv(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """As many generated rows as the landed feed holds, written as CSV and read back."""
-    rows = _raw(spark, tables_dir).count()
+def generate_dirty_csv(spark: SparkSession, tables_dir: str, seed: int = 42, rows: int | None = None) -> DataFrame:
+    """Generated rows, by default as many as the landed feed holds, written as CSV and read back."""
+    if rows is None:
+        rows = _raw(spark, tables_dir).count()
     out = scratch_folder(spark, "generate_dirty_csv")
     write_csv(generate_records(spark, read_value_pools(spark, tables_dir), rows, seed), out)
     return scan_csv(spark, out, schema=FEED_SCHEMA)
@@ -360,12 +362,8 @@ def approx_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def sample_clean_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Row identity is the stored file name and the row's position in it."""
-    raw = _raw(spark, tables_dir).withColumns(
-        {"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")}
-    )
-    sampled = S.sample_rows(C.clean_violations(raw), fraction, seed, [F.col("_file"), F.col("_row")])
-    return sampled.drop("_file", "_row")
+    """A reproducible sample of the clean rows, about one in a hundred."""
+    return S.sample_rows(_clean(spark, tables_dir), fraction, seed)
 
 
 def preview_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

@@ -69,9 +69,10 @@ def read_feed_csv(spark: SparkSession, path: str, recursive: bool = True) -> Dat
     return scan_csv(spark, path, schema=FEED_SCHEMA, recursive=recursive)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows_per_file: int = 500_000) -> None:
     """Write a header and the rows with values unchanged, replacing earlier contents.
 
     A value holding a line break is quoted; read such folders back with
-    ``scan_csv(..., multi_line=True)``."""
-    df.write.options(**CSV_WRITE_OPTIONS).mode(mode).csv(path)
+    ``scan_csv(..., multi_line=True)``, which reads each file in one task. Files
+    therefore hold ``rows_per_file`` rows at most."""
+    df.write.options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", rows_per_file).mode(mode).csv(path)

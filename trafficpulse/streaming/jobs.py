@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficpulse.functions.calendar import hour_of_day
 from trafficpulse.operators.clean import AUDIT_MEASURES, audit_flags, clean_violations
+from trafficpulse.operators.quality import timed_after_arrival
 from trafficpulse.schema import FEED_SCHEMA, RAW_SCHEMA
 from trafficpulse.session import use_utc
 from trafficpulse.sources.csv import CSV_READ_OPTIONS
@@ -35,21 +36,26 @@ from trafficpulse.sources.csv import CSV_READ_OPTIONS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def read_landing_parquet(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 8) -> DataFrame:
+def _file_limit(max_files_per_trigger: int | None) -> dict[str, int]:
+    """Without a limit a micro-batch takes all files that have landed."""
+    return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+
+
+def read_landing_parquet(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed raw records (Parquet files) in landing order."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**_file_limit(max_files_per_trigger))
         .parquet(landing_dir)
     )
 
 
-def read_landing_csv(spark: SparkSession, landing_glob: str, max_files_per_trigger: int = 8) -> DataFrame:
+def read_landing_csv(spark: SparkSession, landing_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of delivered CSV files with a header and the declared feed schema."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .options(**CSV_READ_OPTIONS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**_file_limit(max_files_per_trigger))
         .csv(landing_glob)
     )
 
@@ -62,7 +68,7 @@ def _run(writer, available_now: bool = True) -> StreamingQuery:
 
 
 def clean_append(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean landed records and append them to a Parquet table (exactly once:
     the file sink commits each batch in its own log)."""
     use_utc(spark)
@@ -74,7 +80,7 @@ def clean_append(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
 
 
 def csv_ingest(spark: SparkSession, landing_glob: str, out_dir: str, checkpoint_dir: str,
-               available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+               available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pick up CSV files as they land, clean them and append the clean rows.
     Files already read are recorded in the checkpoint and never read again."""
     use_utc(spark)
@@ -90,18 +96,19 @@ FIRST_ARRIVAL_ORDER = ["Received_At", "Timestamp", "Location", "Violation_Type",
                        "Source_File"]
 
 
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(FIRST_ARRIVAL_ORDER, na_position="first", kind="mergesort")
+    return rows.drop_duplicates("Violation_ID", keep="first")
+
+
 def _earliest_per_id(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Within one partition of a micro-batch, keep each id's earliest row.
 
-    Chunks are folded into a running table of one row per id, so memory is
-    bounded by the partition's distinct ids, not its rows."""
-    best = None
-    for chunk in chunks:
-        rows = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-        rows = rows.sort_values(FIRST_ARRIVAL_ORDER, na_position="first", kind="mergesort")
-        best = rows.drop_duplicates("Violation_ID", keep="first")
-    if best is not None and len(best):
-        yield best
+    Every chunk is reduced by itself and the rest is merged once, so the time
+    grows in line with the rows."""
+    kept = [_earliest(chunk) for chunk in chunks]
+    if kept:
+        yield _earliest(pd.concat(kept, ignore_index=True))
 
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -119,7 +126,7 @@ def _disk_backed_state(spark: SparkSession) -> None:
 
 
 def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Pass only the first arrival of each Violation_ID.
 
     Each micro-batch is shuffled by id and reduced to one earliest row per id
@@ -143,7 +150,7 @@ def _to_memory(df: DataFrame, name: str, checkpoint_dir: str, mode: str = "compl
 
 
 def hourly_counts(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str,
-                  available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running clean offences per hour of day (untimed rows in the NULL hour)."""
     use_utc(spark)
     clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
@@ -152,7 +159,7 @@ def hourly_counts(spark: SparkSession, landing_dir: str, name: str, checkpoint_d
 
 
 def event_hour_windows(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str,
-                       available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running clean offences per one-hour event-time window; windows never close."""
     use_utc(spark)
     clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
@@ -164,15 +171,25 @@ def event_hour_windows(spark: SparkSession, landing_dir: str, name: str, checkpo
 
 def watermark_window_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                             lateness: str = "1 hour", available_now: bool = True,
-                            max_files_per_trigger: int = 8) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean offences per one-hour event-time window, each window written once the
     watermark (latest event time minus ``lateness``) passes its end; rows later
-    than that are dropped."""
+    than that are dropped.
+
+    A misread date can lie months ahead and would close every window up to it.
+    Rows timed after their arrival therefore stay out of the counts and are
+    stored in ``<out_dir>-ahead`` by a query of their own, which also keeps
+    running when ``available_now`` is false."""
     use_utc(spark)
-    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
-    clean = clean.where(F.col("Timestamp").isNotNull())
+
+    def timed():
+        clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
+        return clean.where(F.col("Timestamp").isNotNull())
+
+    ahead = timed().where(timed_after_arrival()).writeStream.format("parquet").option("path", f"{out_dir}-ahead")
+    _run(ahead.option("checkpointLocation", f"{checkpoint_dir}-ahead").outputMode("append"), available_now)
     counts = (
-        clean.withWatermark("Timestamp", lateness)
+        timed().where(~timed_after_arrival()).withWatermark("Timestamp", lateness)
         .groupBy(F.window("Timestamp", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
@@ -184,7 +201,7 @@ def watermark_window_counts(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def top_locations(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str, k: int = 3,
-                  available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+                  available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running top ``k`` locations by clean offences, ties by name; only the k rows
     leave the query after each batch."""
     use_utc(spark)
@@ -195,7 +212,7 @@ def top_locations(spark: SparkSession, landing_dir: str, name: str, checkpoint_d
 
 
 def cleaning_audit(spark: SparkSession, landing_dir: str, name: str, checkpoint_dir: str,
-                   available_now: bool = True, max_files_per_trigger: int = 8) -> StreamingQuery:
+                   available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running totals of the nine cleaning-audit measures (one row, a column each)."""
     use_utc(spark)
     flags = audit_flags(read_landing_parquet(spark, landing_dir, max_files_per_trigger))
