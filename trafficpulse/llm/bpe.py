@@ -24,9 +24,11 @@ from tokenizers import Tokenizer
 from trafficpulse.llm.common import map_texts
 
 #: Words, and pieces of words, that one Python worker remembers encoded, and the longest.
-CACHED_WORDS, CACHED_PIECES, CACHED_LENGTH = 700_000, 500_000, 40
+CACHED_WORDS, CACHED_PIECES, CACHED_LENGTH = 400_000, 600_000, 40
 #: Every Unicode version agrees on the characters below this one.
 SETTLED = "\u0250"
+#: Marks that are a piece of their own after a word.
+STOPS = (".", ",", ";", ":", "!", "?")
 #: str.split() cuts at these, the tokenizer's white space doesn't hold them.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -109,6 +111,9 @@ class WordBpe:
         return array("I", [s for s in symbols if s >= 0]).tobytes()
 
     def _word(self, word: str) -> bytes:
+        stem, mark = (word[:-1], word[-1]) if word[-1:] in STOPS else (word, "")
+        if stem.isascii() and stem.isalpha():  # nothing to normalize or cut but the mark
+            return self.pieces[stem.lower()] + (self.pieces[mark] if mark else b"")
         if max(word, default="") < SETTLED:
             found = self.find_pieces(unicodedata.normalize("NFC", word).lower())
             pieces = [p.encode().decode("latin-1").translate(self.letters) for p in found]

@@ -38,7 +38,7 @@ def line_measures(line: str) -> tuple[float, ...]:
         len(set(words)) / n ** 0.8 if words else 0.0,
         share(CAPITALS),
         share(DIGITS),
-        share(SIGNS) * 2,
+        min(share(SIGNS) * 8, 1.0),
         share(STOPS),
         float(len(set(words)) * 3 < len(words)),
         1.0,

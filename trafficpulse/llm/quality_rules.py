@@ -21,7 +21,7 @@ MEASURES = {
     "word_chars": 0.4,
     "n_symbols": 0.05,
     "n_dup_lines": 0.01,
-    "n_repeat_words": 0.05,
+    "n_repeat_words": 0.08,
     "n_capitals": 0.15,
 }
 #: Spreads (between the quartiles) beyond a quartile at which a text is an outlier.
@@ -65,7 +65,7 @@ def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
 def group_limits(measured: DataFrame, reach: float = REACH, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """For each lang and source: the lowest and highest usual value of every
     measure, as columns low_NAME and high_NAME."""
-    sketches = [F.kll_sketch_agg_double(F.col(m) / F.col("n_words")).alias(m) for m in MEASURES]
+    sketches = [F.kll_sketch_agg_double(F.try_divide(m, "n_words")).alias(m) for m in MEASURES]
     groups = stored(measured.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches), "quality-sketches")
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
     langs = groups.groupBy("lang").agg(*merged)
@@ -103,7 +103,7 @@ def judge_documents(docs: DataFrame, min_words: int = 50, max_repeat_percent: in
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     usual = F.lit(True)
     for name in MEASURES:
-        share = F.col(name) / F.col("n_words")
+        share = F.try_divide(name, "n_words")
         usual = usual & share.between(F.col(f"low_{name}"), F.col(f"high_{name}"))
     return (
         measured.alias("d")

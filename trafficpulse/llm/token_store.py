@@ -52,13 +52,13 @@ class WaveletMatrix:
 
     def unpack(self) -> np.ndarray:
         """All ids in their first order."""
-        ids = np.zeros(self.n, np.uint32)
+        ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.n).view(bool)
             zeros, ones = np.flatnonzero(~ones), np.flatnonzero(ones)
             above = np.empty_like(ids)
             above[zeros] = ids[: len(zeros)]
-            above[ones] = ids[len(zeros) :] | np.uint32(1 << bit)
+            above[ones] = ids[len(zeros) :] | ids.dtype.type(1 << bit)
             ids = above
         return ids
 
@@ -211,7 +211,7 @@ def read_documents(shards: DataFrame) -> DataFrame:
                         [
                             pa.array(row["doc_ids"][at : at + 1000], pa.int64()),
                             pa.array([row["start"] + e for e in edges[:-1]], pa.int64()),
-                            pa.array([ids[a:b].tobytes() for a, b in pairwise(edges)], pa.binary()),
+                            pa.array([ids[a:b].astype("<u4").tobytes() for a, b in pairwise(edges)], pa.binary()),
                         ],
                         names=names,
                     )
