@@ -87,3 +87,17 @@ def test_merge_of_only_rejected_rows_reads_as_an_empty_table(spark, tiny, scratc
     I.upsert_clean_by_id(spark, raw, scratch)
     stored = I.read_upserted(spark, scratch)
     assert stored.schema == clean_violations(raw).schema and stored.count() == 0
+
+
+def test_a_new_file_is_read_without_the_old_ones(spark, tiny, scratch):
+    raw = _raw(spark, tiny)
+    newest = raw.groupBy("Source_File").count().orderBy(F.desc("Source_File")).limit(1)
+    rows = I._rows_of(raw, newest)
+    assert {r[0] for r in rows.select("Source_File").distinct().collect()} == {newest.first()[0]}
+    assert "GreaterThanOrEqual(Source_File," in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_merge_reads_only_the_buckets_it_touches(spark, tiny, scratch):
+    I.upsert_clean_by_id(spark, _raw(spark, tiny), scratch, bucket_ids=500)
+    stored = I.read_upserted(spark, scratch)
+    assert "dynamicpruning" in stored._jdf.queryExecution().executedPlan().toString()

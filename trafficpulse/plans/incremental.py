@@ -64,6 +64,25 @@ def _next_batches(raw: DataFrame, done: DataFrame, limit: int | None) -> DataFra
     return pending
 
 
+def _rows_of(raw: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The part of ``raw`` between the first and last name of the chosen files.
+
+    Landing files are named by date, so the Parquet scan skips most rows of
+    other files, and what it reads of them is gone before the join by name."""
+    first, last = chosen.agg(F.min("Source_File"), F.max("Source_File")).first()
+    return raw.where(F.col("Source_File").between(first, last))
+
+
+def _read_parts(spark: SparkSession, table_dir: str, parts: DataFrame) -> DataFrame:
+    """Stored clean rows of the partitions listed in ``parts``.
+
+    Spark prunes the other folders at run time from the joined list, which is
+    never collected."""
+    schema = clean_violations(spark.createDataFrame([], RAW_SCHEMA)).select(*CLEAN_COLUMNS).schema
+    data = spark.read.schema(T.StructType(schema.fields + parts.schema.fields)).parquet(f"{table_dir}/data")
+    return data.join(parts, parts.columns).select(*CLEAN_COLUMNS)
+
+
 # --- upsert by record id ------------------------------------------------------
 
 # Ids per stored bucket. Ids rise with event time, so a run's new rows fall in
@@ -82,30 +101,18 @@ def merged_version(spark: SparkSession, table_dir: str) -> int | None:
     return manifest.agg(F.max("version")).first()[0]
 
 
-def _bucket_paths(spark: SparkSession, table_dir: str, manifest: DataFrame, buckets: DataFrame | None = None) -> list[str]:
-    """Folder holding each bucket's rows as of its latest committed run
-    (one path per bucket, restricted to ``buckets`` when given)."""
-    latest = manifest.where(F.col("bucket").isNotNull()).groupBy("bucket").agg(
-        F.max_by("run", "version").alias("run")
-    )
-    if buckets is not None:
-        latest = latest.join(buckets, "bucket", "left_semi")
-    return [f"{table_dir}/data/bucket={r['bucket']}/run={r['run']}" for r in latest.collect()]
-
-
-def _read_buckets(spark: SparkSession, table_dir: str, paths: list[str]) -> DataFrame:
-    return spark.read.option("basePath", f"{table_dir}/data").parquet(*paths).select(*CLEAN_COLUMNS)
+def _latest_buckets(manifest: DataFrame) -> DataFrame:
+    """Each stored bucket with its latest committed run."""
+    written = manifest.where((F.col("version") > 0) & F.col("bucket").isNotNull())
+    return written.groupBy("bucket").agg(F.max_by("run", "version").alias("run"))
 
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The upserted clean table as of its latest committed merge."""
     manifest = _read_or_empty(spark, f"{table_dir}/_merged", MERGE_MANIFEST)
-    paths = _bucket_paths(spark, table_dir, manifest)
-    if not paths and not manifest.isEmpty():  # every merged row was rejected
-        return clean_violations(spark.createDataFrame([], RAW_SCHEMA)).select(*CLEAN_COLUMNS)
-    if not paths:
+    if manifest.isEmpty():
         raise ValueError(f"{table_dir} holds no committed merge")
-    return _read_buckets(spark, table_dir, paths)
+    return _read_parts(spark, table_dir, _latest_buckets(manifest))
 
 
 def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_batches: int | None = None,
@@ -137,16 +144,15 @@ def upsert_clean_by_id(spark: SparkSession, raw: DataFrame, table_dir: str, max_
     if chosen.isEmpty():
         return current
     new_rows = (
-        clean_violations(raw.join(chosen, "Source_File"))
+        clean_violations(_rows_of(raw, chosen).join(chosen, "Source_File"))
         .withColumnRenamed("batch_start", "_batch_start")
         .withColumn("_applied", F.lit(1))
         .withColumn("bucket", _bucket_of(bucket_ids))
     )
     touched = new_rows.select("bucket").distinct().checkpoint(eager=True)
     rows = new_rows.select(*CLEAN_COLUMNS, "bucket", "_applied", "_batch_start")
-    paths = _bucket_paths(spark, table_dir, manifest, touched)
-    if paths:
-        stored = _read_buckets(spark, table_dir, paths).select(
+    if current is not None:
+        stored = _read_parts(spark, table_dir, _latest_buckets(manifest).join(touched, "bucket", "left_semi")).select(
             *CLEAN_COLUMNS, _bucket_of(bucket_ids).alias("bucket"), F.lit(0).alias("_applied"),
             F.col("Received_At").alias("_batch_start"),
         )
@@ -190,11 +196,10 @@ def loaded_runs(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_incremental(spark: SparkSession, table_dir: str) -> DataFrame:
     """The appended clean table: data of committed runs only."""
-    runs = [r["run"] for r in loaded_runs(spark, table_dir).select("run").distinct().collect()]
-    if not runs:
+    loads = loaded_runs(spark, table_dir)
+    if loads.isEmpty():
         raise ValueError(f"{table_dir} holds no committed load")
-    data = spark.read.option("basePath", f"{table_dir}/data").parquet(*[f"{table_dir}/data/run={r}" for r in runs])
-    return data.select(*CLEAN_COLUMNS)
+    return _read_parts(spark, table_dir, loads.where(F.col("rows") > 0).select("run").distinct())
 
 
 def incremental_clean_by_file(spark: SparkSession, raw: DataFrame, table_dir: str, max_files: int | None = None,
@@ -211,7 +216,7 @@ def incremental_clean_by_file(spark: SparkSession, raw: DataFrame, table_dir: st
     if chosen.isEmpty():
         return None
     run = "r" + uuid.uuid4().hex
-    clean = clean_violations(raw.join(chosen.select("Source_File"), "Source_File", "left_semi"))
+    clean = clean_violations(_rows_of(raw, chosen).join(chosen.select("Source_File"), "Source_File", "left_semi"))
     clean.write.mode("overwrite").parquet(f"{table_dir}/data/run={run}")
     if not commit:
         return run
