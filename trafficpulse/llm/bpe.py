@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from trafficpulse.llm.common import map_texts
 
 #: Words, and pieces of words, that one Python worker remembers encoded, and the longest.
-CACHED_WORDS, CACHED_PIECES, CACHED_LENGTH = 400_000, 600_000, 40
+CACHED_WORDS, CACHED_PIECES, CACHED_LENGTH = 800_000, 200_000, 40
 #: Every Unicode version agrees on the characters below this one.
 SETTLED = "\u0250"
 #: Marks that are a piece of their own after a word.
@@ -82,7 +82,7 @@ class WordBpe:
         self.merged = [vocab[a + b] for a, b in model["merges"]]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.find_pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self.letters = byte_letters()
+        self.letters = list(byte_letters().values())
         self.words, self.pieces = WordCache(self._word, CACHED_WORDS), WordCache(self.merge, CACHED_PIECES)
 
     def merge(self, piece: str) -> bytes:
@@ -110,16 +110,24 @@ class WordBpe:
                 heapq.heappush(queue, (new, h))
         return array("I", [s for s in symbols if s >= 0]).tobytes()
 
+    def _spell(self, piece: str) -> str:
+        """One character for each byte of a piece."""
+        return piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
+
     def _word(self, word: str) -> bytes:
         stem, mark = (word[:-1], word[-1]) if word[-1:] in STOPS else (word, "")
-        if stem.isascii() and stem.isalpha():  # nothing to normalize or cut but the mark
-            return self.pieces[stem.lower()] + (self.pieces[mark] if mark else b"")
-        if max(word, default="") < SETTLED:
-            found = self.find_pieces(unicodedata.normalize("NFC", word).lower())
-            pieces = [p.encode().decode("latin-1").translate(self.letters) for p in found]
+        if stem.isascii():
+            stem = stem.lower()
+        elif max(stem) < SETTLED:
+            stem = unicodedata.normalize("NFC", stem).lower()
         else:
-            pieces = [p for p, _ in self.cut(self.normalize(word))]
-        return b"".join(map(self.pieces.__getitem__, pieces))
+            return b"".join(map(self.pieces.__getitem__, (p for p, _ in self.cut(self.normalize(word)))))
+        if not stem.isalpha():
+            return b"".join([self.pieces[self._spell(p)] for p in self.find_pieces(stem + mark)])
+        if stem == word:
+            return self.merge(self._spell(stem))
+        # All forms of a word share the ids of the plain one.
+        return self.words[stem] + (self.words[mark] if mark else b"")
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
