@@ -51,6 +51,10 @@ STATED = {
     "rolling_7day_location_counts": S.ROLLING_7DAY_LOCATION_COUNTS_SQL,
     "location_hour_anomalies": S.LOCATION_HOUR_ANOMALIES_SQL,
     "cleaning_audit": S.CLEANING_AUDIT_SQL,
+    "forecast_backtest": S.FORECAST_BACKTEST_SQL,
+    "record_version_history": S.RECORD_VERSION_HISTORY_SQL,
+    "merge_location_names": S.MERGE_LOCATION_NAMES_SQL,
+    "repair_event_times": S.REPAIR_EVENT_TIMES_SQL,
     "quarantine_rejected_rows": S.QUARANTINE_REJECTED_ROWS_SQL,
     "source_file_summary": S.SOURCE_FILE_SUMMARY_SQL,
     "timestamp_format_shares": S.TIMESTAMP_FORMAT_SHARES_SQL,

@@ -13,7 +13,9 @@ from trafficpulse.schema import (
     FILL_VALUE,
     ISO_FORMAT,
     ISO_SHAPE,
+    LOOSE_ISO_SHAPE,
     MISSING_SENTINELS,
+    SLASH_SHAPE,
     VALID_OFFENCES,
 )
 
@@ -74,3 +76,24 @@ def time_format_of(c: Column | str) -> Column:
         .when(parse_with(c, DAY_FIRST_FORMAT).isNotNull(), F.lit("day_first"))
         .otherwise(F.lit("unparsed"))
     )
+
+
+def event_time_readings(text: Column | str, numbers: Column | str) -> list[Column]:
+    """The times that a text without surrounding spaces can mean: the ISO or
+    day-first reading, then the month-first one. NULL where there is none.
+
+    Once the shape fits, the numbers of the text are all that matters;
+    ``numbers`` holds them as an array of strings."""
+    text, numbers = _col(text), _col(numbers)
+
+    def number(at: int) -> Column:
+        return F.get(numbers, F.lit(at)).try_cast("int")
+
+    def time(year: Column, month: int, day: int, second: Column) -> Column:
+        return F.try_make_timestamp(year, number(month), number(day), number(3), number(4), second)
+
+    slash, year = text.rlike(SLASH_SHAPE), number(2)
+    year = F.when(F.length(F.get(numbers, F.lit(2))) == 2, year + 2000).otherwise(year)
+    iso = time(number(0), 1, 2, F.coalesce(number(5), F.lit(0)))
+    day_first, month_first = time(year, 1, 0, F.lit(0)), time(year, 0, 1, F.lit(0))
+    return [F.when(text.rlike(LOOSE_ISO_SHAPE), iso).when(slash, day_first), F.when(slash, month_first)]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.cleaning import (
+    event_time_readings,
     fill_missing_value,
     is_valid_offence,
     normalize_text,
@@ -72,6 +73,30 @@ def clean_violations(raw: DataFrame) -> DataFrame:
     )
 
 
+def repair_event_times(raw: DataFrame) -> DataFrame:
+    """The clean table with event times read anew, and ``time_outcome``.
+
+    Of the readings of a time text the latest that is not after the arrival
+    counts, since nothing arrives before it happens; if all are after it, or the
+    arrival is unknown, the earliest. ``time_outcome`` compares with what plain
+    cleaning reads: kept, corrected, recovered or unreadable."""
+    clean = clean_violations(raw.withColumn("_text", strip_spaces("Timestamp")))
+    arrival, plain = F.col("Received_At").cast("timestamp"), F.col("Timestamp")
+    # Columns of their own keep Spark from parsing anew wherever a value is used.
+    either, swapped = event_time_readings("_text", "_numbers")
+    read = clean.withColumn("_numbers", F.split("_text", "[^0-9]+")).withColumns({"_either": either, "_swapped": swapped})
+    readings = [F.col("_either"), F.col("_swapped")]
+    repaired = F.coalesce(F.greatest(*[F.when(r <= arrival, r) for r in readings]), F.least(*readings))
+    outcome = (
+        F.when(F.col("_repaired").isNull(), F.lit("unreadable"))
+        .when(plain.isNull(), F.lit("recovered"))
+        .when(plain == F.col("_repaired"), F.lit("kept"))
+        .otherwise(F.lit("corrected"))
+    )
+    read = read.withColumn("_repaired", repaired).withColumn("time_outcome", outcome)
+    return read.withColumn("Timestamp", F.col("_repaired")).select(*raw.columns, "time_outcome")
+
+
 def offence_is_valid(raw_offence: str = "Violation_Type") -> F.Column:
     """Validation outcome of a raw offence, as cleaning decides it."""
     return is_valid_offence(normalize_text(raw_offence))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficpulse.functions.cleaning import is_valid_offence, normalize_text, parse_event_time, time_format_of
+from trafficpulse.functions.cleaning import is_valid_offence, normalize_text, parse_event_time, strip_spaces, time_format_of
 from trafficpulse.operators.counts import count_by
 from trafficpulse.schema import CLEAN_COLUMNS
 
@@ -147,3 +147,45 @@ def first_record_per_id(raw: DataFrame) -> DataFrame:
     cols = raw.columns
     first = F.min_by(F.struct(*cols), F.struct("Received_At", *CONTENT_COLUMNS, "Source_File"))
     return raw.groupBy("Violation_ID").agg(first.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def record_version_history(clean: DataFrame) -> DataFrame:
+    """Every version of each record with the period in which it was valid.
+
+    A row starts a version when its content differs from that of the id's
+    arrival before it, so resends start none. Of rows sharing an arrival time
+    the one with the greatest content counts, as in ``latest_record_per_id``.
+    The rows are clustered by id once."""
+    moments = (
+        clean.repartition("Violation_ID")
+        .groupBy("Violation_ID", "Received_At")
+        .agg(F.max(F.struct(*CONTENT_COLUMNS)).alias("content"))
+    )
+    arrivals = Window.partitionBy("Violation_ID").orderBy("Received_At")
+    before, number = F.lag("content").over(arrivals), F.row_number().over(arrivals)
+    starts = moments.withColumn("_new", (number == 1) | ~F.col("content").eqNullSafe(before)).where("_new")
+    return starts.select(
+        "Violation_ID",
+        number.alias("version"),
+        F.col("Received_At").alias("valid_from"),
+        F.lead("Received_At").over(arrivals).alias("valid_to"),
+        "content.*",
+    )
+
+
+def merge_location_names(clean: DataFrame) -> DataFrame:
+    """Each location value with the name of its site, and the rows of both.
+
+    Values name the same site when they hold the same parts between ' & ', in
+    any order, whatever their case and surrounding spaces. The site takes its
+    most frequent value as name, the first in code-point order among equals.
+    Rows are counted per value before the spellings of a site come together."""
+    per_value = count_by(clean.select("Location"), ["Location"]).withColumnRenamed("count", "rows")
+    parts = F.sort_array(F.split(F.lower(strip_spaces("Location")), " & "))
+    site = Window.partitionBy("_site")
+    return per_value.withColumn("_site", parts).select(
+        "Location",
+        F.min(F.struct(-F.col("rows"), "Location")).over(site)["Location"].alias("site_name"),
+        "rows",
+        F.sum("rows").over(site).alias("site_rows"),
+    )

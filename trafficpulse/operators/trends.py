@@ -117,3 +117,42 @@ def forecast_backtest(clean: DataFrame, as_of: dt.date, weeks: int = 4) -> DataF
         F.avg(F.abs(F.col("flat") - F.col("a"))).alias("flat_mae"),
         F.count(F.lit(1)).alias("cells"),
     )
+
+
+def weekly_forecast_errors(clean: DataFrame, weeks: int = 4) -> DataFrame:
+    """Error of the seasonal forecast per location, for every past week that can
+    be forecast: expected_total, actual_total and the summed absolute_error of
+    the week's hours.
+
+    Weeks end on the last event date and every seven days before it. One counts
+    if each date of the ``weeks`` weeks before it has offences somewhere. The
+    count of an hour serves as its own actual value and, with a weight, as part
+    of what is expected in the same hour of the following weeks, so both sides
+    meet in one grouping without a join."""
+    timed = clean.where(F.col("Timestamp").isNotNull() & ~timed_after_arrival()).select(
+        "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour")
+    )
+    last = timed.agg(F.max("d")).scalar()
+    hours = timed.groupBy("Location", "d", "hour").agg(F.count(F.lit(1)).alias("n"))
+    later = hours.select("Location", "hour", "d", "n", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("later"))
+    cells = (
+        later.groupBy("Location", F.date_add("d", F.col("later") * 7).alias("d"), "hour")
+        .agg(
+            F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(0)).alias("actual"),
+            (F.sum(F.when(F.col("later") > 0, F.col("n")).otherwise(0)) / weeks).alias("expected"),
+        )
+        .withColumn("week", F.floor(F.datediff(last, "d") / 7))
+    )
+    full = timed.select("d").distinct().groupBy(F.floor(F.datediff(last, "d") / 7).alias("of")).count().where("count = 7")
+    tested = (
+        full.select(F.explode(F.sequence(F.col("of") - weeks, F.col("of") - 1)).alias("week"))
+        .groupBy("week").count().where((F.col("count") == weeks) & (F.col("week") >= 0)).select("week")
+    )
+    return cells.join(tested, "week").groupBy("Location", "week").agg(
+        F.sum("expected").alias("expected_total"),
+        F.sum("actual").alias("actual_total"),
+        F.sum(F.abs(F.col("expected") - F.col("actual"))).alias("absolute_error"),
+    ).select(
+        "Location", F.date_sub(last, (F.col("week") * 7 + 6).cast("int")).alias("week_start"),
+        "expected_total", "actual_total", "absolute_error",
+    )

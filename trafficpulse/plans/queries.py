@@ -22,13 +22,13 @@ from trafficpulse.operators.classify import severity_holdout
 from trafficpulse.operators.clusters import location_profile_clusters as _clusters
 from trafficpulse.operators.features import calendar_features as _calendar, period_features as _period
 from trafficpulse.operators.synthetic import generate_records, mix_timestamp_formats as _mix
-from trafficpulse.operators.trends import hourly_count_forecast as _forecast, location_hour_anomalies as _anomalies
+from trafficpulse.operators.trends import hourly_count_forecast as _forecast, location_hour_anomalies as _anomalies, weekly_forecast_errors
 from trafficpulse.plans import incremental as I
 from trafficpulse.plans import jobs as J
 from trafficpulse.schema import FEED_COLUMNS, FEED_SCHEMA
 from trafficpulse.session import scratch_folder, use_utc
 from trafficpulse.sources.csv import scan_csv, write_csv
-from trafficpulse.sources.parquet import preview
+from trafficpulse.sources.parquet import preview, write_parquet
 from trafficpulse.sources.tables import read_csv_lines, read_value_pools, table_path
 
 # Event dates the feed covers; anomaly statistics run over this span.
@@ -53,6 +53,13 @@ def clean_violation_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def repair_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean table with misread and unread event times repaired; returns it read back."""
+    out = scratch_folder(spark, "repair_event_times")
+    write_parquet(C.repair_event_times(_raw(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
 def _stored_clean(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     base = scratch_folder(spark, name)
     clean_path = J.clean_job(spark, table_path(tables_dir, "violation_records"), f"{base}/clean")
@@ -288,6 +295,11 @@ def hourly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _forecast(_clean(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly forecast replayed on past weeks: its error per location and week."""
+    return weekly_forecast_errors(_clean(spark, tables_dir))
+
+
 # --- feed quality ------------------------------------------------------------------------
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,6 +356,16 @@ def latest_record_per_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.latest_record_per_id(_clean(spark, tables_dir))
 
 
+def record_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each record with the period in which it was valid."""
+    return Q.record_version_history(_clean(spark, tables_dir))
+
+
+def merge_location_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name for all spellings of a site, with the rows of each."""
+    return Q.merge_location_names(_clean(spark, tables_dir))
+
+
 # --- estimates and samples --------------------------------------------------------------
 
 def approx_distinct_locations_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:

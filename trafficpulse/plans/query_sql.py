@@ -373,3 +373,80 @@ SELECT * FROM clean
 ORDER BY Violation_ID, Received_At, Timestamp NULLS FIRST, Location NULLS FIRST, Violation_Type NULLS FIRST,
          Vehicle_Type NULLS FIRST, Severity NULLS FIRST, Source_File
 LIMIT 10"""
+
+FORECAST_BACKTEST_SQL = "WITH " + CLEAN_CTE + """,
+timed AS (
+  SELECT Location, CAST(Timestamp AS DATE) AS d, hour(Timestamp) AS h, count(*) AS n
+  FROM clean
+  WHERE Timestamp IS NOT NULL AND (Received_At IS NULL OR Timestamp <= Received_At + INTERVAL 5 MINUTE)
+  GROUP BY ALL
+),
+weeks AS (
+  SELECT CAST(l - CAST(7 * k + 6 AS INTEGER) AS DATE) AS week_start
+  FROM (SELECT max(d) AS l, unnest(range(0, (max(d) - min(d)) // 7 + 1)) AS k FROM timed)
+),
+tested AS (
+  SELECT week_start FROM weeks JOIN (SELECT DISTINCT d FROM timed) ON d >= week_start - 28 AND d < week_start
+  GROUP BY week_start HAVING count(*) = 28
+),
+cells AS (
+  SELECT week_start, Location, d, h, n AS actual, 0 AS expected
+  FROM tested JOIN timed ON d >= week_start AND d < week_start + 7
+  UNION ALL
+  SELECT week_start, Location, d + CAST(back AS INTEGER), h, 0, n
+  FROM tested, (VALUES (7), (14), (21), (28)) AS b(back) JOIN timed ON d + back >= week_start AND d + back < week_start + 7
+),
+hours AS (
+  SELECT week_start, Location, sum(actual) AS actual, sum(expected) / 4.0 AS expected FROM cells
+  GROUP BY week_start, Location, d, h
+)
+SELECT Location, week_start, CAST(sum(expected) AS DOUBLE) AS expected_total, CAST(sum(actual) AS BIGINT) AS actual_total,
+       CAST(sum(abs(expected - actual)) AS DOUBLE) AS absolute_error
+FROM hours GROUP BY Location, week_start"""
+
+RECORD_VERSION_HISTORY_SQL = "WITH " + CLEAN_CTE + f""",
+moments AS (
+  SELECT * FROM clean
+  QUALIFY row_number() OVER (PARTITION BY Violation_ID, Received_At ORDER BY {_CONTENT_DESC}) = 1
+),
+marked AS (
+  SELECT *, row(Timestamp, Location, Violation_Type, Vehicle_Type, Severity) AS content,
+         row_number() OVER w AS n, lag(content) OVER w AS earlier
+  FROM moments WINDOW w AS (PARTITION BY Violation_ID ORDER BY Received_At NULLS FIRST)
+)
+SELECT Violation_ID, CAST(row_number() OVER w AS INTEGER) AS version, Received_At AS valid_from,
+       lead(Received_At) OVER w AS valid_to, Timestamp, Location, Violation_Type, Vehicle_Type, Severity
+FROM marked WHERE n = 1 OR content IS DISTINCT FROM earlier
+WINDOW w AS (PARTITION BY Violation_ID ORDER BY Received_At NULLS FIRST)"""
+
+MERGE_LOCATION_NAMES_SQL = "WITH " + CLEAN_CTE + """,
+named AS (
+  SELECT Location, list_sort(string_split(lower(trim(Location, ' ')), ' & ')) AS site, count(*) AS rows
+  FROM clean GROUP BY ALL
+)
+SELECT Location, first_value(Location) OVER (PARTITION BY site ORDER BY rows DESC, Location) AS site_name,
+       rows, CAST(sum(rows) OVER (PARTITION BY site) AS BIGINT) AS site_rows
+FROM named"""
+
+REPAIR_EVENT_TIMES_SQL = "WITH " + CLEAN_CTE.replace("    Severity,\n", "    Severity, trim(violation_records.Timestamp, ' ') AS t,\n") + """,
+slashed AS (
+  SELECT *, regexp_extract(t, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}:[0-9]{2})$', ['a', 'b', 'y', 'h']) AS p,
+         regexp_extract(t, '^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2})(:[0-9]{2})?([.][0-9]+)?Z?$', ['d', 'm', 's', 'f']) AS i
+  FROM clean
+),
+readings AS (
+  SELECT *, if(length(p.y) = 2, '20' || p.y, p.y) AS y,
+         list_filter([
+           try_strptime(i.d || ' ' || i.m || if(i.s = '', ':00', i.s), '%Y-%m-%d %H:%M:%S'),
+           try_strptime(p.a || '/' || p.b || '/' || y || ' ' || p.h, '%d/%m/%Y %H:%M'),
+           try_strptime(p.a || '/' || p.b || '/' || y || ' ' || p.h, '%m/%d/%Y %H:%M')
+         ], lambda r: r IS NOT NULL AND NOT (i.s = '' AND i.f <> '') AND year(r) > 0) AS all_
+  FROM slashed
+),
+repaired AS (
+  SELECT *, coalesce(list_max(list_filter(all_, lambda r: r <= Received_At)), list_min(all_)) AS r FROM readings
+)
+SELECT Violation_ID, CAST(r AS TIMESTAMP) AS Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File,
+       CASE WHEN r IS NULL THEN 'unreadable' WHEN Timestamp IS NULL THEN 'recovered' WHEN r = Timestamp THEN 'kept'
+            ELSE 'corrected' END AS time_outcome
+FROM repaired"""

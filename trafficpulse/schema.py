@@ -42,6 +42,11 @@ TIME_FORMATS = (ISO_FORMAT, DAY_FIRST_FORMAT)
 ISO_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DAY_FIRST_SHAPE = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 
+# Wider layouts that repairing reads: ISO with optional seconds, fraction and Z;
+# slash dates with one- or two-digit fields and a two- or four-digit year.
+LOOSE_ISO_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?Z?\z"
+SLASH_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/((?!0000)[0-9]{4}|[0-9]{2}) [0-9]{1,2}:[0-5][0-9]\z"
+
 # Day-of-week numbers (1 = Sunday ... 7 = Saturday) that make a weekend.
 WEEKEND_DAYS = (1, 7)
 WEEKDAY_LABEL = "Weekday"
