@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from trafficpulse.llm.common import map_texts
+from trafficpulse.llm.common import in_slices, map_texts
 
 #: Words, and pieces of words, that one Python worker remembers encoded, and the longest.
-CACHED_WORDS, CACHED_PIECES, CACHED_LENGTH = 800_000, 200_000, 40
+CACHED_WORDS, CACHED_PIECES, CACHED_LENGTH = 340_000, 50_000, 40
 #: Every Unicode version agrees on the characters below this one.
 SETTLED = "\u0250"
 #: Marks that are a piece of their own after a word.
@@ -77,7 +77,6 @@ class WordBpe:
         self.vocab = vocab
         self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.cut_added = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
-        self.strings = {i: s for s, i in {**vocab, **self.added}.items()}
         self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(model["merges"])}
         self.merged = [vocab[a + b] for a, b in model["merges"]]
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
@@ -141,11 +140,6 @@ class WordBpe:
             return b"".join(map(self._word, regex.split(r"\p{White_Space}+", text)))
         return b"".join(map(self.words.__getitem__, text.split()))
 
-    def decode(self, ids: bytes) -> str:
-        """The vocabulary strings of the ids, joined by spaces as the file
-        names no decoder of its own."""
-        return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 @lru_cache(maxsize=2)
 def word_bpe(source: str) -> WordBpe:
@@ -153,6 +147,13 @@ def word_bpe(source: str) -> WordBpe:
     return WordBpe(source)
 
 
+@lru_cache(maxsize=2)
+def vocabulary_strings(source: str) -> dict[int, str]:
+    """The string of each id, all that decoding needs."""
+    spec = json.loads(source)
+    return {i: s for s, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+
+
 def encode_texts(docs: DataFrame, source: str, keep: tuple[str, ...] = ("doc_id",), text: str = "text") -> DataFrame:
     """The columns ``keep`` and ``ids``, each text's token ids as little-endian
     unsigned 32-bit integers.
@@ -165,15 +166,16 @@ def encode_texts(docs: DataFrame, source: str, keep: tuple[str, ...] = ("doc_id"
 
 def decode_ids(encoded: DataFrame, source: str, ids: str = "ids") -> DataFrame:
     """``encoded`` with a column ``decoded``, the text that the ids stand for
-    (empty for null ids). A column of that name is replaced."""
+    (empty for null ids): their vocabulary strings, joined by spaces as the file
+    names no decoder of its own. A column of that name is replaced."""
     kept = encoded.drop("decoded")
     out = StructType([*kept.schema.fields, StructField("decoded", StringType())])
     at = kept.columns.index(ids)
 
     def run(batches):
-        bpe = word_bpe(source)
-        for batch in batches:
-            texts = [bpe.decode(i or b"") for i in batch.column(at).to_pylist()]
+        string = vocabulary_strings(source).__getitem__
+        for batch in in_slices(batches):
+            texts = [" ".join(map(string, np.frombuffer(i or b"", "<u4").tolist())) for i in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=out.names)
 
     return kept.mapInArrow(run, out)
