@@ -1,9 +1,9 @@
 """Benchmark passages in training texts, copied, edited or paraphrased.
 
-Runs of a few words lead from a text to the test items that hold them. Only the
-rarest runs of an item serve as seeds, counted over the whole corpus, so common
-phrases start no comparison. A local alignment of the words round a seed with
-the item then tells a copy from a chance match."""
+Runs of a few words lead from a text to the test items that hold them. Every run
+of an item serves as a seed, since an edit may leave only common phrases whole.
+Where the words round a seed hold too few of the item's for any copy, the search
+ends there; else a local alignment tells a copy from a chance match."""
 
 from __future__ import annotations
 
@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-#: Words in a seed, and neighbouring seeds of which at least the rarest is kept.
-SEED_WORDS, SEED_CHOICE = 4, 3
+#: Words in a seed.
+SEED_WORDS = 4
 #: Characters of test items that one pass over the corpus looks for.
 BLOCK_CHARS = 4_000_000
 #: Share of an item, and number of words, of which either makes a copy.
@@ -55,6 +55,11 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The whole numbers of several ranges, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 class TestItems:
     """A block of test items: their words as numbers and their seeds."""
 
@@ -68,9 +73,14 @@ class TestItems:
             self.ids.append(item_id)
             self.items.append(words)
             grams.append(self.grams(words))
-        places = [(i, at) for i, own in enumerate(grams) for at in range(len(own))]
-        self.places = np.array(places, np.int64).reshape(-1, 2)
-        self.codes, self.code_of_place = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_inverse=True)
+        self.sizes = np.array([len(words) for words in self.items], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words = np.concatenate([*self.items, np.zeros(0, np.int64)])
+        self.least = MATCH * np.minimum(LEAST_SHARE * self.sizes, LEAST_WORDS)
+        places = np.array([(i, at) for i, own in enumerate(grams) for at in range(len(own))], np.int64).reshape(-1, 2)
+        self.codes, code, self.seeds = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_inverse=True, return_counts=True)
+        self.places = places[np.argsort(code, kind="stable")]
+        self.first_place = np.cumsum(self.seeds) - self.seeds
 
     @staticmethod
     def grams(words: np.ndarray) -> np.ndarray:
@@ -101,39 +111,50 @@ class TestItems:
         same = self.codes[index] == code
         return at[same], index[same]
 
-    def choose_seeds(self, counts: np.ndarray) -> None:
-        """Keep of each few neighbouring runs of an item the rarest in the corpus."""
-        count = counts[self.code_of_place]
-        chosen = np.zeros(len(count), bool)
-        item = self.places[:, 0]
-        edges = np.flatnonzero(np.diff(item, prepend=-1, append=-1))
-        for a, b in zip(edges, edges[1:]):
-            for at in range(a, max(a, b - SEED_CHOICE) + 1):
-                chosen[at + int(count[at : min(b, at + SEED_CHOICE)].argmin())] = True
-        order = np.argsort(self.code_of_place[chosen], kind="stable")
-        self.seeds, self.seed_places = self.code_of_place[chosen][order], self.places[chosen][order]
+    def windows(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, start, end) of the parts of a text round the seeds of an item;
+        those of one item don't overlap."""
+        at, run = self.hits(words)
+        if not len(at):
+            return
+        runs = np.unique(run)
+        items = np.unique(self.places[spread(self.first_place[runs], self.seeds[runs]), 0])
+        present = np.zeros(len(self.numbers) + 1, np.int64)
+        present[words] = 1
+        sizes = self.sizes[items]
+        shared = np.add.reduceat(present[self.words[spread(self.starts[items], sizes)]], np.cumsum(sizes) - sizes)
+        likely = np.zeros(len(self.items), bool)
+        likely[items[MATCH * shared >= self.least[items]]] = True
+        if not likely.any():
+            return
+        found = []
+        for i in range(0, len(at), 1024):
+            some = run[i : i + 1024]
+            item, offset = self.places[spread(self.first_place[some], self.seeds[some])].T
+            begin = np.repeat(at[i : i + 1024], self.seeds[some]) - offset
+            found.append(np.unique(np.stack([item, begin], 1)[likely[item]], axis=0))
+        item, begin = np.unique(np.concatenate(found), axis=0).T
+        size = self.sizes[item]
+        slack = size // 4 + 4
+        apart = (np.diff(item, prepend=-1) != 0) | (np.diff(begin, prepend=0) > size + 2 * slack)
+        first = np.flatnonzero(apart)
+        last = np.append(first[1:], len(item)) - 1
+        start, end = np.maximum(0, begin - slack)[first], np.minimum(len(words), begin + size + slack)[last]
+        yield from zip(item[first].tolist(), start.tolist(), end.tolist())
 
     def copies(self, words: np.ndarray) -> Iterator[tuple[object, float, int, int]]:
         """(item id, share of the full score, first word, end word) of each copy."""
-        at, index = self.hits(words)
-        spans: dict[int, list[list[int]]] = {}
-        for position, low, high in zip(at.tolist(), np.searchsorted(self.seeds, index), np.searchsorted(self.seeds, index, side="right")):
-            for item, offset in self.seed_places[low:high].tolist():
-                size = len(self.items[item])
-                slack = size // 4 + 4
-                start, end = max(0, position - offset - slack), min(len(words), position - offset + size + slack)
-                own = spans.setdefault(item, [])
-                if own and start <= own[-1][1] - size // 2:
-                    own[-1][1] = max(own[-1][1], end)
-                else:
-                    own.append([start, end])
-        for item, own in spans.items():
-            size, last = len(self.items[item]), 0
-            for start, end in own:
-                score, first, stop = align(self.items[item], words[start:end])
-                if score >= MATCH * min(LEAST_SHARE * size, LEAST_WORDS) and start + stop > last:
-                    last = start + stop
-                    yield self.ids[item], score / (MATCH * size), start + first, last
+        present = np.zeros(len(self.numbers) + 1, bool)
+        for item, start, end in self.windows(words):
+            inside = words[start:end]
+            present[inside] = True
+            shared = int(present[self.items[item]].sum())
+            present[inside] = False
+            if MATCH * shared < self.least[item]:
+                continue
+            score, first, stop = align(self.items[item], inside)
+            if score >= self.least[item]:
+                yield self.ids[item], score / (MATCH * len(self.items[item])), start + first, start + stop
 
 
 def blocks_of(benchmark: DataFrame) -> Iterator[TestItems]:
@@ -153,11 +174,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """A row for each copy of a test item in a text: doc_id, item_id, score (1:
     word for word), first_word and end_word (exclusive) in the text's words.
 
-    A copy aligns with 60 percent of the item or with 20 of its words. Items
-    with fewer than four words can't be told from chance and match nothing.
+    A copy aligns with 60 percent of the item or with 20 of its words, and has
+    four unchanged words in a row somewhere. Items with fewer than four words
+    can't be told from chance and match nothing.
     Null and empty texts hold no copy; repeated rows are reported alike; an
-    empty table on either side gives no rows. The corpus is read twice for each
-    block of test items, first to count their runs of words, then to align."""
+    empty table on either side gives no rows. The corpus is read once for each
+    block of test items."""
     ids = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = FOUND.format(id=ids[0], item=ids[1])
     texts = docs.select("doc_id", "text")
@@ -165,19 +187,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     names, arrow = found.columns, to_arrow_schema(found.schema)
     for items in blocks_of(benchmark):
 
-        def count(batches, items=items):
-            total = np.zeros(len(items.codes), np.int64)
-            for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    np.add.at(total, items.hits(items.words_of(text or ""))[1], 1)
-            used = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["run", "n"])
-
-        counts = np.zeros(len(items.codes), np.int64)
-        for row in texts.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).toLocalIterator():
-            counts[row.run] = row.n
-        items.choose_seeds(counts)
-
         def search(batches, items=items):
             for batch in batches:
                 rows = [
