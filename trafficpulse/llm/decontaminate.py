@@ -145,7 +145,9 @@ class TestItems:
     def copies(self, words: np.ndarray) -> Iterator[tuple[object, float, int, int]]:
         """(item id, share of the full score, first word, end word) of each copy."""
         present = np.zeros(len(self.numbers) + 1, bool)
-        for item, start, end in self.windows(words):
+        open_ = list(self.windows(words))
+        while open_:
+            item, start, end = open_.pop()
             inside = words[start:end]
             present[inside] = True
             shared = int(present[self.items[item]].sum())
@@ -155,6 +157,7 @@ class TestItems:
             score, first, stop = align(self.items[item], inside)
             if score >= self.least[item]:
                 yield self.ids[item], score / (MATCH * len(self.items[item])), start + first, start + stop
+                open_ += [(item, start, start + first), (item, start + stop, end)]
 
 
 def blocks_of(benchmark: DataFrame) -> Iterator[TestItems]:
