@@ -60,13 +60,27 @@ def fingerprints(docs: DataFrame, shingle: int = 4, keep: tuple[str, ...] = ("do
 
 
 def across(near: np.ndarray, far: np.ndarray, distance: int) -> list[np.ndarray]:
-    """Pairs with one side in each set; one for each member of ``near`` and each of ``far`` that has any."""
+    """Links that join the same members of ``near`` and ``far`` as all close
+    pairs with one side in each: a spanning forest, so fewer links than members."""
     found = []
+    root = np.arange(len(near) + len(far))
     for at in range(0, len(near), 1024):
-        close = np.bitwise_count(near[at : at + 1024, None] ^ far) <= distance
-        rows, columns = close.any(1), close.any(0)
-        found.append(np.stack([near[at : at + 1024][rows], far[close.argmax(1)[rows]]], 1))
-        found.append(np.stack([near[at : at + 1024][close.argmax(0)[columns]], far[columns]], 1))
+        for to in range(0, len(far), 1024):
+            a, b = np.nonzero(np.bitwise_count(near[at : at + 1024, None] ^ far[to : to + 1024]) <= distance)
+            a, b = a + at, b + to
+            while True:
+                low, high = np.minimum(root[a], root[len(near) + b]), np.maximum(root[a], root[len(near) + b])
+                apart = np.flatnonzero(low < high)
+                if not len(apart):
+                    break
+                a, b, low, high = a[apart], b[apart], low[apart], high[apart]
+                # Each tree hangs on the lowest one that it touches, so no circle can close.
+                order = np.lexsort((low, high))
+                order = order[np.diff(high[order], prepend=-1) > 0]
+                found.append(np.stack([near[a[order]], far[b[order]]], 1))
+                root[high[order]] = low[order]
+                while (root != root[root]).any():
+                    root = root[root]
     return found
 
 
