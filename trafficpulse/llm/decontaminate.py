@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from trafficpulse.llm.common import doc_key
+
 #: Words in a seed.
 SEED_WORDS = 4
 #: Characters of test items that one pass over the corpus looks for.
@@ -205,7 +207,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without a copy of a test item, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(leaked, F.col("id").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")
+    """The documents without a copy of a test item, with all their columns.
+
+    Only rows whose own text holds a copy go, whatever ids they share."""
+    leaked = find_leaks(docs.select(doc_key().alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), doc_key().alias("key"))
+    return rows.join(leaked, "key", "left_anti").select("row.*")

@@ -14,11 +14,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from trafficpulse.llm.common import stored
+from trafficpulse.llm.common import doc_key, stored
 
 #: Words that a run of lines must hold to count as a copy.
 RUN_WORDS = 5
@@ -36,10 +36,6 @@ def run_lengths(words: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     return np.where(end <= n, end - at, 0), np.where(start >= 0, at + 1 - start, 0)
 
 
-def _doc_key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
 def _lines(docs: DataFrame, run_words: int) -> DataFrame:
     """One row per line: its document, number, hashes and run lengths."""
 
@@ -61,7 +57,7 @@ def _lines(docs: DataFrame, run_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *(f.split()[0] for f in LINES.split(", "))])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", _doc_key().alias("doc"), "text").mapInArrow(split, f"doc_id {kind}, {LINES}")
+    return docs.select("doc_id", doc_key().alias("doc"), "text").mapInArrow(split, f"doc_id {kind}, {LINES}")
 
 
 def _ranked(pairs: DataFrame, *key: str) -> DataFrame:
@@ -135,7 +131,7 @@ def drop_repeated_lines(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFram
     gone = copies.groupBy("doc").agg(F.collect_set(F.struct("line", "n")).alias("runs"))  # bounded by the lines of one text
     names = [n for n in docs.columns if n != "lines_dropped"]
 
-    rows = docs.select(F.struct(*(n for n in names if n != "text")).alias("row"), "text", _doc_key().alias("doc"))
+    rows = docs.select(F.struct(*(n for n in names if n != "text")).alias("row"), "text", doc_key().alias("doc"))
     joined = rows.join(gone, "doc", "left").select("row", "text", "runs")
 
     def cut(batches):

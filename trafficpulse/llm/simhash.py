@@ -17,10 +17,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficpulse.llm.common import map_texts, stored
+from trafficpulse.llm.common import doc_key, map_texts, stored
 from trafficpulse.llm.components import connected_components
 
 UPPER = bytes(range(65, 91))
@@ -168,6 +168,16 @@ def link_fingerprints(marks: DataFrame, distance: int = 4, blocks: int = BLOCKS,
     return dealt.select("shard", "mark").repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "a long, b long")
 
 
+def _groups(marked: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``fingerprint``, ``first`` (the smallest value among its rows) and
+    ``root``, which linked fingerprints share."""
+    distinct = marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), distance))
+    return distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """doc_id, fingerprint (16 hexadecimal digits) and component_id of every document.
 
@@ -177,11 +187,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     counts only where no other is reached; repeated rows stay repeated; an
     empty table gives no rows."""
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(link_fingerprints(distinct.select("fingerprint"), distance))
-    grouped = distinct.join(roots, distinct.fingerprint == roots.node, "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
+    grouped = _groups(marked, F.col("doc_id"), distance)
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
@@ -191,9 +197,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The documents without near duplicates: of each component the row with
-    the smallest doc_id stays, with all its columns. Rows that repeat this
-    doc_id count as copies too, and one of them stays."""
-    names = docs.columns
-    first = near_duplicates(docs, shingle, distance).where("doc_id = component_id or component_id is null").select("doc_id").distinct()
-    rows = docs.select(F.struct(*names).alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(first, F.col("id").eqNullSafe(F.col("doc_id")), "left_semi").dropDuplicates(["id"]).select("row.*")
+    the smallest doc_id (null last) stays, with all its columns.
+
+    Rows are told apart by doc_id and text, so different texts stay even if
+    their ids are null or repeat; of rows that repeat both, one stays."""
+    marked = stored(fingerprints(docs.select("doc_id", "text", doc_key().alias("key")), shingle, ("doc_id", "key")), "fingerprints")
+    grouped = _groups(marked, F.struct(F.col("doc_id").isNull(), "doc_id", "key"), distance)
+    first = grouped.groupBy("root").agg(F.min("first").alias("first")).select("first.key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), doc_key().alias("key"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
