@@ -7,7 +7,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficpulse.llm import bpe, decontaminate, line_dedup, quality_crf, quality_rules, secret_scan, sharding, simhash, token_store, warc
+from trafficpulse.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    language_model,
+    line_dedup,
+    periodic_runs,
+    quality_crf,
+    quality_rules,
+    secret_scan,
+    sharding,
+    simhash,
+    token_store,
+    warc,
+)
 from trafficpulse.llm.common import stored
 from trafficpulse.session import scratch_folder
 
@@ -99,3 +113,34 @@ def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in each text, the one with most periods, and
+    digests of all runs and of the text without their repetitions."""
+
+    def more_periods(a, b):
+        left, right = a["length"] * b["period"], b["length"] * a["period"]
+        return F.when(left != right, F.when(left > right, -1).otherwise(1)).when(a["start"] != b["start"], F.when(a["start"] < b["start"], -1).otherwise(1)).otherwise(
+            F.when(a["period"] < b["period"], -1).when(a["period"] > b["period"], 1).otherwise(0)
+        )
+
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = periodic_runs.find_runs(docs).withColumn("top", F.get(F.array_sort("runs", more_periods), F.lit(0)))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is, by a model that never saw the held-out seventh."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
