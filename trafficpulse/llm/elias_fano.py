@@ -16,9 +16,7 @@ class EliasFano:
         self.size = len(values)
         self.width = max(0, (int(limit) // max(1, self.size)).bit_length() - 1)
         values = values.astype(np.uint64)
-        bits = (values[:, None] >> np.arange(self.width, dtype=np.uint64)).astype(np.uint8) & 1
-        packed = np.packbits(bits.ravel(), bitorder="little").tobytes()
-        self.low = np.frombuffer(packed + bytes(16 - len(packed) % 8), "<u8")
+        self.low = self._packed(values & np.uint64((1 << self.width) - 1))
         high = (values >> np.uint64(self.width)).astype(np.int64)
         unary = np.zeros(self.size + (int(limit) >> self.width) + 2, bool)
         unary[high + np.arange(self.size)] = True
@@ -26,6 +24,19 @@ class EliasFano:
         self.length = len(unary)
         self._ones = self._zeros = None
 
+    def _packed(self, parts: np.ndarray) -> np.ndarray:
+        """Numbers of ``width`` bits side by side in 64-bit words."""
+        bit = np.arange(self.size) * self.width
+        word, shift = bit >> 6, (bit & 63).astype(np.uint64)
+        packed = np.zeros(self.size * self.width // 64 + 2, np.uint64)
+        if self.size and self.width:
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            packed[word[first]] = np.add.reduceat(parts << shift, first)
+            # The last number in a word may go on in the next one.
+            over = np.flatnonzero(shift + np.uint64(self.width) > 64)
+            packed[word[over] + 1] += parts[over] >> (np.uint64(64) - shift[over])
+        return packed
+
     def _select(self) -> tuple[np.ndarray, np.ndarray]:
         """Places of the ones and of the zeros, found when the numbers are first read."""
         if self._ones is None:
@@ -53,9 +64,11 @@ class EliasFano:
         high = np.minimum(high, len(zeros) - 1)
         place = np.where(high > 0, zeros[high - 1] - high + 1, 0).astype(np.int64)
         end = (zeros[high] - high).astype(np.int64)
+        # Numbers with the same high part are halved until one is left.
         open_ = np.flatnonzero(place < end)
         while len(open_):
-            open_ = open_[self._low(place[open_]) < low[open_]]
-            place[open_] += 1
+            middle = (place[open_] + end[open_]) >> 1
+            below = self._low(middle) < low[open_]
+            place[open_[below]], end[open_[~below]] = middle[below] + 1, middle[~below]
             open_ = open_[place[open_] < end[open_]]
         return place

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,28 +28,36 @@ STEPS = 2000
 SPACES = b" \t\n\x0b\x0c\r"
 #: Stands for the end of a text, and so also before its first word.
 END = np.uint64(1)
-#: Bytes of a hash that are sent: all for words, for longer n-grams what tells them apart within a bucket.
-WORD_BYTES, PHRASE_BYTES = 8, 5
-ASKED = "bucket int, block int, codes binary, counts binary"
-ANSWERED = "block int, bucket int, counts binary, total bigint, known bigint"
+#: What blocks ask of buckets and what they are told. Hashes and counts of all n-grams in a row follow each other;
+#: the lowest byte of each count stands apart, as the others are mostly zero and compress to nothing.
+ASKED = "bucket int, block int, codes binary, low binary, high binary"
+ANSWERED = "block int, bucket int, low binary, high binary, total bigint, known bigint"
 SCORED = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
-def in_planes(values: np.ndarray, width: int) -> bytes:
-    """The lowest ``width`` bytes of each number, all first bytes before all second ones."""
-    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+def in_rows(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut into one binary value for each stretch between two edges."""
+    width = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def from_planes(data: bytes, size: int) -> np.ndarray:
-    wide = np.zeros((size, 8), np.uint8)
-    if size:
-        planes = np.frombuffer(data, np.uint8).reshape(-1, size)
-        wide[:, : len(planes)] = planes.T
-    return wide.view("<u8").ravel()
+def from_rows(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """All values of a column made by ``in_rows``, and the bytes before each row."""
+    rows = pa.concat_arrays(column.chunks)
+    edges = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    return np.frombuffer(rows.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]].view(kind), edges - edges[0]
 
 
-def counts_in_planes(counts: np.ndarray) -> bytes:
-    return in_planes(counts, max(1, (int(counts.max(initial=0)).bit_length() + 7) // 8))
+def count_rows(counts: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    wide = counts.astype("<u8").view(np.uint8).reshape(-1, 8)
+    return in_rows(wide[:, :1], edges), in_rows(wide[:, 1:], edges)
+
+
+def counts_from(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of all rows, and the number of them before each row."""
+    low, edges = from_rows(table["low"], "u1")
+    wide = np.column_stack([low, from_rows(table["high"], "u1")[0].reshape(-1, 7)])
+    return wide.view("<u8").ravel().astype(np.int64), edges
 
 
 class NGrams:
@@ -86,7 +95,7 @@ class NGrams:
 def bucket_edges(codes: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's share of ascending hashes starts, and the end of the last."""
     width = (1 << 64) // buckets + 1
-    return np.searchsorted(codes, np.array([b * width for b in range(buckets)], np.uint64)).tolist() + [len(codes)]
+    return np.append(np.searchsorted(codes, np.array([b * width for b in range(buckets)], np.uint64)), len(codes))
 
 
 class Trie:
@@ -177,52 +186,39 @@ def score_texts(docs: DataFrame, learn: Column, columns: tuple[str, ...] = ("doc
     out = StructType(picked.schema.fields[:-2] + added.fields)
     asked, answered, scored = (to_arrow_schema(StructType.fromDDL(d)) for d in (ASKED, ANSWERED, SCORED))
 
+    # Of longer n-grams, 32 bits are sent: a bucket's share of hashes stays as
+    # small however large the corpus, so about one in a thousand counts is too high.
+    dropped = np.uint64(32 - (buckets - 1).bit_length())
+
     def ask(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
         grams = NGrams(rows["__text"].combine_chunks())
         words, phrases = grams.counts(rows["__learn"].to_numpy())
-        block, sent = rows["__block"][0].as_py(), []
-        codes, counts = grams.phrases[grams.by_code], phrases[grams.by_code]
-        width = np.uint64(max(0, 64 - 8 * PHRASE_BYTES - (buckets - 1).bit_length()))
-        edges = bucket_edges(codes, buckets)
-        for bucket in range(buckets):
-            part = slice(edges[bucket], edges[bucket + 1])
-            if part.stop > part.start:
-                sent.append((bucket, block, in_planes(codes[part] >> width, PHRASE_BYTES), counts_in_planes(counts[part])))
-        # Buckets of words have negative numbers. All answer, as each also knows how many words it has.
-        edges = bucket_edges(grams.words, buckets)
-        for bucket in range(buckets):
-            part = slice(edges[bucket], edges[bucket + 1])
-            sent.append((-1 - bucket, block, in_planes(grams.words[part], WORD_BYTES), counts_in_planes(words[part])))
-        return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*sent), asked.types)], schema=asked)
+        codes = grams.phrases[grams.by_code]
+        sent = []
+        for first, hashes, counts, sorted_codes in ((0, grams.words, words, grams.words), (buckets, (codes >> dropped).astype("<u4"), phrases[grams.by_code], codes)):
+            edges = bucket_edges(sorted_codes, buckets)
+            columns = [np.arange(first, first + buckets, dtype=np.int32), np.repeat(rows["__block"][0].as_py(), buckets), in_rows(hashes, edges), *count_rows(counts, edges)]
+            part = pa.Table.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, asked.types)], schema=asked)
+            # Buckets of words also tell how many words they have, so every block asks all of them.
+            sent.append(part.filter(pa.array(np.diff(edges) > 0)) if first else part)
+        return pa.concat_tables(sent)
 
     def answer(rows: pa.Table) -> pa.Table:
-        bucket = rows["bucket"][0].as_py()
-        codes = [one.as_py() for one in rows["codes"]]
-        sizes = [len(one) // (WORD_BYTES if bucket < 0 else PHRASE_BYTES) for one in codes]
-        _, group = np.unique(np.concatenate([from_planes(*one) for one in zip(codes, sizes)]), return_inverse=True)
-        del codes
-        counts = np.concatenate([from_planes(one.as_py(), size) for one, size in zip(rows["counts"], sizes)])
+        of_words = rows["bucket"][0].as_py() < buckets
+        counts, edges = counts_from(rows)
+        _, group = np.unique(from_rows(rows["codes"], "<u8" if of_words else "<u4")[0], return_inverse=True)
         sums = np.bincount(group, counts).astype(np.int64)
-        ends = np.cumsum(sizes)
-        found = [counts_in_planes(sums[group[end - size : end]]) for size, end in zip(sizes, ends)]
-        own = [int(sums.sum()), int(np.count_nonzero(sums))] if bucket < 0 else [0, 0]
-        values = [rows["block"].combine_chunks(), [bucket] * len(found), found, *([n] * len(found) for n in own)]
-        return pa.Table.from_arrays([v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(values, answered.types)], schema=answered)
+        own = (int(sums.sum()), int(np.count_nonzero(sums))) if of_words else (0, 0)
+        columns = [rows["block"], rows["bucket"], *count_rows(sums[group], edges), *(pa.array(np.full(rows.num_rows, n)) for n in own)]
+        return pa.Table.from_arrays(columns, schema=answered)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
         grams = NGrams(rows["__text"].combine_chunks())
-        by_bucket = {row["bucket"]: row for row in answers.to_pylist()}
-
-        def gathered(codes: np.ndarray, name) -> np.ndarray:
-            edges = bucket_edges(codes, buckets)
-            return np.concatenate([from_planes(by_bucket[name(b)]["counts"], n) for b in range(buckets) if (n := edges[b + 1] - edges[b])]).astype(np.int64)
-
-        words = gathered(grams.words, lambda b: -1 - b)
+        counts, _ = counts_from(answers.sort_by("bucket"))
+        words, by_code = np.split(counts, [len(grams.words)])
         phrases = np.empty(len(grams.phrases), np.int64)
-        phrases[grams.by_code] = gathered(grams.phrases[grams.by_code], lambda b: b)
-        tokens, known = (sum(row[name] for row in by_bucket.values()) for name in ("total", "known"))
+        phrases[grams.by_code] = by_code
+        tokens, known = (pc.sum(answers[name]).as_py() for name in ("total", "known"))
         n = rows.num_rows
         base = np.log10((words + 1.0) / (tokens + known + 1))
         found = [
