@@ -107,7 +107,9 @@ class Trie:
     numbers go on from those of the one before, so the whole level ascends."""
 
     def __init__(self, grams: NGrams, words: np.ndarray, phrases: np.ndarray, tokens: int, known: int):
-        pairs, triples = phrases[: len(grams.pair_word)], phrases[len(grams.pair_word) :]
+        # No n-gram occurs more often than its parts; counts that hold another's are cut to that.
+        pairs = np.minimum(phrases[: len(grams.pair_word)], np.minimum(words[grams.pair_before], words[grams.pair_word]))
+        triples = np.minimum(phrases[len(grams.pair_word) :], np.minimum(pairs[grams.triple_before], pairs[grams.triple_pair]))
         single = (words + 1.0) / (tokens + known + 1)
         double = (pairs + PRIORS[0] * single[grams.pair_word]) / (words[grams.pair_before] + PRIORS[0])
         triple = (triples + PRIORS[1] * double[grams.triple_pair]) / (pairs[grams.triple_before] + PRIORS[1])
