@@ -20,7 +20,7 @@ from trafficpulse.llm.elias_fano import EliasFano
 from trafficpulse.llm.words import find_words, mixed
 
 #: Bytes of text in a block, and bytes of text whose n-grams share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 4_000_000, 16_000_000
+BLOCK_BYTES, BUCKET_BYTES = 3_000_000, 16_000_000
 #: Imagined occurrences that are dealt out as the shorter context has it, for one and for two words of context.
 PRIORS = (300.0, 2.0)
 #: Steps of a stored log10 probability.
@@ -28,24 +28,41 @@ STEPS = 2000
 SPACES = b" \t\n\x0b\x0c\r"
 #: Stands for the end of a text, and so also before its first word.
 END = np.uint64(1)
-#: What blocks ask of buckets and what they are told. Hashes and counts of all n-grams in a row follow each other;
-#: the lowest byte of each count stands apart, as the others are mostly zero and compress to nothing.
-ASKED = "bucket int, block int, codes binary, low binary, high binary"
+#: What blocks ask of buckets and what they are told. Steps between ascending hashes, and counts, of all n-grams in a
+#: row follow each other; bytes that are mostly zero stand apart, where they compress to nothing.
+ASKED = "bucket int, block int, near binary, far binary, low binary, high binary"
 ANSWERED = "block int, bucket int, low binary, high binary, total bigint, known bigint"
 SCORED = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 
 
 def in_rows(values: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """The bytes of ``values``, cut into one binary value for each stretch between two edges."""
-    width = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
-    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer((edges * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+    """Lines of bytes, cut into one binary value for each stretch between two edges."""
+    offsets = (edges * values.shape[1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def from_rows(column: pa.ChunkedArray, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column made by ``in_rows``, and the bytes before each row."""
+def from_rows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of a column made by ``in_rows``, and the number of them before each row."""
     rows = pa.concat_arrays(column.chunks)
     edges = np.frombuffer(rows.buffers()[1], np.int32)[rows.offset : rows.offset + len(rows) + 1]
-    return np.frombuffer(rows.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]].view(kind), edges - edges[0]
+    return np.frombuffer(rows.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
+def step_rows(codes: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Ascending hashes as steps from one to the next, anew in each row."""
+    steps = np.diff(codes, prepend=codes.dtype.type(0))
+    first = edges[:-1][np.diff(edges) > 0]
+    steps[first] = codes[first]
+    wide = steps.view(np.uint8).reshape(-1, codes.itemsize)
+    return in_rows(wide[:, :-1], edges), in_rows(wide[:, -1:], edges)
+
+
+def codes_from(table: pa.Table, width: int) -> np.ndarray:
+    far, edges = from_rows(table["far"])
+    steps = np.column_stack([from_rows(table["near"])[0].reshape(-1, width - 1), far]).view(f"<u{width}").ravel()
+    sums = np.cumsum(steps, dtype=steps.dtype)
+    first = edges[:-1][np.diff(edges) > 0]
+    return sums - np.repeat(sums[first] - steps[first], np.diff(edges)[np.diff(edges) > 0])
 
 
 def count_rows(counts: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -55,8 +72,8 @@ def count_rows(counts: np.ndarray, edges: np.ndarray) -> tuple[pa.Array, pa.Arra
 
 def counts_from(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The counts of all rows, and the number of them before each row."""
-    low, edges = from_rows(table["low"], "u1")
-    wide = np.column_stack([low, from_rows(table["high"], "u1")[0].reshape(-1, 7)])
+    low, edges = from_rows(table["low"])
+    wide = np.column_stack([low, from_rows(table["high"])[0].reshape(-1, 7)])
     return wide.view("<u8").ravel().astype(np.int64), edges
 
 
@@ -199,7 +216,7 @@ def score_texts(docs: DataFrame, learn: Column, columns: tuple[str, ...] = ("doc
         sent = []
         for first, hashes, counts, sorted_codes in ((0, grams.words, words, grams.words), (buckets, (codes >> dropped).astype("<u4"), phrases[grams.by_code], codes)):
             edges = bucket_edges(sorted_codes, buckets)
-            columns = [np.arange(first, first + buckets, dtype=np.int32), np.repeat(rows["__block"][0].as_py(), buckets), in_rows(hashes, edges), *count_rows(counts, edges)]
+            columns = [np.arange(first, first + buckets, dtype=np.int32), np.repeat(rows["__block"][0].as_py(), buckets), *step_rows(hashes, edges), *count_rows(counts, edges)]
             part = pa.Table.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, asked.types)], schema=asked)
             # Buckets of words also tell how many words they have, so every block asks all of them.
             sent.append(part.filter(pa.array(np.diff(edges) > 0)) if first else part)
@@ -208,7 +225,7 @@ def score_texts(docs: DataFrame, learn: Column, columns: tuple[str, ...] = ("doc
     def answer(rows: pa.Table) -> pa.Table:
         of_words = rows["bucket"][0].as_py() < buckets
         counts, edges = counts_from(rows)
-        _, group = np.unique(from_rows(rows["codes"], "<u8" if of_words else "<u4")[0], return_inverse=True)
+        _, group = np.unique(codes_from(rows, 8 if of_words else 4), return_inverse=True)
         sums = np.bincount(group, counts).astype(np.int64)
         own = (int(sums.sum()), int(np.count_nonzero(sums))) if of_words else (0, 0)
         columns = [rows["block"], rows["bucket"], *count_rows(sums[group], edges), *(pa.array(np.full(rows.num_rows, n)) for n in own)]
