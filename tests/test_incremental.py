@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,10 @@ from tests.conftest import as_multiset
 from trafficpulse.operators.clean import clean_violations
 from trafficpulse.operators.quality import latest_record_per_id
 from trafficpulse.plans import incremental as I
-from trafficpulse.plans.jobs import clean_partitioned_by_date_job, read_raw
+from trafficpulse.operators.reports import PATTERN_REPORTS, PERIOD_REPORTS
+from trafficpulse.plans.jobs import clean_partitioned_by_date_job, read_long_form, read_raw
+from trafficpulse.schema import RAW_SCHEMA
+from trafficpulse.sources.parquet import write_reports
 from trafficpulse.sources.tables import table_path
 
 
@@ -101,3 +106,46 @@ def test_a_merge_reads_only_the_buckets_it_touches(spark, tiny, scratch):
     I.upsert_clean_by_id(spark, _raw(spark, tiny), scratch, bucket_ids=500)
     stored = I.read_upserted(spark, scratch)
     assert "dynamicpruning" in stored._jdf.queryExecution().executedPlan().toString()
+
+
+def _nine(spark, reports):
+    return as_multiset(read_long_form(spark, reports, [*PATTERN_REPORTS, *PERIOD_REPORTS]).collect())
+
+
+def test_reports_refreshed_in_several_runs_count_latest_versions(spark, small, scratch):
+    raw = _raw(spark, small)
+    table, reports = f"{scratch}/counted", f"{scratch}/reports"
+    assert I.refresh_corrected_reports(spark, raw, table, reports, max_files=1, bucket_ids=5000) == 1
+    # A run that stops before its files are recorded is made up for by the next.
+    assert I.refresh_corrected_reports(spark, raw, table, reports, max_files=1, bucket_ids=5000, commit=False) == 1
+    assert I.refresh_corrected_reports(spark, raw, table, reports, max_files=1, bucket_ids=5000) == 2
+    assert I.refresh_corrected_reports(spark, raw, table, reports, bucket_ids=5000) == 3
+    latest = latest_record_per_id(clean_violations(raw))
+    write_reports({name: report(latest) for name, report in (PATTERN_REPORTS | PERIOD_REPORTS).items()}, f"{scratch}/expected")
+    assert _nine(spark, reports) == _nine(spark, f"{scratch}/expected")
+    files = sum(len(found) for *_, found in os.walk(scratch))
+    assert I.refresh_corrected_reports(spark, raw, table, reports, bucket_ids=5000) == 3
+    assert sum(len(found) for *_, found in os.walk(scratch)) == files
+
+
+def test_counts_of_replaced_versions_are_taken_back(spark, scratch):
+    # Made-up landing files: corrections, a resend, and an offence that isn't kept.
+    rows = [
+        (1, "2025-10-01T08:00:00", "A", "Speeding", "Car", "Low", "2025-10-01 08:01:00", "f1"),
+        (2, "2025-10-01T09:00:00", "B", "Speeding", "Car", "Low", "2025-10-01 09:01:00", "f1"),
+        (1, "2025-10-01T08:00:00", "C", "Red Light", "Car", "High", "2025-10-02 08:00:00", "f2"),
+        (2, "2025-10-01T09:00:00", "B", "Speeding", "Car", "Low", "2025-10-02 09:01:00", "f2"),
+        (1, None, "A", "No Helmet", "Car", "Low", "2025-10-01 09:00:00", "f3"),
+        (2, None, "A", "Parking", "Car", "Low", "2025-10-04 09:00:00", "f3"),
+    ]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA.simpleString()[7:-1].replace("timestamp_ntz", "string").replace(":", " "))
+    raw = raw.withColumn("Received_At", F.col("Received_At").cast("timestamp_ntz"))
+    seen = []
+    for _ in range(3):
+        I.refresh_corrected_reports(spark, raw, f"{scratch}/counted", f"{scratch}/reports", max_files=1)
+        seen.append({(r.Location, r["count"]) for r in spark.read.parquet(f"{scratch}/reports/violations_per_location").collect()})
+    # The third file began to arrive before the second.
+    assert seen == [{("A", 1), ("B", 1)}, {("A", 1), ("B", 1)}, {("C", 1), ("B", 1)}]
+    empty = f"{scratch}/empty"
+    assert I.refresh_corrected_reports(spark, raw.limit(0), f"{empty}/counted", f"{empty}/reports") is None
+    assert _nine(spark, f"{empty}/reports") == []

@@ -78,7 +78,9 @@ def test_weekly_trend_counts_an_empty_week_as_zero(spark):
 
 def test_forecast_from_part_of_the_feed(spark, data_root):
     clean = clean_violations(read_raw(spark, table_path(f"{data_root}/sf0.01", "violation_records")))
-    early = clean.where("Received_At < '2025-10-15' and (Timestamp >= '2025-10-01' or Timestamp is null)")
+    early = clean.where("Received_At < '2025-10-15'")
+    assert early.where("Timestamp < '2025-10-01'").count() > 0  # misread dates before the feed began
     rows = hourly_count_forecast(early).collect()
     assert {r.forecast_date for r in rows} == {dt.date(2025, 10, 15) + dt.timedelta(days=i) for i in range(7)}
     assert {r.history_weeks for r in rows} == {2}
+    assert sum(r.expected_count for r in rows) > 0.45 * early.where("Timestamp >= '2025-10-01'").count()

@@ -24,6 +24,7 @@ from trafficpulse.functions.cleaning import (
     strip_spaces,
 )
 from trafficpulse.schema import (
+    ANY_SPACES,
     DAY_FIRST_FORMAT,
     FILL_VALUE,
     ISO_FORMAT,
@@ -97,6 +98,23 @@ def repair_event_times(raw: DataFrame) -> DataFrame:
     return read.withColumn("Timestamp", F.col("_repaired")).select(*raw.columns, "time_outcome")
 
 
+def repair_offence_spelling(raw: DataFrame, edits: int = 2) -> DataFrame:
+    """The clean table with offences that only their spelling kept out, and
+    ``type_outcome``: kept if plain cleaning keeps the row too, else repaired.
+
+    White space of any kind counts as a space and case doesn't matter. A text
+    within ``edits`` inserted, deleted or replaced characters of an offence
+    stands for it; the offences lie so far apart that none is that near to two.
+    One map-only stage: the distance is only worked out where the text isn't an
+    offence as it is, and stops at the limit."""
+    folded = F.upper(F.btrim(F.regexp_replace("Violation_Type", ANY_SPACES, " ")))
+    near = [F.when(F.levenshtein("_folded", F.lit(offence), edits) >= 0, F.lit(offence)) for offence in VALID_OFFENCES]
+    read = raw.withColumn("_folded", folded).withColumn("_offence", F.when(F.col("_folded").isin(*VALID_OFFENCES), F.col("_folded")).otherwise(F.coalesce(*near)))
+    outcome = F.when(offence_is_valid(), F.lit("kept")).otherwise(F.lit("repaired"))
+    found = read.where(F.col("_offence").isNotNull()).withColumn("type_outcome", outcome).withColumn("Violation_Type", F.col("_offence"))
+    return clean_violations(found).select(*raw.columns, "type_outcome")
+
+
 def offence_is_valid(raw_offence: str = "Violation_Type") -> F.Column:
     """Validation outcome of a raw offence, as cleaning decides it."""
     return is_valid_offence(normalize_text(raw_offence))

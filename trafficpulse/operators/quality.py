@@ -128,14 +128,21 @@ def late_arrival_profile(clean: DataFrame) -> DataFrame:
     )
 
 
+def arrival_order(row: str | None = None) -> Column:
+    """What tells the later of two rows of an id: the arrival time, then the content.
+
+    ``row`` names a struct column that holds the row."""
+    columns = ["Received_At", *CONTENT_COLUMNS, "Source_File"]
+    return F.struct(*[F.col(f"{row}.{c}" if row else c) for c in columns])
+
+
 def latest_record_per_id(clean: DataFrame) -> DataFrame:
     """For each id, its clean row with the greatest Received_At; rows sharing
     that arrival time are told apart by their content, so reruns agree.
 
     Ids hardly repeat, so reducing them before the shuffle saves nothing; the
     rows are clustered by id once and each id's latest is taken there."""
-    order = F.struct("Received_At", *CONTENT_COLUMNS, "Source_File")
-    latest = F.max_by(F.struct(*CLEAN_COLUMNS), order)
+    latest = F.max_by(F.struct(*CLEAN_COLUMNS), arrival_order())
     return clean.repartition("Violation_ID").groupBy("Violation_ID").agg(latest.alias("r")).select(
         *[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS]
     )

@@ -44,7 +44,7 @@ def slot_counts(clean: DataFrame) -> DataFrame:
     return count_by(feats, SLOT_KEYS)
 
 
-def _slot_period(slots: DataFrame) -> DataFrame:
+def slot_features(slots: DataFrame) -> DataFrame:
     """Day type and band derived from slot keys, with the period reports' labels for a missing time."""
     hour = F.col("hour")
     band_start = hour - F.pmod(hour, F.lit(3))
@@ -71,7 +71,7 @@ def _slot_period(slots: DataFrame) -> DataFrame:
 
 def _features(df: DataFrame, weight: str | None) -> DataFrame:
     if weight:
-        return _slot_period(df)
+        return slot_features(df)
     return with_period_features(with_calendar_features(df))
 
 

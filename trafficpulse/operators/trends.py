@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficpulse.functions.calendar import event_date, hour_of_day
 from trafficpulse.operators.quality import timed_after_arrival
+from trafficpulse.session import checkpoint_root
 
 
 def _dates_per_weekday(start: dt.date, end: dt.date) -> dict[int, int]:
@@ -55,20 +56,31 @@ def location_hour_anomalies(clean: DataFrame, start: dt.date, end: dt.date, z: f
     )
 
 
+def hourly_counts(clean: DataFrame) -> DataFrame:
+    """Offences per Location, date and hour, and the first arrival among them.
+
+    Rows timed after their arrival are misread and don't count. The counts are
+    stored, as forecasts derive the dates that they cover from them as well."""
+    timed = clean.where(F.col("Timestamp").isNotNull() & ~timed_after_arrival(0)).select(
+        "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour"), F.to_date("Received_At").alias("arrived")
+    )
+    checkpoint_root(clean.sparkSession)
+    return timed.groupBy("Location", "d", "hour").agg(F.count(F.lit(1)).alias("n"), F.min("arrived").alias("arrived")).checkpoint(eager=True)
+
+
 def hourly_count_forecast(clean: DataFrame, weeks: int = 4, as_of: dt.date | None = None) -> DataFrame:
     """Expected offences per location and hour for each day of the week after
     ``as_of`` (default: the last event date): the mean count of that weekly
     slot over the ``weeks`` weeks up to ``as_of``, or over those that the feed
     covers if it is younger (seasonal mean; slots never seen forecast zero and
-    are omitted). Rows timed after their arrival are misread and don't count."""
-    timed = clean.where(F.col("Timestamp").isNotNull() & ~timed_after_arrival()).select(
-        "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour")
-    )
-    last = timed.agg(F.max("d")).scalar() if as_of is None else F.lit(as_of)
-    days = F.datediff(last, timed.agg(F.min("d")).scalar()) + 1
+    are omitted). The feed covers the dates since its first arrival: a misread
+    date can lie long before that."""
+    hours = hourly_counts(clean)
+    last = hours.agg(F.max("d")).scalar() if as_of is None else F.lit(as_of)
+    days = F.datediff(last, hours.agg(F.coalesce(F.min("arrived"), F.min("d"))).scalar()) + 1
     covered = F.greatest(F.lit(1), F.least(F.lit(weeks), F.ceil(days / 7))).cast("int")
-    history = timed.where((F.col("d") > F.date_sub(last, 7 * weeks)) & (F.col("d") <= last))
-    slots = history.groupBy("Location", F.dayofweek("d").alias("dow"), "hour").agg(F.count(F.lit(1)).alias("n"))
+    history = hours.where((F.col("d") > F.date_sub(last, 7 * weeks)) & (F.col("d") <= last))
+    slots = history.groupBy("Location", F.dayofweek("d").alias("dow"), "hour").agg(F.sum("n").alias("n"))
     offset = F.pmod(F.col("dow") - F.dayofweek(last) - 1, F.lit(7)) + 1
     return slots.select(
         "Location",
@@ -129,11 +141,8 @@ def weekly_forecast_errors(clean: DataFrame, weeks: int = 4) -> DataFrame:
     count of an hour serves as its own actual value and, with a weight, as part
     of what is expected in the same hour of the following weeks, so both sides
     meet in one grouping without a join."""
-    timed = clean.where(F.col("Timestamp").isNotNull() & ~timed_after_arrival()).select(
-        "Location", event_date("Timestamp").alias("d"), hour_of_day("Timestamp").alias("hour")
-    )
-    last = timed.agg(F.max("d")).scalar()
-    hours = timed.groupBy("Location", "d", "hour").agg(F.count(F.lit(1)).alias("n"))
+    hours = hourly_counts(clean)
+    last = hours.agg(F.max("d")).scalar()
     later = hours.select("Location", "hour", "d", "n", F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("later"))
     cells = (
         later.groupBy("Location", F.date_add("d", F.col("later") * 7).alias("d"), "hour")
@@ -143,7 +152,7 @@ def weekly_forecast_errors(clean: DataFrame, weeks: int = 4) -> DataFrame:
         )
         .withColumn("week", F.floor(F.datediff(last, "d") / 7))
     )
-    full = timed.select("d").distinct().groupBy(F.floor(F.datediff(last, "d") / 7).alias("of")).count().where("count = 7")
+    full = hours.select("d").distinct().groupBy(F.floor(F.datediff(last, "d") / 7).alias("of")).count().where("count = 7")
     tested = (
         full.select(F.explode(F.sequence(F.col("of") - weeks, F.col("of") - 1)).alias("week"))
         .groupBy("week").count().where((F.col("count") == weeks) & (F.col("week") >= 0)).select("week")

@@ -1,6 +1,6 @@
-"""Restartable incremental loads of landing files into clean tables.
+"""Restartable incremental loads of landing files into clean tables and reports.
 
-Both jobs keep a small manifest table next to the data. A run writes its data
+All jobs keep a small manifest table next to the data. A run writes its data
 first and appends its manifest rows last; Spark commits an append only when
 the whole job succeeds, so a run that stops half-way leaves no manifest rows
 and its data is ignored by readers and redone by the next run.
@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficpulse.operators.clean import clean_violations
-from trafficpulse.operators.quality import CONTENT_COLUMNS
+from trafficpulse.operators.quality import CONTENT_COLUMNS, arrival_order, latest_record_per_id
+from trafficpulse.operators.reports import PATTERN_REPORTS, PERIOD_REPORTS, SLOT_KEYS, slot_counts
+from trafficpulse.plans.jobs import reports_from_slots
 from trafficpulse.schema import CLEAN_COLUMNS, RAW_SCHEMA
 from trafficpulse.session import checkpoint_root, use_utc
+from trafficpulse.sources.parquet import write_reports
 
 # One row per merged landing file (bucket NULL) and per rewritten bucket
 # (Source_File NULL), all rows of a run appended in one commit.
@@ -228,3 +231,61 @@ def incremental_clean_by_file(spark: SparkSession, raw: DataFrame, table_dir: st
     )
     manifest.write.mode("append").parquet(f"{table_dir}/_loads")
     return run
+
+
+# --- reports of the latest versions ----------------------------------------------
+
+def refresh_corrected_reports(spark: SparkSession, raw: DataFrame, table_dir: str, reports_dir: str, max_files: int | None = None,
+                              bucket_ids: int = BUCKET_IDS, commit: bool = True) -> int | None:
+    """Bring the nine stored reports up to date with landing files not yet counted.
+
+    Each record counts once, in its latest version. Only records of the new
+    files are looked at: where one replaces a version counted before, that
+    version's count is taken back. ``table_dir`` keeps the versions counted so
+    far, appended per run in id-range buckets, and the slot counts from which
+    all reports are summed; old versions are looked up only in the buckets that
+    new records fall in.
+
+    The files of a run are recorded last. A run that stops before that (as with
+    ``commit=False``) leaves the earlier counts in force, and the next run
+    counts the same files again from those. Returns the version of the reports,
+    or None while nothing was counted; without new files nothing is written."""
+    use_utc(spark)
+    checkpoint_root(spark)
+    manifest = _read_or_empty(spark, f"{table_dir}/_merged", MERGE_MANIFEST)
+    last = manifest.agg(F.max_by(F.struct("version", "run"), "version").alias("r")).first()["r"]
+    chosen = _next_batches(raw, manifest, max_files).checkpoint(eager=True)
+    if last is not None and chosen.isEmpty():
+        return last.version
+    arrived = _rows_of(raw, chosen).join(chosen.select("Source_File"), "Source_File", "left_semi").select(*raw.columns)
+    new = latest_record_per_id(clean_violations(arrived)).withColumn("bucket", _bucket_of(bucket_ids)).checkpoint(eager=True)
+    touched = new.select("bucket").distinct()
+    records = F.struct(*CLEAN_COLUMNS)
+    changed = new.select("Violation_ID", "bucket", records.alias("new"), F.lit(None).cast(new.select(*CLEAN_COLUMNS).schema).alias("old"))
+    if last is not None:
+        parts = manifest.where(F.col("bucket").isNotNull()).select("bucket", "run").join(touched, "bucket", "left_semi")
+        stored = _read_parts(spark, table_dir, parts).join(new.select("Violation_ID"), "Violation_ID", "left_semi")
+        counted = latest_record_per_id(stored).select("Violation_ID", records.alias("old"))
+        later = F.col("old").isNull() | (arrival_order("new") > arrival_order("old"))
+        changed = changed.drop("old").join(counted, "Violation_ID", "left").where(later)
+    changed = changed.checkpoint(eager=True)
+
+    run = "r" + uuid.uuid4().hex
+    changed.select("new.*", "bucket", F.lit(run).alias("run")).write.mode("append").partitionBy("bucket", "run").parquet(f"{table_dir}/data")
+    taken_back = slot_counts(changed.where(F.col("old").isNotNull()).select("old.*")).withColumn("count", -F.col("count"))
+    slots = slot_counts(changed.select("new.*")).unionByName(taken_back)
+    if last is not None:
+        slots = slots.unionByName(spark.read.parquet(f"{table_dir}/slots/run={last.run}"))
+    slots = slots.groupBy(*SLOT_KEYS).agg(F.sum("count").alias("count")).where("count <> 0")
+    slots.write.parquet(f"{table_dir}/slots/run={run}")
+    write_reports(reports_from_slots(spark.read.parquet(f"{table_dir}/slots/run={run}"), [*PATTERN_REPORTS, *PERIOD_REPORTS]), reports_dir)
+    if not commit or chosen.isEmpty():
+        return last and last.version
+    version = last.version + 1 if last else 1
+    files = chosen.select("Source_File", "batch_start", F.lit(version).cast("long").alias("version"), F.lit(None).cast("long").alias("bucket"), F.lit(run).alias("run"))
+    buckets = changed.select("bucket").distinct().select(
+        F.lit(None).cast("string").alias("Source_File"), F.lit(None).cast("timestamp_ntz").alias("batch_start"),
+        F.lit(version).cast("long").alias("version"), "bucket", F.lit(run).alias("run"),
+    )
+    files.unionByName(buckets).write.mode("append").parquet(f"{table_dir}/_merged")
+    return version

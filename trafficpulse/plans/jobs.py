@@ -52,7 +52,8 @@ def _slot_base(clean: DataFrame) -> DataFrame:
     return slot_counts(clean).checkpoint(eager=True)
 
 
-def _reports_from_slots(slots: DataFrame, names) -> dict[str, DataFrame]:
+def reports_from_slots(slots: DataFrame, names) -> dict[str, DataFrame]:
+    """The named reports, summed up from the slot aggregate."""
     reports = {}
     for name in names:
         if name == "violations_crosstab":
@@ -76,7 +77,7 @@ def pattern_reports_job(spark: SparkSession, clean_path: str, base_dir: str) ->
     from the stored clean table; returns them in long form."""
     use_utc(spark)
     slots = _slot_base(spark.read.parquet(clean_path))
-    write_reports(_reports_from_slots(slots, PATTERN_REPORTS), base_dir)
+    write_reports(reports_from_slots(slots, PATTERN_REPORTS), base_dir)
     return read_long_form(spark, base_dir, PATTERN_REPORTS)
 
 
@@ -85,7 +86,7 @@ def period_reports_job(spark: SparkSession, clean_path: str, base_dir: str) -> D
     the stored clean table; returns them in long form."""
     use_utc(spark)
     slots = _slot_base(spark.read.parquet(clean_path))
-    write_reports(_reports_from_slots(slots, PERIOD_REPORTS), base_dir)
+    write_reports(reports_from_slots(slots, PERIOD_REPORTS), base_dir)
     return read_long_form(spark, base_dir, PERIOD_REPORTS)
 
 
@@ -98,7 +99,7 @@ def nine_reports_job(spark: SparkSession, raw_path: str, clean_path: str, base_d
     clean_job(spark, raw_path, clean_path)
     slots = _slot_base(spark.read.parquet(clean_path))
     names = list(PATTERN_REPORTS) + list(PERIOD_REPORTS)
-    write_reports(_reports_from_slots(slots, names), base_dir)
+    write_reports(reports_from_slots(slots, names), base_dir)
     return read_long_form(spark, base_dir, names)
 
 

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.csvline import line_problem
+from trafficpulse.operators import activity as A
 from trafficpulse.operators import clean as C
+from trafficpulse.operators import history as H
 from trafficpulse.operators import quality as Q
 from trafficpulse.operators import reports as R
 from trafficpulse.operators import stats as S
@@ -60,6 +62,13 @@ def repair_event_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def offence_spelling_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the clean table with misspelled offences recovered; returns it read back."""
+    out = scratch_folder(spark, "offence_spelling_repair")
+    write_parquet(C.repair_offence_spelling(_raw(spark, tables_dir)), out)
+    return spark.read.parquet(out)
+
+
 def _stored_clean(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     base = scratch_folder(spark, name)
     clean_path = J.clean_job(spark, table_path(tables_dir, "violation_records"), f"{base}/clean")
@@ -108,6 +117,15 @@ def upsert_clean_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.read_upserted(spark, table)
 
 
+def corrected_reports_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports that count each record in its latest version, refreshed twice: from
+    the first landing file, then from all others. Returns them in long form."""
+    base = scratch_folder(spark, "corrected_reports_refresh")
+    for max_files in (1, None):
+        I.refresh_corrected_reports(spark, _raw(spark, tables_dir), f"{base}/counted", f"{base}/reports", max_files)
+    return J.read_long_form(spark, f"{base}/reports", [*R.PATTERN_REPORTS, *R.PERIOD_REPORTS])
+
+
 def incremental_clean_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the clean rows of every not-yet-loaded file; returns the table."""
     table = scratch_folder(spark, "incremental_clean_by_file")
@@ -300,6 +318,28 @@ def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_forecast_errors(_clean(spark, tables_dir))
 
 
+def location_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells in which a location's offences follow each other ten times as fast as usual."""
+    return A.location_bursts(Q.latest_record_per_id(_clean(spark, tables_dir)), *FEED_SPAN)
+
+
+def location_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates on which a location's daily offence level shifted lastingly."""
+    return A.location_change_points(Q.latest_record_per_id(_clean(spark, tables_dir)), *FEED_SPAN)
+
+
+def reports_as_known_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine reports as they stood each Monday, to explain figures published earlier."""
+    return H.reports_as_known_weekly(_clean(spark, tables_dir))
+
+
+def distinct_ids_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one sketch of record ids per arrival date; returns the estimate for every range of dates."""
+    out = scratch_folder(spark, "distinct_ids_any_period")
+    write_parquet(H.arrival_sketches(_clean(spark, tables_dir)), out)
+    return H.distinct_ids_any_period(spark.read.parquet(out))
+
+
 # --- feed quality ------------------------------------------------------------------------
 
 def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -308,6 +308,13 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY Violation_ID
 SELECT Violation_ID, Timestamp, Location, Violation_Type, Vehicle_Type, Severity, Received_At, Source_File
 FROM ranked WHERE r = 1"""
 
+# Clean rows of which each id has only its latest.
+LATEST_CTE = CLEAN_CTE.replace("clean AS", "arrived AS", 1) + f""",
+clean AS (SELECT * FROM arrived QUALIFY row_number() OVER (PARTITION BY Violation_ID
+                                                       ORDER BY Received_At DESC, {_CONTENT_DESC}, Source_File DESC) = 1)"""
+
+CORRECTED_REPORTS_LONG_SQL = NINE_REPORTS_LONG_SQL.replace(CLEAN_CTE, LATEST_CTE)
+
 UPSERT_CLEAN_BY_ID_SQL = "WITH " + CLEAN_CTE + f""",
 batches AS (SELECT Source_File, min(Received_At) AS batch_start FROM violation_records GROUP BY Source_File),
 ranked AS (SELECT c.*, row_number() OVER (PARTITION BY Violation_ID
@@ -378,7 +385,7 @@ FORECAST_BACKTEST_SQL = "WITH " + CLEAN_CTE + """,
 timed AS (
   SELECT Location, CAST(Timestamp AS DATE) AS d, hour(Timestamp) AS h, count(*) AS n
   FROM clean
-  WHERE Timestamp IS NOT NULL AND (Received_At IS NULL OR Timestamp <= Received_At + INTERVAL 5 MINUTE)
+  WHERE Timestamp IS NOT NULL AND (Received_At IS NULL OR Timestamp <= Received_At)
   GROUP BY ALL
 ),
 weeks AS (
@@ -450,3 +457,38 @@ SELECT Violation_ID, CAST(r AS TIMESTAMP) AS Timestamp, Location, Violation_Type
        CASE WHEN r IS NULL THEN 'unreadable' WHEN Timestamp IS NULL THEN 'recovered' WHEN r = Timestamp THEN 'kept'
             ELSE 'corrected' END AS time_outcome
 FROM repaired"""
+
+
+LOCATION_BURSTS_SQL = "WITH " + LATEST_CTE + """,
+timed AS (
+  SELECT Location, Timestamp AS t, count(*) OVER (PARTITION BY Location) AS n FROM clean
+  WHERE Timestamp >= '2025-10-01' AND Timestamp < '2026-01-01'
+),
+gaps AS (
+  SELECT *, CAST(epoch_us(t) - epoch_us(lag(t) OVER (PARTITION BY Location ORDER BY t)) AS HUGEINT) * n * 10
+            <= CAST(92 AS HUGEINT) * 86400000000 AS near
+  FROM timed
+),
+spells AS (
+  SELECT *, sum(CASE WHEN near THEN 0 ELSE 1 END) OVER (PARTITION BY Location ORDER BY t ROWS UNBOUNDED PRECEDING) AS spell
+  FROM (SELECT *, row_number() OVER (PARTITION BY Location ORDER BY t, coalesce(near, false)) AS r FROM gaps)
+)
+SELECT Location, min(t) AS burst_start, max(t) AS burst_end, count(*) AS count
+FROM spells GROUP BY Location, spell HAVING count(*) >= 5"""
+
+# Spellings folded and compared with every offence, row by row.
+OFFENCE_SPELLING_REPAIR_SQL = "WITH " + CLEAN_CTE.replace(
+    "FROM violation_records\n  WHERE upper(trim(Violation_Type, ' ')) IN", "FROM repaired\n  WHERE offence IN"
+).replace("upper(trim(Violation_Type, ' ')) AS Violation_Type", "offence AS Violation_Type").replace(
+    "    Source_File\n", """    Source_File,
+    CASE WHEN upper(trim(Violation_Type, ' ')) IN ('SPEEDING', 'RED LIGHT', 'ILLEGAL U-TURN', 'NO HELMET')
+         THEN 'kept' ELSE 'repaired' END AS type_outcome\n"""
+).replace("clean AS (", """folded AS (
+  SELECT *, upper(trim(regexp_replace(Violation_Type, '[\\t-\\r\\x1c-\\x20\\x{85}\\p{Z}]+', ' ', 'g'), ' ')) AS f FROM violation_records
+),
+repaired AS (
+  SELECT * EXCLUDE f, (SELECT min(o) FROM (VALUES ('SPEEDING'), ('RED LIGHT'), ('ILLEGAL U-TURN'), ('NO HELMET')) AS v(o)
+                       WHERE levenshtein(f, o) <= 2) AS offence
+  FROM folded
+),
+clean AS (""", 1) + "\nSELECT * FROM clean"

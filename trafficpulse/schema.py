@@ -26,6 +26,9 @@ RAW_SCHEMA = T.StructType(
 # The four offences that validation keeps, in their normalized spelling.
 VALID_OFFENCES = ("SPEEDING", "RED LIGHT", "ILLEGAL U-TURN", "NO HELMET")
 
+# White space of any kind: ASCII controls and separators, next line, and Unicode's spaces.
+ANY_SPACES = r"[\t-\r\x1c-\x20\x{85}\p{Z}]+"
+
 # Exact strings (besides NULL) that mean "missing" in Location and Vehicle_Type.
 MISSING_SENTINELS = ("NULL", "N/A")
 
