@@ -150,16 +150,24 @@ class TestItems:
         open_ = list(self.windows(words))
         while open_:
             item, start, end = open_.pop()
-            inside = words[start:end]
+            # A copy spans ``most`` words at most. Long windows are aligned a few copies' lengths at a time.
+            slack = int(self.sizes[item]) // 4 + 4
+            most = int(self.sizes[item]) + slack
+            stop = min(end, start + 4 * most)
+            inside = words[start:stop]
             present[inside] = True
             shared = int(present[self.items[item]].sum())
             present[inside] = False
-            if MATCH * shared < self.least[item]:
-                continue
-            score, first, stop = align(self.items[item], inside)
-            if score >= self.least[item]:
-                yield self.ids[item], score / (MATCH * len(self.items[item])), start + first, start + stop
-                open_ += [(item, start, start + first), (item, start + stop, end)]
+            score, first, last = align(self.items[item], inside) if MATCH * shared >= self.least[item] else (0, 0, 0)
+            if score < self.least[item]:
+                if stop < end:
+                    open_.append((item, stop - most, end))
+            elif stop < end and first > slack and first + most > len(inside):
+                # The copy may go on beyond this part, so the next one begins just before it.
+                open_ += [(item, start, start + first), (item, start + first - slack, end)]
+            else:
+                yield self.ids[item], score / (MATCH * len(self.items[item])), start + first, start + last
+                open_ += [(item, start, start + first), (item, start + last, end)]
 
 
 def blocks_of(benchmark: DataFrame) -> Iterator[TestItems]:
