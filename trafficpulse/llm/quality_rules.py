@@ -26,7 +26,7 @@ MEASURES = {
 }
 #: Spreads (between the quartiles) beyond a quartile at which a text is an outlier.
 REACH = 5.0
-#: Documents a group needs for limits of its own.
+#: Weight of what is usual in the wider group, in documents of the group itself.
 GROUP_DOCUMENTS = 200
 
 
@@ -64,7 +64,11 @@ def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 def group_limits(measured: DataFrame, reach: float = REACH, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """For each lang and source: the lowest and highest usual value of every
-    measure, as columns low_NAME and high_NAME."""
+    measure, as columns low_NAME and high_NAME.
+
+    The quartiles of a group are blended with those of its language, and these
+    with those of all texts. The wider group weighs as much as
+    ``group_documents`` documents, so its say fades smoothly as a group grows."""
     sketches = [F.kll_sketch_agg_double(F.try_divide(m, "n_words")).alias(m) for m in MEASURES]
     groups = stored(measured.where("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *sketches), "quality-sketches")
     merged = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES)]
@@ -77,10 +81,11 @@ def group_limits(measured: DataFrame, reach: float = REACH, group_documents: int
     )
 
     def quantile(name: str, at: float):
-        sketch = F.when(F.col("own.n") >= group_documents, F.col(f"own.{name}")).when(
-            F.col("lang.n") >= group_documents, F.col(f"lang.{name}")
-        ).otherwise(F.col(f"all.{name}"))
-        return F.kll_sketch_get_quantile_double(sketch, F.lit(at))
+        own, lang, every = (F.kll_sketch_get_quantile_double(F.col(f"{level}.{name}"), F.lit(at)) for level in ("own", "lang", "all"))
+        return blended("own", own, blended("lang", lang, every))
+
+    def blended(level: str, value, wider):
+        return (F.col(f"{level}.n") * value + group_documents * wider) / (F.col(f"{level}.n") + group_documents)
 
     limits = []
     for name, least in MEASURES.items():

@@ -1,7 +1,7 @@
 """Even shards by consistent hashing with bounded loads.
 
-The ring has a fixed number of cells. Every shard owns several virtual nodes,
-each at one cell; a row belongs to the first virtual node clockwise from the
+The ring has a fixed number of cells, enough for a thousand shards. Every shard
+owns several virtual nodes, each at one cell; a row belongs to the first virtual node clockwise from the
 cell its id hashes to. A shard takes no more than its share of the rows: what
 a full shard can't take moves on clockwise to the next one with room. Row
 counts therefore differ by one at most, while nearly all rows stay where plain
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from trafficpulse.llm.common import stored
 
+#: Cells of the ring, a power of two. The driver holds a count for each.
+CELLS = 1 << 17
 #: Rows that one window group ranks, about; cells with more are cut into lanes.
 LANE_ROWS = 50_000
 #: Copies of one row that a single task writes out.
@@ -23,7 +25,7 @@ COPIES_PER_TASK = 100_000
 
 
 def _cell(value: Column, cells: int) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(cells)).cast("int")
+    return F.shiftrightunsigned(F.xxhash64(value), 65 - cells.bit_length()).cast("int")
 
 
 def ring_owners(spark, shards: int, virtual_nodes: int, cells: int) -> list[int]:
@@ -35,7 +37,7 @@ def ring_owners(spark, shards: int, virtual_nodes: int, cells: int) -> list[int]
             _cell(F.concat_ws("/", F.lit("node"), F.col("id") % shards, F.floor(F.col("id") / shards)), cells).alias("cell"),
         )
         .groupBy("cell")
-        .agg(F.min("shard").alias("shard"))
+        .agg(F.min_by("shard", F.xxhash64("cell", "shard")).alias("shard"))
         .collect()
     )
     at = {r.cell: r.shard for r in nodes}
@@ -81,7 +83,6 @@ def assign_shards(
     docs: DataFrame,
     shards: int = 16,
     virtual_nodes: int = 256,
-    cells: int = 16_384,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -92,8 +93,8 @@ def assign_shards(
     Repeated ids and repeated rows are placed one by one, so one id that holds
     a third of all rows is spread as well. An empty table gives no rows; other
     columns of ``docs`` are not read. The driver holds one count per ring cell,
-    never more than ``cells``."""
-    spark = docs.sparkSession
+    never more than ``CELLS``."""
+    spark, cells = docs.sparkSession, CELLS
     content = F.coalesce(docs[text], F.lit(""))
     rows = docs.select(
         docs[doc_id].alias("doc_id"),
