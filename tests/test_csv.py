@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
 from trafficpulse.functions.csvline import line_problem
-from trafficpulse.schema import CSV_HEADER, FEED_SCHEMA
+from trafficpulse.schema import CSV_HEADER, FEED_COLUMNS, FEED_SCHEMA
 from trafficpulse.sources.csv import read_feed_csv, scan_csv, write_csv
 from trafficpulse.sources.parquet import write_reports
 from trafficpulse.sources.tables import read_csv_lines
@@ -175,3 +175,17 @@ def test_generated_rows_round_trip(spark, rows):
     write_csv(spark.createDataFrame(rows, FEED_SCHEMA), f"{out}/csv")
     back = scan_csv(spark, f"{out}/csv", schema=FEED_SCHEMA)
     assert as_multiset(back.collect()) == as_multiset(rows)
+
+
+def test_reader_infers_column_types(spark, scratch):
+    # Made-up deliveries: with a day-first time the column stays text, with ISO times alone it is read as times.
+    mixed = [(1, "2025-10-27T08:05:00", "Elm St", "Speeding", None, "Low"), (2, "27/10/2025 08:06", None, "NULL", "Car", "High")]
+    for name, rows, time_type in (("mixed", mixed, "string"), ("iso", mixed[:1], "timestamp")):
+        write_csv(spark.createDataFrame(rows, FEED_SCHEMA), f"{scratch}/{name}")
+        found = scan_csv(spark, f"{scratch}/{name}")
+        assert found.dtypes == [("Violation_ID", "int"), ("Timestamp", time_type), *[(c, "string") for c in FEED_COLUMNS[2:]]]
+    rows = {tuple(r) for r in scan_csv(spark, f"{scratch}/mixed").collect()}
+    assert rows == set(mixed)  # an empty field is NULL, the text NULL stays text
+    large = [(3_000_000_000, *mixed[0][1:])]
+    write_csv(spark.createDataFrame(large, FEED_SCHEMA), f"{scratch}/large")
+    assert scan_csv(spark, f"{scratch}/large").dtypes[0] == ("Violation_ID", "bigint")
