@@ -20,7 +20,7 @@ from trafficpulse.llm.elias_fano import EliasFano
 from trafficpulse.llm.words import find_words, mixed
 
 #: Bytes of text in a block, and bytes of text whose n-grams share a bucket.
-BLOCK_BYTES, BUCKET_BYTES = 3_000_000, 16_000_000
+BLOCK_BYTES, BUCKET_BYTES = 3_000_000, 8_000_000
 #: Imagined occurrences that are dealt out as the shorter context has it, for one and for two words of context.
 PRIORS = (300.0, 2.0)
 #: Steps of a stored log10 probability.
