@@ -63,6 +63,19 @@ def test_bursts_cross_midnight_and_dates_without_bursts(spark):
     ]
 
 
+def test_silences_account_for_every_offence(spark):
+    # Made-up offences: A reports every hour but for ten days, B once, C only outside the span.
+    start, end = dt.datetime(2025, 10, 1), dt.date(2025, 12, 31)
+    hours = [h for h in range(92 * 24) if not 30 * 24 <= h < 40 * 24]
+    rows = [("A", start + dt.timedelta(hours=h, minutes=30)) for h in hours for _ in range(2)]
+    rows += [("B", start), ("B", None), ("C", dt.datetime(2026, 1, 1))]
+    df = spark.createDataFrame(rows, "Location string, Timestamp timestamp")
+    every = activity.location_outages(df, start.date(), end, least=0.0).groupBy("Location").agg(F.sum("expected")).collect()
+    assert dict(map(tuple, every)) == pytest.approx({"A": 2 * len(hours), "B": 1})
+    (found,) = activity.location_outages(df, start.date(), end).collect()
+    assert (found.Location, found.silence_start, found.silence_end) == ("A", dt.datetime(2025, 10, 30, 23, 30), dt.datetime(2025, 11, 10, 0, 30))
+
+
 def test_level_changes_equal_trying_all_splits():
     draw = np.random.default_rng(2)
     for least in (2, 3):

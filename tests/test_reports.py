@@ -68,7 +68,9 @@ STATED = {
     "clean_partitioned_by_date": S.CLEAN_PARTITIONED_BY_DATE_SQL,
     "incremental_clean_by_file": S.CLEAN_VIOLATION_RECORDS_SQL,
     "corrected_reports_refresh": S.CORRECTED_REPORTS_LONG_SQL,
+    "curated_reports_job": S.CURATED_REPORTS_LONG_SQL,
     "location_bursts": S.LOCATION_BURSTS_SQL,
+    "location_outages": S.LOCATION_OUTAGES_SQL,
     "offence_spelling_repair": S.OFFENCE_SPELLING_REPAIR_SQL,
     "latest_record_per_id": S.LATEST_RECORD_PER_ID_SQL,
     "upsert_clean_by_id": S.UPSERT_CLEAN_BY_ID_SQL,

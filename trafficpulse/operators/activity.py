@@ -1,4 +1,4 @@
-"""How a location's offences come and go: sudden bursts and lasting changes of level."""
+"""How a location's offences come and go: sudden bursts, silences and lasting changes of level."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficpulse.functions.calendar import event_date
+from trafficpulse.session import checkpoint_root
+
+HOUR = 3_600_000_000
+WEEK_HOURS = 168
 
 
 def location_bursts(records: DataFrame, start: dt.date, end: dt.date, least: int = 5, speed: int = 10) -> DataFrame:
@@ -45,6 +49,48 @@ def location_bursts(records: DataFrame, start: dt.date, end: dt.date, least: int
     ).where(F.col("count") >= least).drop("burst")
 
 
+def location_outages(records: DataFrame, start: dt.date, end: dt.date, least: float = 8.0) -> DataFrame:
+    """Silences in which at least ``least`` offences were to be expected:
+    Location, silence_start, silence_end and expected.
+
+    A silence lies between two offences of a location, or between one and the
+    edge of the span from ``start`` to ``end``. What is expected adds up the
+    location's usual rates in the hours of the week, an hour only partly inside
+    counting in proportion; over all silences it is the number of offences.
+
+    Offences at the same second are merged before the shuffle, so a location
+    has at most as many moments as the span has seconds, however busy it is."""
+    checkpoint_root(records.sparkSession)
+    days = (end - start).days + 1
+    since = F.unix_micros("Timestamp") - F.unix_micros(F.lit(start).cast("timestamp"))
+    inside = records.where(event_date("Timestamp").between(F.lit(start), F.lit(end)))
+    moments = inside.groupBy("Location", since.alias("at")).agg(F.count("*").alias("n")).checkpoint(eager=True)
+
+    slot = F.floor(F.col("at") / HOUR) % WEEK_HOURS
+    dates = F.floor((days - 1 - F.floor(F.col("slot") / 24)) / 7) + 1
+    rates = moments.groupBy("Location", slot.alias("slot")).agg(F.sum("n").alias("n")).withColumn("rate", F.col("n") / dates)
+    usual = rates.groupBy("Location").agg(F.collect_list(F.struct("slot", "rate")).alias("usual"), F.max("rate").alias("most"))
+
+    of_place = Window.partitionBy("Location").orderBy("at")
+    after = F.struct(F.col("at").alias("from"), F.coalesce(F.lead("at").over(of_place), F.lit(days * 24 * HOUR)).alias("to"))
+    first = F.when(F.lag("at").over(of_place).isNull(), F.struct(F.lit(0).cast("long").alias("from"), F.col("at").alias("to")))
+    silences = moments.select("Location", F.array_compact(F.array(after, first)).alias("silences")).select("Location", F.inline("silences"))
+
+    def spent(at: str, slot: Column) -> Column:
+        """Hours of a slot of the week that have passed at a time."""
+        weeks, rest = F.floor(F.col(at) / (WEEK_HOURS * HOUR)), F.col(at) % (WEEK_HOURS * HOUR)
+        return weeks + F.least(F.greatest(rest / HOUR - slot, F.lit(0.0)), F.lit(1.0))
+
+    expected = F.aggregate("usual", F.lit(0.0), lambda total, u: total + u["rate"] * (spent("to", u["slot"]) - spent("from", u["slot"])))
+    # Most silences are too short even at the location's busiest hour.
+    long_enough = (F.col("to") - F.col("from")) / HOUR * F.col("most") >= least - 1e-6
+    found = silences.join(usual, "Location").where(long_enough).withColumn("expected", expected).where(F.round("expected", 9) >= least)
+    clock = F.unix_micros(F.lit(start).cast("timestamp"))
+    return found.select(
+        "Location", F.timestamp_micros(clock + F.col("from")).alias("silence_start"), F.timestamp_micros(clock + F.col("to")).alias("silence_end"), "expected"
+    )
+
+
 def level_changes(counts: np.ndarray, least: int = 7) -> list[list[tuple[int, float, float]]]:
     """For each series (row) of daily counts, where its level changes: (day,
     mean before, mean after).

@@ -98,9 +98,10 @@ def repair_event_times(raw: DataFrame) -> DataFrame:
     return read.withColumn("Timestamp", F.col("_repaired")).select(*raw.columns, "time_outcome")
 
 
-def repair_offence_spelling(raw: DataFrame, edits: int = 2) -> DataFrame:
-    """The clean table with offences that only their spelling kept out, and
-    ``type_outcome``: kept if plain cleaning keeps the row too, else repaired.
+def respell_offences(raw: DataFrame, edits: int = 2) -> DataFrame:
+    """The raw rows that mean one of the valid offences, with that offence as
+    Violation_Type and all else as it was, and ``type_outcome``: kept if plain
+    cleaning keeps the row too, else repaired.
 
     White space of any kind counts as a space and case doesn't matter. A text
     within ``edits`` inserted, deleted or replaced characters of an offence
@@ -112,7 +113,12 @@ def repair_offence_spelling(raw: DataFrame, edits: int = 2) -> DataFrame:
     read = raw.withColumn("_folded", folded).withColumn("_offence", F.when(F.col("_folded").isin(*VALID_OFFENCES), F.col("_folded")).otherwise(F.coalesce(*near)))
     outcome = F.when(offence_is_valid(), F.lit("kept")).otherwise(F.lit("repaired"))
     found = read.where(F.col("_offence").isNotNull()).withColumn("type_outcome", outcome).withColumn("Violation_Type", F.col("_offence"))
-    return clean_violations(found).select(*raw.columns, "type_outcome")
+    return found.select(*raw.columns, "type_outcome")
+
+
+def repair_offence_spelling(raw: DataFrame, edits: int = 2) -> DataFrame:
+    """The clean table with offences that only their spelling kept out, and ``type_outcome``."""
+    return clean_violations(respell_offences(raw, edits)).select(*raw.columns, "type_outcome")
 
 
 def offence_is_valid(raw_offence: str = "Violation_Type") -> F.Column:

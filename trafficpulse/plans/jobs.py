@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficpulse.operators.clean import clean_violations, rejected_rows
+from trafficpulse.operators.curate import name_sites, repaired_records
 from trafficpulse.operators.reports import (
     PATTERN_REPORTS,
     PERIOD_REPORTS,
@@ -20,7 +21,7 @@ from trafficpulse.operators.reports import (
     violations_crosstab,
 )
 from trafficpulse.schema import RAW_SCHEMA
-from trafficpulse.session import checkpoint_root, use_utc
+from trafficpulse.session import checkpoint_root, scratch_folder, use_utc
 from trafficpulse.sources.csv import read_feed_csv
 from trafficpulse.sources.parquet import report_path, write_parquet, write_reports
 
@@ -97,12 +98,29 @@ def nine_reports_job(spark: SparkSession, raw_path: str, clean_path: str, base_d
     The raw scan feeds only the clean write; the reports come from one scan of
     four clean columns into the slot aggregate."""
     clean_job(spark, raw_path, clean_path)
+    return _all_reports(spark, clean_path, base_dir)
+
+
+def _all_reports(spark: SparkSession, clean_path: str, base_dir: str) -> DataFrame:
     slots = _slot_base(spark.read.parquet(clean_path))
     names = list(PATTERN_REPORTS) + list(PERIOD_REPORTS)
     write_reports(reports_from_slots(slots, names), base_dir)
     return read_long_form(spark, base_dir, names)
 
 
+def curated_reports_job(spark: SparkSession, raw_path: str, curated_path: str, base_dir: str) -> DataFrame:
+    """Write the curated table, one repaired row per record, and all nine reports
+    from it; returns them in long form.
+
+    The names of sites depend on all records, so these are stored once in
+    between instead of being repaired twice."""
+    use_utc(spark)
+    records = scratch_folder(spark, "repaired_records")
+    write_parquet(repaired_records(read_raw(spark, raw_path)), records)
+    write_parquet(name_sites(spark.read.parquet(records)), curated_path)
+    return _all_reports(spark, curated_path, base_dir)
+
+
 def clean_partitioned_by_date_job(spark: SparkSession, raw_path: str, out_path: str,
                                   cluster_by_date: bool = True) -> str:
     """Store the clean table partitioned by UTC event date; untimed rows go to the

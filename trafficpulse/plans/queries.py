@@ -20,6 +20,7 @@ from trafficpulse.operators import history as H
 from trafficpulse.operators import quality as Q
 from trafficpulse.operators import reports as R
 from trafficpulse.operators import stats as S
+from trafficpulse.operators import streets as T
 from trafficpulse.operators.classify import severity_holdout
 from trafficpulse.operators.clusters import location_profile_clusters as _clusters
 from trafficpulse.operators.features import calendar_features as _calendar, period_features as _period
@@ -94,6 +95,12 @@ def nine_reports_one_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.nine_reports_job(spark, table_path(tables_dir, "violation_records"), f"{base}/clean", f"{base}/reports")
 
 
+def curated_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated table, one repaired row per record, and the nine reports from it; long form."""
+    base = scratch_folder(spark, "curated_reports_job")
+    return J.curated_reports_job(spark, table_path(tables_dir, "violation_records"), f"{base}/curated", f"{base}/reports")
+
+
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the clean table and beside it the rejected rows with a reason."""
     base = scratch_folder(spark, "quarantine_rejected_rows")
@@ -323,6 +330,16 @@ def location_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.location_bursts(Q.latest_record_per_id(_clean(spark, tables_dir)), *FEED_SPAN)
 
 
+def location_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when a location fell silent although at least eight offences were to be expected."""
+    return A.location_outages(Q.latest_record_per_id(_clean(spark, tables_dir)), *FEED_SPAN)
+
+
+def street_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole streets ranked by the offences on them and on the streets they cross."""
+    return T.street_ranking(Q.latest_record_per_id(_clean(spark, tables_dir)))
+
+
 def location_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates on which a location's daily offence level shifted lastingly."""
     return A.location_change_points(Q.latest_record_per_id(_clean(spark, tables_dir)), *FEED_SPAN)

@@ -477,18 +477,49 @@ SELECT Location, min(t) AS burst_start, max(t) AS burst_end, count(*) AS count
 FROM spells GROUP BY Location, spell HAVING count(*) >= 5"""
 
 # Spellings folded and compared with every offence, row by row.
+_RESPELLED_CTES = """folded AS (
+  SELECT *, upper(trim(regexp_replace(Violation_Type, '[\\t-\\r\\x1c-\\x20\\x{85}\\p{Z}]+', ' ', 'g'), ' ')) AS f FROM violation_records
+),
+repaired AS (
+  SELECT * EXCLUDE f, (SELECT min(o) FROM (VALUES ('SPEEDING'), ('RED LIGHT'), ('ILLEGAL U-TURN'), ('NO HELMET')) AS v(o)
+                       WHERE levenshtein(f, o) <= 2) AS offence
+  FROM folded
+)"""
+
 OFFENCE_SPELLING_REPAIR_SQL = "WITH " + CLEAN_CTE.replace(
     "FROM violation_records\n  WHERE upper(trim(Violation_Type, ' ')) IN", "FROM repaired\n  WHERE offence IN"
 ).replace("upper(trim(Violation_Type, ' ')) AS Violation_Type", "offence AS Violation_Type").replace(
     "    Source_File\n", """    Source_File,
     CASE WHEN upper(trim(Violation_Type, ' ')) IN ('SPEEDING', 'RED LIGHT', 'ILLEGAL U-TURN', 'NO HELMET')
          THEN 'kept' ELSE 'repaired' END AS type_outcome\n"""
-).replace("clean AS (", """folded AS (
-  SELECT *, upper(trim(regexp_replace(Violation_Type, '[\\t-\\r\\x1c-\\x20\\x{85}\\p{Z}]+', ' ', 'g'), ' ')) AS f FROM violation_records
+).replace("clean AS (", _RESPELLED_CTES + ",\nclean AS (", 1) + "\nSELECT * FROM clean"
+
+# Offences, then times, then the latest version, then the names of sites.
+CURATED_CTE = _RESPELLED_CTES + """,
+respelled AS (SELECT * EXCLUDE offence REPLACE (offence AS Violation_Type) FROM repaired WHERE offence IS NOT NULL),
+retimed AS (""" + REPAIR_EVENT_TIMES_SQL.replace("violation_records", "respelled") + f"""),
+newest AS (SELECT * EXCLUDE time_outcome FROM retimed
+           QUALIFY row_number() OVER (PARTITION BY Violation_ID ORDER BY Received_At DESC, {_CONTENT_DESC}, Source_File DESC) = 1),
+sites AS (""" + MERGE_LOCATION_NAMES_SQL.replace(CLEAN_CTE, "clean AS (FROM newest)") + """),
+clean AS (SELECT newest.* REPLACE (site_name AS Location) FROM newest JOIN sites ON sites.Location = newest.Location)"""
+
+CURATED_REPORTS_LONG_SQL = NINE_REPORTS_LONG_SQL.replace(CLEAN_CTE, CURATED_CTE)
+
+# Every hour of every silence meets the usual rate of its hour of the week.
+LOCATION_OUTAGES_SQL = "WITH " + LATEST_CTE + """,
+timed AS (SELECT Location, Timestamp AS t FROM clean WHERE Timestamp >= '2025-10-01' AND Timestamp < '2026-01-01'),
+dates AS (SELECT dayofweek(d) AS day, count(*) AS n FROM range(TIMESTAMP '2025-10-01', TIMESTAMP '2026-01-01', INTERVAL 1 DAY) AS r(d) GROUP BY 1),
+rates AS (
+  SELECT Location, day, hour(t) AS h, count(*) / any_value(n) AS rate
+  FROM timed JOIN dates ON day = dayofweek(t) GROUP BY ALL
 ),
-repaired AS (
-  SELECT * EXCLUDE f, (SELECT min(o) FROM (VALUES ('SPEEDING'), ('RED LIGHT'), ('ILLEGAL U-TURN'), ('NO HELMET')) AS v(o)
-                       WHERE levenshtein(f, o) <= 2) AS offence
-  FROM folded
+silences AS (
+  SELECT Location, t AS a, lead(t, 1, TIMESTAMP '2026-01-01') OVER (PARTITION BY Location ORDER BY t) AS b FROM timed
+  UNION ALL
+  SELECT Location, TIMESTAMP '2025-10-01', min(t) FROM timed GROUP BY Location
 ),
-clean AS (""", 1) + "\nSELECT * FROM clean"
+hours AS (SELECT *, unnest(range(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS start FROM silences WHERE a < b)
+SELECT Location, a AS silence_start, b AS silence_end,
+       sum(rate * (epoch_us(least(b, start + INTERVAL 1 HOUR)) - epoch_us(greatest(a, start))) / 3600000000) AS expected
+FROM hours JOIN rates USING (Location) WHERE day = dayofweek(start) AND h = hour(start)
+GROUP BY ALL HAVING round(expected, 9) >= 8"""
