@@ -16,6 +16,7 @@ from trafficpulse.operators.clean import audit_long, audit_measures, clean_viola
 from trafficpulse.operators.quality import first_record_per_id
 from trafficpulse.operators.classify import severity_holdout
 from trafficpulse.plans.jobs import read_raw
+from trafficpulse.schema import RAW_SCHEMA
 from trafficpulse.sources.tables import table_path
 from trafficpulse.streaming import jobs as S
 
@@ -94,6 +95,36 @@ def test_watermark_windows_drop_late_rows(spark, raw, scratch):
     assert all(r["count"] <= full[r.window_start] for r in rows)
 
 
+def test_corrections_do_not_depend_on_batches(spark, scratch):
+    # Made-up arrivals: (id, day, offence, severity). Record 1 changes twice and is resent, 2 changes after
+    # eight days, 3 after exactly seven, 4 loses its severity, 5 arrives in two versions at once.
+    arrivals = [
+        (1, 1, "Speeding", "Low"), (2, 1, "Speeding", "Low"), (3, 1, "Speeding", "Low"), (4, 1, "Red Light", "High"), (5, 1, "Speeding", "Low"),
+        (1, 2, "speeding ", "Low"), (1, 3, "Red Light", "Low"), (1, 3, "Red Light", "Low"), (4, 4, "Red Light", None), (4, 5, "Red Light", None),
+        (5, 6, "Speeding", "High"), (5, 6, "Speeding", None), (1, 7, "Speeding", "Low"), (3, 8, "No Helmet", "Low"), (2, 9, "No Helmet", "Low"),
+        (1, 10, "Parking", "Low"),
+    ]
+    day = lambda d: dt.datetime(2025, 10, d)
+    expected = [
+        (1, day(2), day(3), "SPEEDING", "Low", "RED LIGHT", "Low"), (1, day(3), day(7), "RED LIGHT", "Low", "SPEEDING", "Low"),
+        (3, day(1), day(8), "SPEEDING", "Low", "NO HELMET", "Low"), (4, day(1), day(4), "RED LIGHT", "High", "RED LIGHT", None),
+        (5, day(1), day(6), "SPEEDING", "Low", "SPEEDING", "High"),
+    ]
+    for name, cuts in (("once", [10]), ("daily", range(1, 11)), ("uneven", [3, 10])):
+        start = 0
+        for end in cuts:  # each part is landed and read by a query of its own
+            rows = [(i, None, "A", offence, "Car", severity, day(d), "f") for i, d, offence, severity in arrivals if start < d <= end]
+            spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}/landing")
+            S.correction_matches(spark, f"{scratch}/{name}/landing", f"{scratch}/{name}/out", f"{scratch}/{name}/ck")
+            start = end
+        assert as_multiset(spark.read.parquet(f"{scratch}/{name}/out").collect()) == as_multiset(expected), name
+
+
+def test_severity_classifier_without_training_rows(spark, raw):
+    one = clean_violations(raw).where("Violation_ID % 5 = 0 and upper(trim(Severity)) = 'LOW'").limit(1)
+    assert [(r.label, r.prediction) for r in severity_holdout(one).collect()] == [("LOW", None)]
+
+
 def test_severity_classifier_beats_majority(spark, data_root):
     clean = clean_violations(read_raw(spark, table_path(f"{data_root}/sf0.1", "violation_records")))
     scored = severity_holdout(clean).cache()

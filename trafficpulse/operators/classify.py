@@ -77,9 +77,12 @@ def predict_severity(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def severity_holdout(clean: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """Train on labeled rows whose id mod ``holdout_mod`` is not 0; predict the rest.
 
-    Returns Violation_ID, label and prediction for every held-out labeled row."""
+    Returns Violation_ID, label and prediction for every held-out labeled row;
+    without rows to learn from, predictions are NULL."""
     rows = labeled_rows(clean)
     held_out = F.pmod(F.col("Violation_ID"), F.lit(holdout_mod)) == 0
+    if rows.where(~held_out).isEmpty():
+        return rows.where(held_out).select("Violation_ID", "label", F.lit(None).cast("string").alias("prediction"))
     model = fit_severity_model(rows.where(~held_out))
     scored = predict_severity(model, rows.where(held_out))
     return scored.select("Violation_ID", "label", F.col("predicted").alias("prediction"))

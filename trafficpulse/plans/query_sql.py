@@ -426,6 +426,19 @@ SELECT Violation_ID, CAST(row_number() OVER w AS INTEGER) AS version, Received_A
 FROM marked WHERE n = 1 OR content IS DISTINCT FROM earlier
 WINDOW w AS (PARTITION BY Violation_ID ORDER BY Received_At NULLS FIRST)"""
 
+CORRECTION_MATCHES_SQL = "WITH " + CLEAN_CTE + """,
+moments AS (
+  SELECT Violation_ID, Received_At, Violation_Type, Severity FROM clean
+  QUALIFY row_number() OVER (PARTITION BY Violation_ID, Received_At ORDER BY Violation_Type DESC, Severity DESC NULLS LAST) = 1
+),
+paired AS (
+  SELECT Violation_ID, lag(Received_At) OVER w AS replaced_at, Received_At AS corrected_at, lag(Violation_Type) OVER w AS old_type,
+         lag(Severity) OVER w AS old_severity, Violation_Type AS new_type, Severity AS new_severity
+  FROM moments WINDOW w AS (PARTITION BY Violation_ID ORDER BY Received_At)
+)
+SELECT * FROM paired
+WHERE corrected_at - INTERVAL 7 DAY <= replaced_at AND (old_type <> new_type OR old_severity IS DISTINCT FROM new_severity)"""
+
 MERGE_LOCATION_NAMES_SQL = "WITH " + CLEAN_CTE + """,
 named AS (
   SELECT Location, list_sort(string_split(lower(trim(Location, ' ')), ' & ')) AS site, count(*) AS rows

@@ -36,16 +36,23 @@ from trafficpulse.sources.csv import CSV_READ_OPTIONS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _file_limit(max_files_per_trigger: int | None) -> dict[str, int]:
+# What a micro-batch reads at most where workers hold their share of it in pandas.
+WORKER_BATCH_BYTES = 4 << 30
+
+
+def _file_limit(max_files_per_trigger: int | None, max_bytes: int | None = None) -> dict[str, int]:
     """Without a limit a micro-batch takes all files that have landed."""
-    return {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    if max_files_per_trigger:
+        return {"maxFilesPerTrigger": max_files_per_trigger}
+    return {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
 
 
-def read_landing_parquet(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landing_parquet(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                         max_bytes: int | None = None) -> DataFrame:
     """Stream of landed raw records (Parquet files) in landing order."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
-        .options(**_file_limit(max_files_per_trigger))
+        .options(**_file_limit(max_files_per_trigger, max_bytes))
         .parquet(landing_dir)
     )
 
@@ -136,7 +143,7 @@ def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     comes. Within a batch each id has a single row, so the state keeps exactly
     the earliest arrival."""
     _disk_backed_state(spark)
-    stream = read_landing_parquet(spark, landing_dir, max_files_per_trigger)
+    stream = read_landing_parquet(spark, landing_dir, max_files_per_trigger, WORKER_BATCH_BYTES)
     earliest = stream.repartition("Violation_ID").mapInPandas(_earliest_per_id, RAW_SCHEMA)
     firsts = earliest.dropDuplicates(["Violation_ID"])
     writer = firsts.writeStream.format("parquet").option("path", out_dir).option(
@@ -145,6 +152,71 @@ def dedupe_by_id(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint
     return _run(writer, available_now)
 
 
+_CHAINED = "Violation_ID bigint, at timestamp, type string, severity string, old_at timestamp, old_type string, old_severity string, last boolean"
+_MATCH = ["Violation_ID", "old_at", "at", "old_type", "old_severity", "type", "severity"]
+
+
+def _chain_arrivals(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one partition of a micro-batch, set each arrival of an id beside the one before it.
+
+    Of rows that share an id and arrival time one is left. ``last`` marks the
+    arrival that later micro-batches are compared with."""
+    kept = list(chunks)
+    if kept:
+        rows = pd.concat(kept, ignore_index=True)
+        rows = rows.sort_values(["Violation_ID", "at", "type", "severity"], na_position="first", kind="mergesort")
+        rows = rows.drop_duplicates(["Violation_ID", "at"], keep="last")
+        follows = rows["Violation_ID"].eq(rows["Violation_ID"].shift())
+        for column in ("at", "type", "severity"):
+            rows[f"old_{column}"] = rows[column].shift().where(follows)
+        rows["last"] = rows["Violation_ID"].ne(rows["Violation_ID"].shift(-1))
+        yield rows
+
+
+def _latest_match(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Of the earlier arrivals that an arrival met, keep the latest."""
+    kept = list(chunks)
+    if kept:
+        rows = pd.concat(kept, ignore_index=True).sort_values(_MATCH, na_position="first", kind="mergesort")
+        yield rows.drop_duplicates(["Violation_ID", "at"], keep="last")
+
+
+def correction_matches(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, days: int = 7,
+                       available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each correction beside the values that it replaces: Violation_ID,
+    replaced_at, corrected_at, old_type, old_severity, new_type, new_severity.
+
+    A clean row corrects the latest earlier arrival of its id if that came at
+    most ``days`` days before and its offence or severity differs. Files land in
+    arrival order, and rows with the same arrival time land together.
+
+    Arrivals in the same micro-batch are compared there. An id's first arrival
+    in a micro-batch meets its last ones of earlier micro-batches in a
+    stream-stream join, whose state (RocksDB) drops them once their days have
+    passed. So an id that is delivered over and over adds one row a
+    micro-batch to the state, not all its rows, and pairs of its rows aren't formed."""
+    use_utc(spark)
+    _disk_backed_state(spark)
+    clean = clean_violations(read_landing_parquet(spark, landing_dir, max_files_per_trigger, WORKER_BATCH_BYTES))
+    arrivals = clean.select("Violation_ID", F.col("Received_At").cast("timestamp").alias("at"), F.col("Violation_Type").alias("type"), F.col("Severity").alias("severity"))
+    chained = arrivals.repartition("Violation_ID").mapInPandas(_chain_arrivals, _CHAINED).withWatermark("at", "1 hour")
+    recent = F.col("old_at") >= F.col("at") - F.expr(f"interval {days} days")
+
+    within = chained.where(F.col("old_at").isNotNull() & recent).select(*_MATCH)
+    firsts = chained.where(F.col("old_at").isNull()).select("Violation_ID", "at", "type", "severity")
+    lasts = chained.where("last").select(F.col("Violation_ID").alias("old_id"), *[F.col(c).alias(f"old_{c}") for c in ("at", "type", "severity")])
+    met = firsts.join(lasts, (F.col("Violation_ID") == F.col("old_id")) & (F.col("old_at") < F.col("at")) & recent).select(*_MATCH)
+    across = met.repartition("Violation_ID").mapInPandas(_latest_match, within.schema)
+
+    changed = ~(F.col("old_type").eqNullSafe(F.col("type")) & F.col("old_severity").eqNullSafe(F.col("severity")))
+    corrections = within.unionByName(across).where(changed).select(
+        "Violation_ID", F.col("old_at").cast("timestamp_ntz").alias("replaced_at"), F.col("at").cast("timestamp_ntz").alias("corrected_at"),
+        "old_type", "old_severity", F.col("type").alias("new_type"), F.col("severity").alias("new_severity"),
+    )
+    writer = corrections.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
+    return _run(writer, available_now)
+
+
 def _to_memory(df: DataFrame, name: str, checkpoint_dir: str, mode: str = "complete"):
     return df.writeStream.format("memory").queryName(name).option("checkpointLocation", checkpoint_dir).outputMode(mode)
 
