@@ -30,6 +30,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 LEAST_REVISIT = 1000
 #: Bytes of payload after which a task starts the next package.
 PACKAGE_BYTES = 256_000_000
+#: Tasks that read packages, at most; beyond that each reads several.
+MOST_TASKS = 10_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
@@ -202,7 +204,11 @@ def read_package(path: str) -> Iterator[dict]:
 
 
 def read_packages(spark: SparkSession, packages: DataFrame) -> DataFrame:
-    """Every record of the packages in column ``path``, each package in one task."""
+    """Every record of the packages in column ``path``, each package in one task.
+
+    ``packages`` is a stored table, as it is read twice. Its rows are short, so
+    Spark would give thousands of packages to one task; the number of tasks
+    follows that of the packages instead."""
     names = [f.split()[0] for f in RECORDS.split(", ")]
 
     def read(batches):
@@ -217,7 +223,8 @@ def read_packages(spark: SparkSession, packages: DataFrame) -> DataFrame:
                 if rows:
                     yield _batch(rows, names)
 
-    return packages.select("path").repartition(F.col("path")).mapInArrow(read, RECORDS)
+    tasks = max(1, min(packages.count(), MOST_TASKS))
+    return packages.select("path").repartition(tasks).mapInArrow(read, RECORDS)
 
 
 def _batch(rows: list[dict], names: list[str]) -> pa.RecordBatch:
