@@ -187,7 +187,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     counts only where no other is reached; repeated rows stay repeated; an
     empty table gives no rows."""
     marked = stored(fingerprints(docs, shingle), "fingerprints")
-    grouped = _groups(marked, F.col("doc_id"), distance)
+    # Stored, so that the join can split a component with very many fingerprints.
+    grouped = stored(_groups(marked, F.col("doc_id"), distance), "groups")
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
