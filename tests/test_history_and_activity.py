@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import itertools
 
 import duckdb
@@ -99,3 +100,14 @@ def test_planted_change_of_level_is_found(spark):
     rows = [("A", start + dt.timedelta(days=d)) for d in range(92) for _ in range(2 if d < 40 else 6)] + [("B", start + dt.timedelta(days=d)) for d in range(92)]
     found = activity.location_change_points(spark.createDataFrame(rows, "Location string, Timestamp timestamp"), dt.date(2025, 10, 1), dt.date(2025, 12, 31))
     assert [tuple(r) for r in found.collect()] == [("A", dt.date(2025, 11, 10), 2.0, 6.0)]
+
+
+def test_rows_of_a_busy_location_are_dealt_out_by_date(spark):
+    # Made-up times: one location, four rows on each of 30 dates, five more on the first.
+    times = [dt.datetime(2025, 10, 1 + d, h) for d in range(30) for h in (1, 7, 13, 19)] + [dt.datetime(2025, 10, 1, 3, 0, s) for s in range(5)]
+    rows = spark.createDataFrame([("A", t) for t in times], "Location string, Timestamp timestamp")
+    found = activity.location_bursts(rows, dt.date(2025, 10, 1), dt.date(2025, 12, 31))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)\), REPARTITION", plan)
+    assert "ShuffledHashJoin" in plan and [len(keys.split(", ")) for keys in dealt][:2] == [3, 3]  # two columns and the number of partitions
+    assert [r["count"] for r in found.collect()] == [5]

@@ -24,16 +24,18 @@ def location_bursts(records: DataFrame, start: dt.date, end: dt.date, least: int
     The usual gap is the span from ``start`` to ``end`` divided by the
     location's offences in it. Offences are put in order within each location
     and date, so a busy location is shared among tasks; what is left to see
-    across midnight are the first and last spell of each date."""
+    across midnight are the first and last spell of each date. Both sides of
+    the join are dealt out by location and date: else Spark would take over the
+    dealing by location alone that the usual gap needs."""
     span = ((end - start).days + 1) * 86_400_000_000
     timed = records.where(event_date("Timestamp").between(F.lit(start), F.lit(end))).select(
         "Location", event_date("Timestamp").alias("day"), F.unix_micros("Timestamp").alias("at")
-    )
+    ).repartition("Location", "day")
     of_place = Window.partitionBy("Location")
     days = timed.groupBy("Location", "day").agg(F.max("at").alias("last"), F.count("*").alias("n")).select(
         "Location", "day", F.lag("last").over(of_place.orderBy("day")).alias("before"),
         F.floor(F.lit(span) / (speed * F.sum("n").over(of_place))).alias("most"),
-    )
+    ).repartition("Location", "day").hint("shuffle_hash")
     of_day = Window.partitionBy("Location", "day").orderBy("at")
     gap = F.col("at") - F.coalesce(F.lag("at").over(of_day), "before")
     apart = timed.join(days, ["Location", "day"]).withColumn("apart", F.coalesce((gap > F.col("most")).cast("int"), F.lit(1)))
