@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset
@@ -20,7 +21,7 @@ from trafficpulse.operators.stats import (
     sample_rows,
     type_day_type_chi_square,
 )
-from trafficpulse.operators.quality import arrival_delay_seconds
+from trafficpulse.operators.quality import arrival_delay_seconds, dedupe_exact_rows
 from trafficpulse.operators.synthetic import generate_records, mix_timestamp_formats
 from trafficpulse.plans.jobs import read_raw
 from trafficpulse.sources.tables import read_value_pools, table_path
@@ -161,3 +162,10 @@ def test_generated_times_wrap_within_span(spark, tiny):
     assert bounds[0] >= dt.datetime(2025, 10, 27, 8, 0)
     assert bounds[1] < dt.datetime(2026, 1, 27, 8, 0)
     assert gen.count() == base.count() == 1000
+
+
+@pytest.mark.parametrize("operator", [dedupe_exact_rows])
+def test_rows_are_dealt_out_before_they_are_compared(spark, operator):
+    rows = spark.range(40).selectExpr("id % 20 as a", "cast(id % 20 as string) as b")
+    plan = operator(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):]

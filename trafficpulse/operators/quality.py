@@ -69,8 +69,11 @@ def source_file_summary(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_exact_rows(raw: DataFrame) -> DataFrame:
-    """One copy of each row, all columns compared (NULLs equal, text exact)."""
-    return raw.distinct()
+    """One copy of each row, all columns compared (NULLs equal, text exact).
+
+    Rows hardly repeat, so they are dealt out first: a task that looked for
+    copies among the rows it reads would hold all of them for nothing."""
+    return raw.repartition(*raw.columns).distinct()
 
 
 def duplicate_violation_ids(raw: DataFrame) -> DataFrame:
