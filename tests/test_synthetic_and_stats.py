@@ -164,7 +164,7 @@ def test_generated_times_wrap_within_span(spark, tiny):
     assert gen.count() == base.count() == 1000
 
 
-@pytest.mark.parametrize("operator", [dedupe_exact_rows])
+@pytest.mark.parametrize("operator", [dedupe_exact_rows, lambda rows: sample_rows(rows, 0.5, 7)], ids=["dedupe_exact_rows", "sample_rows"])
 def test_rows_are_dealt_out_before_they_are_compared(spark, operator):
     rows = spark.range(40).selectExpr("id % 20 as a", "cast(id % 20 as string) as b")
     plan = operator(rows)._jdf.queryExecution().executedPlan().toString()

@@ -78,8 +78,9 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     The draw hashes the seed with the row's content and its number among rows
     of the same content, so repeated rows are separate draws and neither files
-    nor partitions change the sample."""
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    nor partitions change the sample. Rows hardly repeat, so they are dealt out
+    before they are counted and no task holds all rows that it reads."""
+    copies = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     drawn = F.filter(
         F.sequence(F.lit(1).cast("long"), F.col("_copies")),
         lambda copy: uniform_draw(seed, "sample", copy, *[F.col(c) for c in df.columns]) < F.lit(fraction),
