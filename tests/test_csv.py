@@ -16,6 +16,7 @@ from trafficpulse.schema import CSV_HEADER, FEED_COLUMNS, FEED_SCHEMA
 from trafficpulse.sources.csv import read_feed_csv, scan_csv, write_csv
 from trafficpulse.sources.parquet import write_reports
 from trafficpulse.sources.tables import read_csv_lines
+from trafficpulse.streaming.jobs import read_landing_csv
 
 # Made-up records with the awkward values a feed carries.
 ODD_ROWS = [
@@ -189,3 +190,22 @@ def test_reader_infers_column_types(spark, scratch):
     large = [(3_000_000_000, *mixed[0][1:])]
     write_csv(spark.createDataFrame(large, FEED_SCHEMA), f"{scratch}/large")
     assert scan_csv(spark, f"{scratch}/large").dtypes[0] == ("Violation_ID", "bigint")
+
+
+@pytest.mark.parametrize("read", [lambda spark, folder: read_feed_csv(spark, folder), lambda spark, folder: read_landing_csv(spark, f"{folder}/*/*.csv")],
+                         ids=["table", "stream"])
+def test_many_small_files_are_listed_in_few_tasks(spark, scratch, read):
+    cores = spark.sparkContext.defaultParallelism
+    for i in range(40 + cores):  # from 33 paths on, Spark lists them in a job
+        os.makedirs(f"{scratch}/landing/{i}")
+        with open(f"{scratch}/landing/{i}/a.csv", "w") as f:
+            f.write(f"{CSV_HEADER}\n{i},,A,Speeding,Car,Low\n")
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    tracker, group = spark.sparkContext.statusTracker(), f"listing {scratch}"
+    spark.sparkContext.setJobGroup(group, "listing")
+    try:
+        read(spark, f"{scratch}/landing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= cores

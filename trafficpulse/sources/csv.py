@@ -40,6 +40,12 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+def list_in_few_tasks(spark: SparkSession) -> None:
+    """Feeds deliver thousands of small files. By default each listed path gets a
+    task of its own, which costs far more time than the listing itself."""
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, recursive: bool = False,
              multi_line: bool = False) -> DataFrame:
     """Read CSV files with a header line.
@@ -48,6 +54,7 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     it the reader infers column types, which costs an extra full pass.
     ``multi_line`` lets quoted values span line breaks; each file is then read
     by one task, so keep it for folders of many files."""
+    list_in_few_tasks(spark)
     reader = spark.read.options(**CSV_READ_OPTIONS)
     if multi_line:
         reader = reader.option("multiLine", "true")
