@@ -4,8 +4,10 @@ the batch results."""
 from __future__ import annotations
 
 import datetime as dt
+import io
 import uuid
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -120,6 +122,28 @@ def test_corrections_do_not_depend_on_batches(spark, scratch):
         assert as_multiset(spark.read.parquet(f"{scratch}/{name}/out").collect()) == as_multiset(expected), name
 
 
+def test_corrections_keep_their_state_by_groups_of_ids(spark, scratch):
+    rows = spark.range(2_000).selectExpr(
+        "id as Violation_ID", "cast(null as string) as Timestamp", "'A' as Location", "'Speeding' as Violation_Type", "'Car' as Vehicle_Type",
+        "'Low' as Severity", "timestamp_ntz'2025-10-01 10:00:00' as Received_At", "'f' as Source_File")
+    rows.coalesce(1).write.parquet(f"{scratch}/landing")
+    progress = S.correction_matches(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck").recentProgress
+    assert 0 < max(o["numRowsTotal"] for p in progress for o in p["stateOperators"]) <= S.ID_GROUPS
+
+
+def test_arrivals_are_forgotten_once_their_days_have_passed():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, chain = State(), S._chain_arrivals(7)
+    for day, ident in ((1, 1), (3, 2), (9, 3)):
+        list(chain((0,), iter([pd.DataFrame({"Violation_ID": [ident], "at": [day * 86_400_000_000], "type": ["SPEEDING"], "severity": [None]})]), state))
+    assert sorted(pd.read_parquet(io.BytesIO(state.get[0]))["Violation_ID"]) == [2, 3]
+
+
 def test_severity_classifier_without_training_rows(spark, raw):
     one = clean_violations(raw).where("Violation_ID % 5 = 0 and upper(trim(Severity)) = 'LOW'").limit(1)
     assert [(r.label, r.prediction) for r in severity_holdout(one).collect()] == [("LOW", None)]
